@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.functions import avro
+from feedwright.session import ship_package
 
 # Reasons a non-null message value cannot be decoded, in the order they are tested.
 SHORT_HEADER = "short_header"
@@ -65,25 +66,35 @@ def frame(schema_id: int, payload: Column) -> Column:
 
 @dataclass(frozen=True)
 class WriterSchema:
+    topic: str
     schema_id: int
     version: int
     fields: tuple[avro.FieldCodec, ...]
 
 
-def writer_schemas(registry: DataFrame, subject: str) -> list[WriterSchema]:
-    """The registered versions of one subject, oldest first.
+def writer_schemas(registry: DataFrame, topics: str | tuple[str, ...] | None = None,
+                   prefix: str | None = None) -> list[WriterSchema]:
+    """Registered value schemas of the chosen topics, oldest version first.
 
-    The registry is a small metadata table; its rows for one subject are read
-    on the driver, with a bound, because the decoder needs them in every task.
+    ``topics`` names one topic or several; ``None`` takes every topic, or the
+    topics whose names start with ``prefix``. The registry is a small metadata
+    table; its rows are read on the driver, with a bound, because the decoder
+    needs them in every task.
     """
-    rows = (registry.filter(F.col("subject") == subject)
-                    .select("schema_id", "version", "schema_json")
-                    .dropDuplicates(["schema_id", "version"])
-                    .limit(MAX_SCHEMA_VERSIONS + 1).collect())
+    value_subjects = registry.filter(F.col("subject").endswith("-value"))
+    topic_col = F.expr("substr(subject, 1, length(subject) - 6)")
+    rows_df = value_subjects.select(topic_col.alias("topic"), "schema_id", "version", "schema_json")
+    if isinstance(topics, str):
+        rows_df = rows_df.filter(F.col("topic") == topics)
+    elif topics is not None:
+        rows_df = rows_df.filter(F.col("topic").isin(list(topics)))
+    if prefix is not None:
+        rows_df = rows_df.filter(F.col("topic").startswith(prefix))
+    rows = rows_df.dropDuplicates(["topic", "schema_id", "version"]).limit(MAX_SCHEMA_VERSIONS + 1).collect()
     if len(rows) > MAX_SCHEMA_VERSIONS:
-        raise ValueError(f"subject {subject} has more than {MAX_SCHEMA_VERSIONS} versions")
-    rows = sorted(rows, key=lambda r: (r["version"], r["schema_id"]))
-    return [WriterSchema(int(r["schema_id"]), int(r["version"]),
+        raise ValueError(f"more than {MAX_SCHEMA_VERSIONS} registered schemas to decode with")
+    rows = sorted(rows, key=lambda r: (r["topic"], r["version"], r["schema_id"]))
+    return [WriterSchema(r["topic"], int(r["schema_id"]), int(r["version"]),
                          avro.parse_record_schema(r["schema_json"])) for r in rows]
 
 
@@ -91,7 +102,7 @@ def unified_fields(schemas: list[WriterSchema]) -> list[avro.FieldCodec]:
     """Fields of all versions matched by name: the newest version's order, then
     fields that only older versions carry."""
     seen: dict[str, avro.FieldCodec] = {}
-    for ws in reversed(schemas):
+    for ws in sorted(schemas, key=lambda s: -s.version):
         for f in ws.fields:
             prior = seen.get(f.name)
             if prior is None:
@@ -118,28 +129,40 @@ def _arrow_array(f: avro.FieldCodec, values: list) -> pa.Array:
     return pa.array(values, _ARROW[f.kind])
 
 
-def _decoder(codecs: dict[int, tuple[avro.FieldCodec, ...]], out_fields: list[avro.FieldCodec],
-             passthrough: list[str], fail: bool):
-    """The per-batch function of the decoding stage."""
-    positions = {sid: [next((i for i, f in enumerate(fields) if f.name == o.name), None)
-                       for o in out_fields]
-                 for sid, fields in codecs.items()}
+FIRST_FIELD = "_first_field"
+
+
+def _decoder(codecs: dict[tuple[str, int], tuple[avro.FieldCodec, ...]],
+             out_fields: list[avro.FieldCodec], passthrough: list[str], fail: bool):
+    """The per-batch function of the decoding stage.
+
+    Each message is decoded with the codec of its (topic, frame id); output
+    fields are picked by name, and ``_first_field`` takes the record's first
+    field whatever its name.
+    """
+    positions = {}
+    for key, fields in codecs.items():
+        names = [f.name for f in fields]
+        positions[key] = [0 if o.name == FIRST_FIELD else
+                          (names.index(o.name) if o.name in names else None) for o in out_fields]
 
     def run(batches):
         for rb in batches:
+            topics = rb.column("topic").to_pylist()
             ids = rb.column("_frame_id").to_pylist()
             payloads = rb.column("_payload").to_pylist()
             reasons = rb.column(REJECT).to_pylist()
             cols: list[list] = [[] for _ in out_fields]
-            for i, (sid, payload, reason) in enumerate(zip(ids, payloads, reasons)):
+            for i, (topic, sid, payload, reason) in enumerate(zip(topics, ids, payloads, reasons)):
                 values = None
                 if reason is None:
+                    key = (topic, sid)
                     try:
-                        decoded = avro.decode_record(codecs[sid], payload)
-                        values = [None if p is None else decoded[p] for p in positions[sid]]
+                        decoded = avro.decode_record(codecs[key], payload)
+                        values = [None if p is None else decoded[p] for p in positions[key]]
                     except avro.AvroError as exc:
                         if fail:
-                            raise ValueError(f"undecodable message: {exc}") from exc
+                            raise ValueError(f"undecodable message in {topic}: {exc}") from exc
                         reasons[i] = BAD_PAYLOAD
                 if values is None:
                     for c in cols:
@@ -154,15 +177,20 @@ def _decoder(codecs: dict[int, tuple[avro.FieldCodec, ...]], out_fields: list[av
     return run
 
 
-def decode_topic(messages: DataFrame, registry: DataFrame, topic: str, *,
+def decode_topic(messages: DataFrame, registry: DataFrame,
+                 topic: str | tuple[str, ...] | None, *, prefix: str | None = None,
                  version: int | None = None, on_error: str = "keep",
+                 fields: list[str] | None = None, first_field: str | None = None,
                  passthrough: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")
                  ) -> DataFrame:
-    """Decode the values of one topic with the writer schema each frame names.
+    """Decode topic values with the writer schema each frame names.
 
-    ``version`` pins one registered version: values framed with any other id
-    are then undecodable. Fields of several versions are matched by name, so a
-    field missing from a record's own version is null.
+    ``topic`` picks one topic or several; ``None`` takes every topic, or those
+    starting with ``prefix``. ``version`` pins one registered version: values
+    framed with any other id are then undecodable. Fields of several versions
+    are matched by name, so a field missing from a record's own version is
+    null; ``fields`` keeps only the named ones and ``first_field`` adds each
+    record's first field under that name.
 
     ``on_error``: ``"fail"`` raises on the first undecodable value;
     ``"drop"`` returns only decoded rows; ``"keep"`` returns every non-null
@@ -172,40 +200,57 @@ def decode_topic(messages: DataFrame, registry: DataFrame, topic: str, *,
     """
     if on_error not in ("fail", "drop", "keep"):
         raise ValueError("on_error must be 'fail', 'drop' or 'keep'")
-    subject = f"{topic}-value"
-    schemas = writer_schemas(registry, subject)
+    schemas = writer_schemas(registry, topic, prefix)
     if version is not None:
         schemas = [s for s in schemas if s.version == version]
         if not schemas:
-            raise ValueError(f"subject {subject} has no version {version}")
+            raise ValueError(f"no registered version {version} for {topic}")
     out_fields = unified_fields(schemas) if schemas else []
-    codecs = {s.schema_id: s.fields for s in schemas}
-    ids = list(codecs)
+    if fields is not None:
+        by_name = {f.name: f for f in out_fields}
+        out_fields = [by_name[n] for n in fields if n in by_name]
+    if first_field is not None:
+        kinds = {s.fields[0].spark_type for s in schemas}
+        if len(kinds) > 1:
+            raise ValueError("first fields of the chosen schemas differ in type")
+        head = schemas[0].fields[0] if schemas else avro.FieldCodec(FIRST_FIELD, "long", None, None)
+        out_fields = [avro.FieldCodec(FIRST_FIELD, head.kind, head.logical, None)] + out_fields
+    codecs = {(s.topic, s.schema_id): s.fields for s in schemas}
+    known = [f"{t}\u0000{sid}" for t, sid in codecs]
 
     v = F.col("value")
     sid = frame_schema_id(v)
+    frame_key = F.concat(F.col("topic"), F.lit("\u0000"), sid.cast("string"))
     reason = (F.when(F.length(v) < 5, F.lit(SHORT_HEADER))
                .when(magic_byte(v) != 0, F.lit(BAD_MAGIC))
-               .when(~sid.isin(ids) if ids else F.lit(True), F.lit(UNKNOWN_SCHEMA)))
+               .when(~frame_key.isin(known) if known else F.lit(True), F.lit(UNKNOWN_SCHEMA)))
     if on_error == "fail":
         reason = F.when(reason.isNotNull(),
                         F.raise_error(F.concat(F.lit("undecodable message: "), reason))
                         ).cast("string")
-    staged = (messages.filter((F.col("topic") == topic) & v.isNotNull())
-                      .select(*[F.col(c) for c in passthrough],
-                              sid.alias("_frame_id"),
-                              frame_payload(v).alias("_payload"),
-                              reason.alias(REJECT)))
+    selected = messages.filter(v.isNotNull())
+    if isinstance(topic, str):
+        selected = selected.filter(F.col("topic") == topic)
+    elif topic is not None:
+        selected = selected.filter(F.col("topic").isin(list(topic)))
+    if prefix is not None:
+        selected = selected.filter(F.col("topic").startswith(prefix))
+    keep = list(dict.fromkeys(["topic", *passthrough]))
+    staged = selected.select(*[F.col(c) for c in keep], sid.alias("_frame_id"),
+                             frame_payload(v).alias("_payload"), reason.alias(REJECT))
     in_schema = {f.name: f for f in staged.schema.fields}
-    out_names = list(passthrough) + ["_frame_id"]
+    out_names = keep + ["_frame_id"]
     out_schema = T.StructType(
         [in_schema[c] for c in out_names]
         + [T.StructField(f.name, f.spark_type, True) for f in out_fields]
         + [T.StructField(REJECT, T.StringType(), True)])
+    ship_package(messages.sparkSession)
     decoded = (staged.mapInArrow(_decoder(codecs, out_fields, out_names, on_error == "fail"),
                                  out_schema)
                      .withColumn("_frame_id", F.col("_frame_id").cast("int"))
                      .withColumnRenamed("_frame_id", "schema_id"))
+    if first_field is not None:
+        decoded = decoded.withColumnRenamed(FIRST_FIELD, first_field)
     if on_error != "keep":
         decoded = decoded.filter(F.col(REJECT).isNull()).drop(REJECT)
     return decoded
