@@ -53,3 +53,17 @@ def exact_long_double_match(long_col: Column | str, double_col: Column | str) ->
     """
     lc, dc = _col(long_col), _col(double_col)
     return (lc.cast("double") == dc), (dc.try_cast("bigint") == lc)
+
+
+DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
+
+
+def utc_date(ms: Column) -> Column:
+    """The UTC calendar day of an epoch-millisecond bigint, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+
+
+def utc_hour(ms: Column) -> Column:
+    """The epoch-millisecond bigint truncated to its UTC hour, as a timestamp."""
+    return F.timestamp_millis(F.floor(ms / F.lit(HOUR_MS)) * F.lit(HOUR_MS))

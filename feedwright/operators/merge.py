@@ -1,0 +1,67 @@
+"""Merge a change feed into a keyed target table, batch by batch.
+
+The target is a Parquet table hash-partitioned into buckets on the key. A
+micro-batch is reduced to one winner per key, the buckets it touches are read,
+each key keeps its newest version (a stored row wins ties, so older or equal
+records change nothing), and only those buckets are rewritten through
+dynamic partition overwrite. Deletes stay as tombstones that remember their
+scn, so an older record arriving later cannot revive the key; readers skip
+them. Merging is idempotent: replaying a batch after a failure, even one
+that committed some buckets, gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedwright.functions.envelope import as_long, as_number
+from feedwright.session import ensure_checkpoint_dir
+
+BUCKET = "bucket"
+DELETED = "is_deleted"
+
+
+def _bucket(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_target(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_batch(batch: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str],
+                buckets: int = 64) -> None:
+    """Merge one batch of change records into the bucketed target at ``path``."""
+    spark = batch.sparkSession
+    cols = list(columns) + ["scn", "op_ts"]
+    incoming = (batch.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
+                     .select(*cols, (F.col("op_type") == "D").alias(DELETED),
+                             _bucket(keys, buckets).alias(BUCKET), F.lit(0).alias("_stored")))
+    stored = read_target(spark, path)
+    rows = incoming
+    if stored is not None:
+        touched = incoming.select(BUCKET).distinct()
+        rows = rows.unionByName(stored.join(touched, BUCKET, "left_semi")
+                                      .select(*cols, DELETED, BUCKET, F.lit(1).alias("_stored")))
+    order = F.struct(as_number("scn").alias("s"), as_long("op_ts").alias("t"),
+                     F.col("_stored"), F.struct(*[F.col(c) for c in cols + [DELETED]]).alias("r"))
+    merged = (rows.groupBy(*keys, BUCKET).agg(F.max(order).alias("_w"))
+                  .select(*[F.col(f"_w.r.{c}").alias(c) for c in cols + [DELETED]], BUCKET))
+    ensure_checkpoint_dir(spark)
+    # Materialise before overwriting the buckets the merge has just read.
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(BUCKET).parquet(path))
+
+
+def read_merged(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The live rows of a merged target: tombstones skipped."""
+    return (spark.read.parquet(path).filter(~F.col(DELETED))
+                 .select(*columns, "scn", "op_ts"))

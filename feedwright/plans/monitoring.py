@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.amounts import line_amount
-from feedwright.functions.envelope import as_long, epoch_ms_to_timestamp
+from feedwright.functions.envelope import as_long, utc_date, utc_hour
 from feedwright.functions.keys import key_text
 from feedwright.operators.current_state import distinct_records, latest_versions
 from feedwright.sources.catalog import FEEDS, ORDER_LINES
@@ -39,7 +39,7 @@ def capture_lag_stats(spark: SparkSession, base: str) -> DataFrame:
           .withColumn("_op", as_long("op_ts")).withColumn("_cap", as_long("current_ts"))
           .filter(F.col("_op").isNotNull() & F.col("_cap").isNotNull())
           .withColumn("_lag", F.col("_cap") - F.col("_op")))
-    return (df.groupBy("table", F.to_date(F.timestamp_millis("_op")).alias("day"))
+    return (df.groupBy("table", utc_date(F.col("_op")).alias("day"))
               .agg(F.count("*").alias("records"), F.avg("_lag").alias("mean_lag_ms"),
                    F.max("_lag").alias("max_lag_ms"),
                    F.count(F.when(F.col("_lag") > HOUR_MS, 1)).alias("over_1h")))
@@ -93,7 +93,7 @@ def feed_freshness(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_volume(df: DataFrame) -> DataFrame:
     """Change records per feed, UTC hour of change and operation type."""
-    hour = F.date_trunc("hour", epoch_ms_to_timestamp("op_ts"))
+    hour = utc_hour(as_long("op_ts"))
     return (df.withColumn("hour", hour).filter(F.col("hour").isNotNull())
               .groupBy("table", "hour", "op_type").agg(F.count("*").alias("records")))
 
@@ -136,7 +136,7 @@ SKETCH_RSD = 0.01
 def approx_changed_keys_daily(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct keys changed per feed and UTC day, from mergeable sketches."""
     df = (all_feeds(Feeds(spark, base))
-          .withColumn("day", F.to_date(epoch_ms_to_timestamp("op_ts")))
+          .withColumn("day", utc_date(as_long("op_ts")))
           .filter(F.col("_key").isNotNull() & F.col("day").isNotNull()))
     return (df.groupBy("table", "day")
               .agg(F.approx_count_distinct("_key", SKETCH_RSD).cast("double").alias("approx_keys")))
