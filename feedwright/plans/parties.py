@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedwright.operators.current_state import latest_versions
 from feedwright.plans.sales import decoded_topic
@@ -15,7 +16,7 @@ from feedwright.sources.catalog import PARTY_TOPIC
 from feedwright.sources.feeds import Feeds
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalise_name(names: pd.Series) -> pd.Series:
     """NFKC, case-folded, trimmed, inner white space collapsed; Arrow-batched."""
     def one(s):

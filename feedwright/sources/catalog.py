@@ -14,7 +14,27 @@ from pyspark.sql import types as T
 # The capture envelope that ends every change record, in order.
 ENVELOPE = ["table", "scn", "op_type", "op_ts", "current_ts", "row_id", "username"]
 
-_ENVELOPE_DDL = ", ".join(f"`{name}` STRING" for name in ENVELOPE)
+# Column types used by the feeds, by their SQL names.
+_TYPES = {
+    "DOUBLE": T.DoubleType(), "STRING": T.StringType(), "DATE": T.DateType(),
+    "BIGINT": T.LongType(), "INT": T.IntegerType(), "BINARY": T.BinaryType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def struct_of(columns: str) -> T.StructType:
+    """A nullable struct from ``"NAME TYPE, NAME TYPE, ..."`` with the types above.
+
+    Built without a Spark session, so schemas can be declared at import time.
+    """
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name.strip("`"), _TYPES[type_name.upper()], True))
+    return T.StructType(fields)
+
+
+_ENVELOPE_STRUCT = T.StructType([T.StructField(n, T.StringType(), True) for n in ENVELOPE])
 
 
 @dataclass(frozen=True)
@@ -28,12 +48,12 @@ class FeedSpec:
     business: tuple[str, ...] = field(init=False)
 
     def __post_init__(self) -> None:
-        cols = tuple(T.StructType.fromDDL(self.business_ddl).fieldNames())
+        cols = tuple(struct_of(self.business_ddl).fieldNames())
         object.__setattr__(self, "business", cols)
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType.fromDDL(f"{self.business_ddl}, {_ENVELOPE_DDL}")
+        return T.StructType(struct_of(self.business_ddl).fields + _ENVELOPE_STRUCT.fields)
 
     @property
     def columns(self) -> list[str]:
@@ -99,12 +119,11 @@ ORG_UNIT_TOPIC = "OPSDB.HR.HR_ALL_ORGANIZATION_UNITS"
 TOPIC_KEYS = {PARTY_TOPIC: ("PARTY_ID",), ORG_UNIT_TOPIC: ("ORGANIZATION_ID",)}
 
 # A topic archive: the columns a message broker hands to a consumer.
-TOPIC_MESSAGES_SCHEMA = T.StructType.fromDDL(
-    "key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
-    "`timestamp` TIMESTAMP, timestampType INT")
+TOPIC_MESSAGES_SCHEMA = struct_of(
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+    "timestamp TIMESTAMP, timestampType INT")
 
-SCHEMA_REGISTRY_SCHEMA = T.StructType.fromDDL(
-    "subject STRING, version INT, schema_id INT, schema_json STRING")
+SCHEMA_REGISTRY_SCHEMA = struct_of("subject STRING, version INT, schema_id INT, schema_json STRING")
 
 # Storage names of the two archive tables.
 TOPIC_MESSAGES = "topic_messages"
