@@ -3,7 +3,7 @@ out-of-order records, plus sketch-based estimates that stay cheap at any scale."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.amounts import line_amount
@@ -128,9 +128,17 @@ def change_volume_spikes(spark: SparkSession, base: str, window_hours: int = 168
                   .select("table", "hour", "records", "baseline_mean", "baseline_std"))
 
 
-# Relative standard deviation asked of HyperLogLog++ sketches: 1%, so a 5%
-# error bound holds with a wide margin.
-SKETCH_RSD = 0.01
+# Size of the HyperLogLog sketches, as log2 of their register count. With
+# 2**15 registers the standard error is about 0.6%, so a 5% bound is roughly
+# nine standard errors; below a few thousand keys the sketch keeps a list of
+# hashed keys and is practically exact. Sketches merge across tasks, so only
+# one small sketch per group crosses the shuffle.
+SKETCH_LG_K = 15
+
+
+def approx_distinct(c: Column) -> Column:
+    """Estimated distinct count of ``c`` (numbers by exact value, via their text)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), SKETCH_LG_K)).cast("double")
 
 
 def approx_changed_keys_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +147,7 @@ def approx_changed_keys_daily(spark: SparkSession, base: str) -> DataFrame:
           .withColumn("day", utc_date(as_long("op_ts")))
           .filter(F.col("_key").isNotNull() & F.col("day").isNotNull()))
     return (df.groupBy("table", "day")
-              .agg(F.approx_count_distinct("_key", SKETCH_RSD).cast("double").alias("approx_keys")))
+              .agg(approx_distinct(F.col("_key")).alias("approx_keys")))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, base: str) -> DataFrame:
@@ -147,8 +155,7 @@ def approx_distinct_customers_monthly(spark: SparkSession, base: str) -> DataFra
     h = Feeds(spark, base).order_headers
     h = h.filter(F.col("ORDERED_DATE").isNotNull() & F.col("SOLD_TO_ORG_ID").isNotNull())
     return (h.groupBy(F.trunc("ORDERED_DATE", "month").alias("month"))
-             .agg(F.approx_count_distinct("SOLD_TO_ORG_ID", SKETCH_RSD).cast("double")
-                  .alias("approx_accounts")))
+             .agg(approx_distinct(F.col("SOLD_TO_ORG_ID")).alias("approx_accounts")))
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
