@@ -207,8 +207,9 @@ def decode_topic(messages: DataFrame, registry: DataFrame,
             raise ValueError(f"no registered version {version} for {topic}")
     out_fields = unified_fields(schemas) if schemas else []
     if fields is not None:
+        # A requested field that no chosen schema carries comes out as a null string.
         by_name = {f.name: f for f in out_fields}
-        out_fields = [by_name[n] for n in fields if n in by_name]
+        out_fields = [by_name.get(n, avro.FieldCodec(n, "string", None, 0)) for n in fields]
     if first_field is not None:
         kinds = {s.fields[0].spark_type for s in schemas}
         if len(kinds) > 1:
