@@ -163,3 +163,28 @@ def test_roundtrip_returns_the_table(spark, sf001):
     cur = spark_to_pandas(current_accounts(spark, sf001).drop("scn", "op_ts")
                           .withColumn("op_type", F.lit("R")))
     assert_same_bag(back, cur)
+
+
+def test_read_tables_by_prefix_and_archive_reader(spark, sf001):
+    from feedwright.sources.topics import ArchiveSource, read_tables, read_topic
+    feeds = topics.Feeds(spark, sf001)
+    tables = read_tables(feeds.messages, feeds.registry, "OPSDB.")
+    assert set(tables) == {topics.PARTY_TOPIC, topics.ORG_UNIT_TOPIC}
+    assert "BUSINESS_GROUP_ID" in tables[topics.ORG_UNIT_TOPIC].columns
+    assert tables[topics.PARTY_TOPIC].count() == topics.decode_party_topic(spark, sf001).count()
+    archived = read_topic(spark, ArchiveSource(f"{sf001}/topic_messages.parquet"),
+                          topics.PARTY_TOPIC, stream=False, min_partitions=5)
+    assert archived.rdd.getNumPartitions() == 5
+    assert archived.count() == feeds.messages.filter(F.col("topic") == topics.PARTY_TOPIC).count()
+
+
+def test_convert_timestamps(spark):
+    from feedwright.functions.times import convert_timestamps
+    df = spark.createDataFrame([("1609459200123", "2021-01-01 00:00:00", 1609459200123)],
+                               "a string, b string, c bigint")
+    out = convert_timestamps(df, {"a": "epoch", "c": "date"}).first()
+    assert out.a == 1609459200123 and str(out.c) == "2021-01-01"
+    out = convert_timestamps(df, {"b": "epoch"}, fmt="yyyy-MM-dd HH:mm:ss", unit="s").first()
+    assert out.b == 1609459200
+    bad = spark.createDataFrame([("12x",)], "a string")
+    assert convert_timestamps(bad, {"a": "timestamp"}).first().a is None
