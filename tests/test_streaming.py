@@ -122,3 +122,19 @@ def test_replay_removal_stream_equals_distinct(spark, sf001, staged, tmp_path):
                                             paths=jobs.StreamPaths(str(tmp_path / "run")))
     want = distinct_records(Feeds(spark, sf001).order_lines)
     assert_same_bag(spark_to_pandas(got), spark_to_pandas(want))
+
+
+def test_current_view_stream_equals_batch_current_view(spark, sf0001, staged, tmp_path):
+    from feedwright.streaming.current_view import current_sales_lines_stream
+    for name in TABLES:
+        if name in ("topic_messages", "schema_registry"):
+            write_parts(sf0001, staged, name, whole)
+        else:
+            write_parts(sf0001, staged, name, modulo("current_ts", 3))
+    got = current_sales_lines_stream(spark, staged, root=str(tmp_path / "view"),
+                                     max_files_per_trigger=1, buckets=4,
+                                     params=sales.SalesParams(since="2021-01-01"))
+    want = sales.sales_view(sales.sales_inputs(Feeds(spark, sf0001)).current(),
+                            sales.SalesParams(since="2021-01-01"), with_line_id=True)
+    assert got.count() > 0
+    assert_same_bag(spark_to_pandas(got), spark_to_pandas(want))
