@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwright.functions.amounts import line_amount
 from feedwright.functions.envelope import as_long, utc_date, utc_hour
 from feedwright.functions.keys import key_text
 from feedwright.operators.current_state import distinct_records, latest_versions
@@ -194,4 +193,3 @@ def approx_line_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
                          F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["line_amount"]

@@ -22,7 +22,7 @@ from feedwright.plans.sales import (
     to_text_messages)
 from feedwright.session import new_run_dir
 from feedwright.sinks.tables import ParquetTable, Target, read_table, write_table
-from feedwright.sinks.topics import ArchivedTopic, TopicTarget, read_archived_topic, write_topic_stream
+from feedwright.sinks.topics import ArchivedTopic, read_archived_topic, write_topic_stream
 from feedwright.sources.catalog import ORG_UNIT_TOPIC, PARTY_TOPIC
 from feedwright.sources.feeds import Feeds
 from feedwright.streaming.runner import finish, run_batches, write_stream

@@ -7,7 +7,6 @@ import json
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from feedwright.operators.relational import join_on
 from feedwright.plans import sales
@@ -144,3 +143,15 @@ def test_text_feed_splits_back_to_the_rows(spark, sf0001):
     assert len(rows) == len(got)
     parsed = pd.DataFrame(rows, columns=sales.SALES_COLUMNS, dtype=object)
     assert_same_bag(parsed, _as_json_types(want))
+
+
+@pytest.mark.parametrize("current_state", [False, True], ids=["versions", "current"])
+def test_sales_view_on_odd_tables(spark, current_state):
+    from conftest import data_root
+    base = f"{data_root()}/odd"
+    inputs = sales.sales_inputs(sales.Feeds(spark, base))
+    if current_state:
+        inputs = inputs.current()
+    params = sales.SalesParams(since="2021-01-01")
+    got = spark_to_pandas(sales.sales_view(inputs, params, with_line_id=current_state))
+    assert_same_bag(got, brute_force(spark, base, params, current=current_state))

@@ -8,7 +8,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from feedwright.operators.current_state import distinct_records
 from feedwright.plans import current, monitoring, sales

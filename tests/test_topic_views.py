@@ -6,8 +6,6 @@ import unicodedata
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from feedwright.functions import avro
 from feedwright.plans import orders, parties, sales, topics
@@ -141,3 +139,15 @@ def test_readback_preview_is_the_first_rows(spark, sf001):
     order = sales.READBACK_ORDER + [c for c in sales.SALES_COLUMNS if c not in sales.READBACK_ORDER]
     key = lambda df: df.sort_values(order, na_position="first", kind="mergesort").head(20)
     assert_same_bag(got, key(full.astype(object)))
+
+
+def test_odd_topics_decode_like_python(spark):
+    from conftest import data_root
+    base = f"{data_root()}/odd"
+    for fn, topic in ((topics.decode_party_topic, PARTY_TOPIC),):
+        want = python_decode(base, topic)
+        got = spark_to_pandas(fn(spark, base))
+        assert_same_bag(got, want.reindex(columns=got.columns))
+    assert_same_bag(spark_to_pandas(topics.current_parties(spark, base)),
+                    current_of(python_decode(base, PARTY_TOPIC), "PARTY_ID")
+                    .reindex(columns=spark_to_pandas(topics.current_parties(spark, base)).columns))
