@@ -26,12 +26,28 @@ def _version_struct(df: DataFrame) -> Column:
                     F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("record"))
 
 
-def latest_versions(df: DataFrame, keys: Sequence[str], keep_deletes: bool = False) -> DataFrame:
-    """One row per non-null key: its newest record, with the feed's columns.
+def _narrow(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
+    """Keep the keys, the asked columns and the envelope fields that order versions,
+    in the feed's own column order, so the scan reads nothing else."""
+    if columns is None:
+        return df
+    wanted = set(keys) | set(columns) | {"scn", "op_ts", "op_type"}
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c in wanted])
+
+
+def latest_versions(df: DataFrame, keys: Sequence[str], keep_deletes: bool = False,
+                    columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-null key: its newest record.
 
     Keys whose newest record is a delete are dropped unless ``keep_deletes``.
     An update that follows a delete revives the key when it wins.
+
+    ``columns`` names the columns the caller needs; only those (plus the key
+    and the ordering envelope) are read and returned, and versions tied on
+    scn and op_ts fall to the greatest of them in the feed's column order.
+    Without it the whole record is kept and breaks ties.
     """
+    df = _narrow(df, keys, columns)
     keyed = df.filter(F.lit(True) if not keys else
                       F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
     winners = (keyed.groupBy(*[F.col(f"`{k}`") for k in keys])
@@ -42,9 +58,10 @@ def latest_versions(df: DataFrame, keys: Sequence[str], keep_deletes: bool = Fal
     return winners
 
 
-def state_as_of(df: DataFrame, keys: Sequence[str], as_of_ms: int) -> DataFrame:
+def state_as_of(df: DataFrame, keys: Sequence[str], as_of_ms: int,
+                columns: Sequence[str] | None = None) -> DataFrame:
     """Current state computed only from records whose op_ts lies before ``as_of_ms``."""
-    return latest_versions(df.filter(as_long("op_ts") < F.lit(as_of_ms)), keys)
+    return latest_versions(df.filter(as_long("op_ts") < F.lit(as_of_ms)), keys, columns=columns)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -3,17 +3,17 @@
 WITH l AS (SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY LINE_ID
         ORDER BY (CASE WHEN regexp_full_match(scn, '[0-9]+') THEN TRY_CAST(scn AS DECIMAL(38,0)) END) DESC NULLS LAST, (CASE WHEN regexp_full_match(op_ts, '[0-9]+') THEN TRY_CAST(op_ts AS BIGINT) END) DESC NULLS LAST,
-                 LINE_ID DESC NULLS LAST, HEADER_ID DESC NULLS LAST, LINE_NUMBER DESC NULLS LAST, ORG_ID DESC NULLS LAST, ORDERED_ITEM DESC NULLS LAST, INVENTORY_ITEM_ID DESC NULLS LAST, ORDERED_QUANTITY DESC NULLS LAST, ORDER_QUANTITY_UOM DESC NULLS LAST, UNIT_LIST_PRICE DESC NULLS LAST, UNIT_SELLING_PRICE DESC NULLS LAST, LINE_CATEGORY_CODE DESC NULLS LAST, FLOW_STATUS_CODE DESC NULLS LAST, SHIP_FROM_ORG_ID DESC NULLS LAST, SCHEDULE_SHIP_DATE DESC NULLS LAST, ACTUAL_SHIPMENT_DATE DESC NULLS LAST, CREATION_DATE DESC NULLS LAST, LAST_UPDATE_DATE DESC NULLS LAST, "table" DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST, current_ts DESC NULLS LAST, row_id DESC NULLS LAST, username DESC NULLS LAST) AS rn
+                 LINE_ID DESC NULLS LAST, HEADER_ID DESC NULLS LAST, ORDERED_QUANTITY DESC NULLS LAST, UNIT_SELLING_PRICE DESC NULLS LAST, LINE_CATEGORY_CODE DESC NULLS LAST, FLOW_STATUS_CODE DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM order_lines) WHERE LINE_ID IS NOT NULL
 ) WHERE rn = 1 AND op_type IS DISTINCT FROM 'D'), h AS (SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY HEADER_ID
         ORDER BY (CASE WHEN regexp_full_match(scn, '[0-9]+') THEN TRY_CAST(scn AS DECIMAL(38,0)) END) DESC NULLS LAST, (CASE WHEN regexp_full_match(op_ts, '[0-9]+') THEN TRY_CAST(op_ts AS BIGINT) END) DESC NULLS LAST,
-                 HEADER_ID DESC NULLS LAST, ORG_ID DESC NULLS LAST, ORDER_TYPE_ID DESC NULLS LAST, ORDER_NUMBER DESC NULLS LAST, VERSION_NUMBER DESC NULLS LAST, ORDERED_DATE DESC NULLS LAST, REQUEST_DATE DESC NULLS LAST, SOLD_TO_ORG_ID DESC NULLS LAST, SHIP_FROM_ORG_ID DESC NULLS LAST, SHIP_TO_ORG_ID DESC NULLS LAST, CUST_PO_NUMBER DESC NULLS LAST, TRANSACTIONAL_CURR_CODE DESC NULLS LAST, FLOW_STATUS_CODE DESC NULLS LAST, BOOKED_FLAG DESC NULLS LAST, OPEN_FLAG DESC NULLS LAST, SHIPPING_INSTRUCTIONS DESC NULLS LAST, CREATION_DATE DESC NULLS LAST, LAST_UPDATE_DATE DESC NULLS LAST, "table" DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST, current_ts DESC NULLS LAST, row_id DESC NULLS LAST, username DESC NULLS LAST) AS rn
+                 HEADER_ID DESC NULLS LAST, ORDERED_DATE DESC NULLS LAST, SOLD_TO_ORG_ID DESC NULLS LAST, FLOW_STATUS_CODE DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM order_headers) WHERE HEADER_ID IS NOT NULL
 ) WHERE rn = 1 AND op_type IS DISTINCT FROM 'D'), a AS (SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY CUST_ACCOUNT_ID
         ORDER BY (CASE WHEN regexp_full_match(scn, '[0-9]+') THEN TRY_CAST(scn AS DECIMAL(38,0)) END) DESC NULLS LAST, (CASE WHEN regexp_full_match(op_ts, '[0-9]+') THEN TRY_CAST(op_ts AS BIGINT) END) DESC NULLS LAST,
-                 CUST_ACCOUNT_ID DESC NULLS LAST, PARTY_ID DESC NULLS LAST, ACCOUNT_NUMBER DESC NULLS LAST, STATUS DESC NULLS LAST, CUSTOMER_TYPE DESC NULLS LAST, CUSTOMER_CLASS_CODE DESC NULLS LAST, ACCOUNT_NAME DESC NULLS LAST, CREATION_DATE DESC NULLS LAST, LAST_UPDATE_DATE DESC NULLS LAST, "table" DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST, current_ts DESC NULLS LAST, row_id DESC NULLS LAST, username DESC NULLS LAST) AS rn
+                 CUST_ACCOUNT_ID DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM accounts) WHERE CUST_ACCOUNT_ID IS NOT NULL
 ) WHERE rn = 1 AND op_type IS DISTINCT FROM 'D'),
 net AS (SELECT HEADER_ID, sum((CASE WHEN LINE_CATEGORY_CODE = 'RETURN' THEN -1 ELSE 1 END) * ORDERED_QUANTITY * UNIT_SELLING_PRICE) AS net FROM l WHERE FLOW_STATUS_CODE IS DISTINCT FROM 'CANCELLED' GROUP BY HEADER_ID),

@@ -181,7 +181,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_line_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Median, 90th and 99th percentile of current line value per shipping organisation."""
-    lines = latest_versions(Feeds(spark, base).order_lines, ORDER_LINES.keys)
+    lines = latest_versions(Feeds(spark, base).order_lines, ORDER_LINES.keys,
+                            columns=["SHIP_FROM_ORG_ID", "ORDERED_QUANTITY", "UNIT_SELLING_PRICE"])
     lines = lines.filter(F.col("SHIP_FROM_ORG_ID").isNotNull()
                          & F.col("ORDERED_QUANTITY").isNotNull()
                          & F.col("UNIT_SELLING_PRICE").isNotNull())

@@ -3,13 +3,13 @@
 WITH t AS (SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY TRANSACTION_TYPE_ID
         ORDER BY (CASE WHEN regexp_full_match(scn, '[0-9]+') THEN TRY_CAST(scn AS DECIMAL(38,0)) END) DESC NULLS LAST, (CASE WHEN regexp_full_match(op_ts, '[0-9]+') THEN TRY_CAST(op_ts AS BIGINT) END) DESC NULLS LAST,
-                 TRANSACTION_TYPE_ID DESC NULLS LAST, TRANSACTION_TYPE_CODE DESC NULLS LAST, ORDER_CATEGORY_CODE DESC NULLS LAST, START_DATE_ACTIVE DESC NULLS LAST, END_DATE_ACTIVE DESC NULLS LAST, CURRENCY_CODE DESC NULLS LAST, ATTRIBUTE4 DESC NULLS LAST, ATTRIBUTE6 DESC NULLS LAST, ORG_ID DESC NULLS LAST, CREATION_DATE DESC NULLS LAST, LAST_UPDATE_DATE DESC NULLS LAST, "table" DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST, current_ts DESC NULLS LAST, row_id DESC NULLS LAST, username DESC NULLS LAST) AS rn
+                 TRANSACTION_TYPE_ID DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM order_types) WHERE TRANSACTION_TYPE_ID IS NOT NULL
 ) WHERE rn = 1 AND op_type IS DISTINCT FROM 'D'),
 n AS (SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY TRANSACTION_TYPE_ID, LANGUAGE
         ORDER BY (CASE WHEN regexp_full_match(scn, '[0-9]+') THEN TRY_CAST(scn AS DECIMAL(38,0)) END) DESC NULLS LAST, (CASE WHEN regexp_full_match(op_ts, '[0-9]+') THEN TRY_CAST(op_ts AS BIGINT) END) DESC NULLS LAST,
-                 TRANSACTION_TYPE_ID DESC NULLS LAST, LANGUAGE DESC NULLS LAST, SOURCE_LANG DESC NULLS LAST, NAME DESC NULLS LAST, DESCRIPTION DESC NULLS LAST, CREATION_DATE DESC NULLS LAST, LAST_UPDATE_DATE DESC NULLS LAST, "table" DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST, current_ts DESC NULLS LAST, row_id DESC NULLS LAST, username DESC NULLS LAST) AS rn
+                 TRANSACTION_TYPE_ID DESC NULLS LAST, LANGUAGE DESC NULLS LAST, NAME DESC NULLS LAST, scn DESC NULLS LAST, op_type DESC NULLS LAST, op_ts DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM order_type_names) WHERE TRANSACTION_TYPE_ID IS NOT NULL AND LANGUAGE IS NOT NULL
 ) WHERE rn = 1 AND op_type IS DISTINCT FROM 'D'),
 langs AS (SELECT unnest(['US', 'F', 'D', 'ESA', 'PTB', 'ZHS']) AS LANGUAGE)

@@ -15,30 +15,35 @@ from feedwright.sources.catalog import (
 from feedwright.sources.feeds import Feeds
 
 
-def current_lines(feeds: Feeds) -> DataFrame:
-    return latest_versions(feeds.order_lines, ORDER_LINES.keys)
+def current_lines(feeds: Feeds, columns: list[str] | None = None) -> DataFrame:
+    """Current order lines, reading only ``columns`` (plus key and envelope) when given."""
+    return latest_versions(feeds.order_lines, ORDER_LINES.keys, columns=columns)
 
 
-def current_headers(feeds: Feeds) -> DataFrame:
-    return latest_versions(feeds.order_headers, ORDER_HEADERS.keys)
+def current_headers(feeds: Feeds, columns: list[str] | None = None) -> DataFrame:
+    return latest_versions(feeds.order_headers, ORDER_HEADERS.keys, columns=columns)
 
 
-def current_accounts_of(feeds: Feeds) -> DataFrame:
-    return latest_versions(feeds.accounts, ACCOUNTS.keys)
+def current_accounts_of(feeds: Feeds, columns: list[str] | None = None) -> DataFrame:
+    return latest_versions(feeds.accounts, ACCOUNTS.keys, columns=columns)
 
 
-def current_parties_of(feeds: Feeds) -> DataFrame:
-    return latest_versions(decoded_topic(feeds, PARTY_TOPIC), ("PARTY_ID",))
+def current_parties_of(feeds: Feeds, columns: list[str] | None = None) -> DataFrame:
+    return latest_versions(decoded_topic(feeds, PARTY_TOPIC), ("PARTY_ID",), columns=columns)
+
+
+# Line columns that amounts are computed from.
+AMOUNT_COLUMNS = ["ORDERED_QUANTITY", "UNIT_SELLING_PRICE", "LINE_CATEGORY_CODE"]
 
 
 def order_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per current order: its current lines, open lines and net amount after returns."""
     feeds = Feeds(spark, base)
-    per_order = current_lines(feeds).groupBy("HEADER_ID").agg(
+    per_order = current_lines(feeds, ["HEADER_ID", "FLOW_STATUS_CODE"] + AMOUNT_COLUMNS).groupBy("HEADER_ID").agg(
         F.count("*").alias("lines"),
         F.count(F.when(not_status("CLOSED") & not_status("CANCELLED"), 1)).alias("open_lines"),
         F.sum(F.when(not_status("CANCELLED"), line_amount())).alias("net_amount"))
-    headers = current_headers(feeds).select("HEADER_ID")
+    headers = current_headers(feeds, []).select("HEADER_ID")
     return (headers.join(per_order, "HEADER_ID", "left")
                    .select("HEADER_ID",
                            F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
@@ -49,12 +54,14 @@ def order_totals(spark: SparkSession, base: str) -> DataFrame:
 def customer_rfm(spark: SparkSession, base: str) -> DataFrame:
     """Per customer account: number of orders, last order date and net amount."""
     feeds = Feeds(spark, base)
-    line_net = (current_lines(feeds).filter(not_status("CANCELLED"))
+    line_net = (current_lines(feeds, ["HEADER_ID", "FLOW_STATUS_CODE"] + AMOUNT_COLUMNS)
+                .filter(not_status("CANCELLED"))
                 .groupBy("HEADER_ID").agg(F.sum(line_amount()).alias("_net")))
-    orders = (current_headers(feeds).filter(not_status("CANCELLED"))
+    orders = (current_headers(feeds, ["ORDERED_DATE", "SOLD_TO_ORG_ID", "FLOW_STATUS_CODE"])
+              .filter(not_status("CANCELLED"))
               .select("HEADER_ID", "SOLD_TO_ORG_ID", "ORDERED_DATE")
               .join(line_net, "HEADER_ID", "left"))
-    accounts = current_accounts_of(feeds).select("CUST_ACCOUNT_ID")
+    accounts = current_accounts_of(feeds, []).select("CUST_ACCOUNT_ID")
     joined = accounts.join(orders, exact_key_match(accounts, "CUST_ACCOUNT_ID",
                                                    orders, "SOLD_TO_ORG_ID"))
     return (joined.groupBy("CUST_ACCOUNT_ID")
@@ -65,7 +72,9 @@ def customer_rfm(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_closed_sales(spark: SparkSession, base: str) -> DataFrame:
     """Closed current lines per day of last update and shipping organisation."""
-    closed = current_lines(Feeds(spark, base)).filter(F.col("FLOW_STATUS_CODE") == "CLOSED")
+    closed = (current_lines(Feeds(spark, base), ["FLOW_STATUS_CODE", "SHIP_FROM_ORG_ID",
+                                                 "LAST_UPDATE_DATE"] + AMOUNT_COLUMNS)
+              .filter(F.col("FLOW_STATUS_CODE") == "CLOSED"))
     return (closed.groupBy(F.col("LAST_UPDATE_DATE").alias("day"), "SHIP_FROM_ORG_ID")
                   .agg(F.count("*").alias("lines"),
                        sum_or_zero(signed(F.col("ORDERED_QUANTITY"))).alias("quantity"),
@@ -79,9 +88,10 @@ def top_customers_monthly(spark: SparkSession, base: str, k: int = 10) -> DataFr
     task before the shuffle (a partial window group limit).
     """
     feeds = Feeds(spark, base)
-    closed = (current_lines(feeds).filter(F.col("FLOW_STATUS_CODE") == "CLOSED")
+    closed = (current_lines(feeds, ["HEADER_ID", "FLOW_STATUS_CODE"] + AMOUNT_COLUMNS)
+              .filter(F.col("FLOW_STATUS_CODE") == "CLOSED")
               .select("HEADER_ID", line_amount().alias("_amount")))
-    headers = (current_headers(feeds)
+    headers = (current_headers(feeds, ["ORDERED_DATE", "SOLD_TO_ORG_ID"])
                .filter(F.col("ORDERED_DATE").isNotNull() & F.col("SOLD_TO_ORG_ID").isNotNull())
                .select("HEADER_ID", "SOLD_TO_ORG_ID",
                        F.trunc("ORDERED_DATE", "month").alias("month")))
@@ -97,7 +107,7 @@ def top_customers_monthly(spark: SparkSession, base: str, k: int = 10) -> DataFr
 
 def top_items_by_revenue(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` items with the greatest net closed revenue; a distributed top-k."""
-    closed = (current_lines(Feeds(spark, base))
+    closed = (current_lines(Feeds(spark, base), ["ORDERED_ITEM", "FLOW_STATUS_CODE"] + AMOUNT_COLUMNS)
               .filter((F.col("FLOW_STATUS_CODE") == "CLOSED") & F.col("ORDERED_ITEM").isNotNull()))
     per_item = closed.groupBy("ORDERED_ITEM").agg(F.count("*").alias("lines"),
                                                    F.sum(line_amount()).alias("net_amount"))
@@ -109,7 +119,8 @@ def top_items_by_revenue(spark: SparkSession, base: str, k: int = 20) -> DataFra
 
 def returns_rate_by_item(spark: SparkSession, base: str) -> DataFrame:
     """Per item: quantity ordered, quantity returned and their ratio."""
-    lines = (current_lines(Feeds(spark, base))
+    lines = (current_lines(Feeds(spark, base), ["ORDERED_ITEM", "ORDERED_QUANTITY",
+                                                "LINE_CATEGORY_CODE", "FLOW_STATUS_CODE"])
              .filter(not_status("CANCELLED") & F.col("ORDERED_ITEM").isNotNull()))
     cat = F.col("LINE_CATEGORY_CODE")
     agg = lines.groupBy("ORDERED_ITEM").agg(
@@ -122,7 +133,9 @@ def returns_rate_by_item(spark: SparkSession, base: str) -> DataFrame:
 
 def open_backlog_by_org(spark: SparkSession, base: str) -> DataFrame:
     """Booked or awaiting-shipment lines per shipping organisation and ship week (Monday)."""
-    lines = (current_lines(Feeds(spark, base))
+    lines = (current_lines(Feeds(spark, base), ["ORDERED_QUANTITY", "UNIT_SELLING_PRICE",
+                                                "FLOW_STATUS_CODE", "SHIP_FROM_ORG_ID",
+                                                "SCHEDULE_SHIP_DATE"])
              .filter(F.col("FLOW_STATUS_CODE").isin("BOOKED", "AWAITING_SHIPPING")))
     return (lines.groupBy("SHIP_FROM_ORG_ID",
                           F.trunc("SCHEDULE_SHIP_DATE", "week").alias("week"))
@@ -139,10 +152,10 @@ def order_type_labels(spark: SparkSession, base: str, languages: list[str] | Non
     """A display name for every current order type in every language, US as fallback."""
     feeds = Feeds(spark, base)
     langs = languages or LABEL_LANGUAGES
-    types = (latest_versions(feeds.order_types, ORDER_TYPES.keys)
+    types = (latest_versions(feeds.order_types, ORDER_TYPES.keys, columns=[])
              .select("TRANSACTION_TYPE_ID",
                      F.explode(F.array(*[F.lit(x) for x in langs])).alias("LANGUAGE")))
-    names = latest_versions(feeds.order_type_names, ORDER_TYPE_NAMES.keys)
+    names = latest_versions(feeds.order_type_names, ORDER_TYPE_NAMES.keys, columns=["NAME"])
     own = names.select("TRANSACTION_TYPE_ID", "LANGUAGE", F.col("NAME").alias("_own"))
     us = names.filter(F.col("LANGUAGE") == "US").select("TRANSACTION_TYPE_ID",
                                                         F.col("NAME").alias("_us"))
@@ -156,10 +169,11 @@ def order_type_labels(spark: SparkSession, base: str, languages: list[str] | Non
 def party_account_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Per party referenced by a current account: accounts, active accounts, name and type."""
     feeds = Feeds(spark, base)
-    per_party = (current_accounts_of(feeds).groupBy("PARTY_ID")
+    per_party = (current_accounts_of(feeds, ["PARTY_ID", "STATUS"]).groupBy("PARTY_ID")
                  .agg(F.count("*").alias("accounts"),
                       F.count(F.when(F.col("STATUS") == "A", 1)).alias("active_accounts")))
-    parties = current_parties_of(feeds).select("PARTY_ID", "PARTY_NAME", "PARTY_TYPE")
+    parties = current_parties_of(feeds, ["PARTY_NAME", "PARTY_TYPE"]).select(
+        "PARTY_ID", "PARTY_NAME", "PARTY_TYPE")
     return (per_party.filter(F.col("PARTY_ID").isNotNull())
                      .join(parties, "PARTY_ID", "left")
                      .select("PARTY_ID", "accounts", "active_accounts", "PARTY_NAME", "PARTY_TYPE"))
@@ -189,12 +203,13 @@ def _orphans(check: str, refs: DataFrame, ref_col: str, targets: DataFrame, targ
 def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     """References between current feeds that point at missing keys, per check and value."""
     feeds = Feeds(spark, base)
-    lines, headers = current_lines(feeds), current_headers(feeds)
-    accounts, parties = current_accounts_of(feeds), current_parties_of(feeds)
-    types = latest_versions(feeds.order_types, ORDER_TYPES.keys)
-    names = latest_versions(feeds.order_type_names, ORDER_TYPE_NAMES.keys)
-    orgs = latest_versions(decoded_topic(feeds, ORG_UNIT_TOPIC), ("ORGANIZATION_ID",))
-    items = (latest_versions(feeds.item_master, ITEM_MASTER.keys)
+    lines = current_lines(feeds, ["HEADER_ID", "ORDERED_ITEM"])
+    headers = current_headers(feeds, ["ORDER_TYPE_ID", "SOLD_TO_ORG_ID", "SHIP_FROM_ORG_ID"])
+    accounts, parties = current_accounts_of(feeds, ["PARTY_ID"]), current_parties_of(feeds, [])
+    types = latest_versions(feeds.order_types, ORDER_TYPES.keys, columns=[])
+    names = latest_versions(feeds.order_type_names, ORDER_TYPE_NAMES.keys, columns=[])
+    orgs = latest_versions(decoded_topic(feeds, ORG_UNIT_TOPIC), ("ORGANIZATION_ID",), columns=[])
+    items = (latest_versions(feeds.item_master, ITEM_MASTER.keys, columns=["SEGMENT1"])
              .filter(F.col("ORGANIZATION_ID") == 105))
     us_names = names.filter(F.col("LANGUAGE") == "US")
     parts = [
@@ -236,7 +251,7 @@ def sample_lines_by_status(spark: SparkSession, base: str, fraction: float = 0.0
                            seed: int = 7) -> DataFrame:
     """A reproducible 1% sample of current lines in every fulfilment status."""
     cols = ["LINE_ID", "FLOW_STATUS_CODE", "ORDERED_ITEM", "ORDERED_QUANTITY", "UNIT_SELLING_PRICE"]
-    lines = current_lines(Feeds(spark, base)).select(*cols)
+    lines = current_lines(Feeds(spark, base), cols).select(*cols)
     return stratified_sample(lines, "FLOW_STATUS_CODE", "LINE_ID", fraction, seed)
 
 
@@ -246,7 +261,8 @@ def item_copurchase_pairs(spark: SparkSession, base: str, min_orders: int = 3) -
     A pair can only reach the threshold if each of its items does, so items
     below it are removed before the per-order pairing (the a-priori rule).
     """
-    lines = (current_lines(Feeds(spark, base))
+    lines = (current_lines(Feeds(spark, base), ["HEADER_ID", "ORDERED_ITEM", "LINE_CATEGORY_CODE",
+                                                "FLOW_STATUS_CODE"])
              .filter((F.col("LINE_CATEGORY_CODE") == "ORDER") & not_status("CANCELLED")
                      & F.col("ORDERED_ITEM").isNotNull() & F.col("HEADER_ID").isNotNull())
              .select("HEADER_ID", "ORDERED_ITEM").distinct())

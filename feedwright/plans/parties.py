@@ -55,7 +55,8 @@ def connected_groups(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 def party_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Current parties linked by equal normalised names or e-mail addresses, transitively."""
     ship_package(spark)
-    parties = latest_versions(decoded_topic(Feeds(spark, base), PARTY_TOPIC), ("PARTY_ID",))
+    parties = latest_versions(decoded_topic(Feeds(spark, base), PARTY_TOPIC), ("PARTY_ID",),
+                              columns=["PARTY_NAME", "EMAIL_ADDRESS"])
     names = (parties.select(F.col("PARTY_ID").alias("node"),
                             F.concat(F.lit("n:"), normalise_name("PARTY_NAME")).alias("token"))
                     .filter(F.col("token").isNotNull() & (F.col("token") != "n:")))

@@ -60,7 +60,8 @@ def table_feed_roundtrip(spark: SparkSession, base: str, scn: str = "30000000000
                          folder: str | None = None) -> DataFrame:
     """Current accounts -> snapshot change records -> framed Avro -> topic -> typed rows."""
     folder = folder or new_run_dir(spark, "account-roundtrip")
-    current = latest_versions(Feeds(spark, base).accounts, ACCOUNTS.keys).select(*ACCOUNTS.business)
+    current = (latest_versions(Feeds(spark, base).accounts, ACCOUNTS.keys, columns=ACCOUNTS.business)
+               .select(*ACCOUNTS.business))
     records = capture_snapshot(current, list(ACCOUNTS.keys), ACCOUNTS_TOPIC, scn, op_ts)
     registry_path = f"{folder}/registry"
     (register_account_schemas(spark, records, ACCOUNTS_TOPIC, key_id, value_id)

@@ -84,14 +84,17 @@ class SalesInputs:
     def current(self) -> "SalesInputs":
         """Every input reduced to its current state: newest version per key, deletes gone."""
         return SalesInputs(
-            lines=latest_versions(self.lines, ORDER_LINES.keys),
-            headers=latest_versions(self.headers, ORDER_HEADERS.keys),
-            order_types=latest_versions(self.order_types, ORDER_TYPES.keys),
-            type_names=latest_versions(self.type_names, ORDER_TYPE_NAMES.keys),
-            accounts=latest_versions(self.accounts, ACCOUNTS.keys),
-            parties=latest_versions(self.parties, ("PARTY_ID",)),
-            org_units=latest_versions(self.org_units, ("ORGANIZATION_ID",)),
-            items=latest_versions(self.items, ITEM_MASTER.keys),
+            lines=latest_versions(self.lines, ORDER_LINES.keys,
+                                  columns=_LINE_COLS + ["FLOW_STATUS_CODE"]),
+            headers=latest_versions(self.headers, ORDER_HEADERS.keys, columns=_HEADER_COLS),
+            order_types=latest_versions(self.order_types, ORDER_TYPES.keys,
+                                        columns=["ATTRIBUTE4", "ATTRIBUTE6"]),
+            type_names=latest_versions(self.type_names, ORDER_TYPE_NAMES.keys, columns=[]),
+            accounts=latest_versions(self.accounts, ACCOUNTS.keys, columns=["PARTY_ID"]),
+            parties=latest_versions(self.parties, ("PARTY_ID",), columns=[]),
+            org_units=latest_versions(self.org_units, ("ORGANIZATION_ID",),
+                                      columns=["BUSINESS_GROUP_ID"]),
+            items=latest_versions(self.items, ITEM_MASTER.keys, columns=["SEGMENT1", "DESCRIPTION"]),
         )
 
 

@@ -151,4 +151,4 @@ def current_parties(spark: SparkSession, base: str) -> DataFrame:
     """Newest decodable version of every party; deleted parties removed."""
     parties = decode_party_topic(spark, base).drop("partition", "offset", "schema_id")
     fields = [c for c in PARTY_FIELDS if c not in ENVELOPE]
-    return latest_versions(parties, ("PARTY_ID",)).select(*fields, "scn", "op_ts")
+    return latest_versions(parties, ("PARTY_ID",), columns=fields).select(*fields, "scn", "op_ts")
