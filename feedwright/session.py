@@ -75,14 +75,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
-
-    Arrow-batched stages run functions of this package on the executors. When
-    the package is not installed there, a zip of it is added to the
-    session's Python files once per application. ``addPyFile`` uploads the
-    zip from the driver, so the staging file only has to exist there.
+    """Make this package importable by Python workers of a local session.
+
+    Arrow-batched stages run functions of this package in Python workers.
+    A local session may have found the package on a path its workers do not
+    see, so a zip of it is added to the session's Python files once per
+    application (``addPyFile`` serves it from the driver). On a cluster the
+    package is deployed with the job instead (``spark-submit --py-files`` or
+    an installed wheel), so nothing is staged on any one machine.
     """
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
     app = sc.applicationId
     if app in _SHIPPED:
         return
