@@ -103,7 +103,8 @@ class CurrentSalesView:
                                                    if c in df.columns])
 
     def inputs(self, spark: SparkSession) -> SalesInputs:
-        c = lambda n: self.current(spark, n)
+        def c(name: str) -> DataFrame:
+            return self.current(spark, name)
         return SalesInputs(lines=c("order_lines"), headers=c("order_headers"),
                            order_types=c("order_types"), type_names=c("order_type_names"),
                            accounts=c("accounts"), parties=c("parties"), org_units=c("org_units"),

@@ -247,7 +247,9 @@ def sales_lines_bounded_state(spark: SparkSession, base: str, delay: str = "3 da
     """
     paths = _paths(spark, paths, "sales-bounded")
     feeds = Feeds(spark, base, stream=True)
-    ts = lambda c: F.timestamp_millis(as_long(c))
+
+    def ts(c: str):
+        return F.timestamp_millis(as_long(c))
     headers = (feeds.order_headers.withColumn("h_time", ts("current_ts"))
                .filter(F.col("h_time").isNotNull())
                .withWatermark("h_time", delay).dropDuplicatesWithinWatermark()

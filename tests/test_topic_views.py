@@ -137,8 +137,8 @@ def test_readback_preview_is_the_first_rows(spark, sf001):
     full = spark_to_pandas(sales.sales_lines(spark, sf001))
     assert len(got) == min(20, len(full))
     order = sales.READBACK_ORDER + [c for c in sales.SALES_COLUMNS if c not in sales.READBACK_ORDER]
-    key = lambda df: df.sort_values(order, na_position="first", kind="mergesort").head(20)
-    assert_same_bag(got, key(full.astype(object)))
+    first = full.astype(object).sort_values(order, na_position="first", kind="mergesort").head(20)
+    assert_same_bag(got, first)
 
 
 def test_odd_topics_decode_like_python(spark):
