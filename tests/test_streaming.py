@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -137,3 +138,27 @@ def test_current_view_stream_equals_batch_current_view(spark, sf0001, staged, tm
                             sales.SalesParams(since="2021-01-01"), with_line_id=True)
     assert got.count() > 0
     assert_same_bag(spark_to_pandas(got), spark_to_pandas(want))
+
+
+def test_bounded_state_join_only_drops_pairs(spark, sf001, tmp_path):
+    got = jobs.sales_lines_bounded_state(spark, sf001, paths=jobs.StreamPaths(str(tmp_path / "run")))
+    feeds = Feeds(spark, sf001)
+    lines = distinct_records(feeds.order_lines).select("LINE_ID", "HEADER_ID", "current_ts")
+    headers = distinct_records(feeds.order_headers).select(
+        F.col("HEADER_ID").alias("h_id"), F.col("current_ts").alias("h_ts"))
+    exact = lines.join(headers, lines["HEADER_ID"] == headers["h_id"]).select("LINE_ID", "HEADER_ID")
+    assert got.count() > 0
+    assert got.select("LINE_ID", "HEADER_ID").exceptAll(exact).count() == 0
+
+
+def test_overwrite_sales_sink_keeps_the_last_batch(spark, sf0001, staged, tmp_path):
+    for name in TABLES:
+        if name == "order_lines":
+            write_parts(sf0001, staged, name, modulo("HEADER_ID", 2))
+        else:
+            write_parts(sf0001, staged, name, whole)
+    got = jobs.sales_lines_overwrite_per_batch(spark, staged, max_files_per_trigger=1,
+                                               paths=jobs.StreamPaths(str(tmp_path / "run")))
+    # The second micro-batch brings the lines of odd orders only.
+    odd = sales.sales_lines(spark, sf0001).filter(F.pmod(F.col("HEADER_ID"), F.lit(2.0)) == 1)
+    assert_same_bag(spark_to_pandas(got), spark_to_pandas(odd))
