@@ -290,3 +290,38 @@ def upsert_accounts_target(spark: SparkSession, base: str, buckets: int = 16,
                     paths.checkpoint("upsert"), trigger)
     finish(q)
     return read_merged(spark, target, ACCOUNTS.business)
+
+
+# ---------------------------------------------------------------------------
+# Activity bursts
+
+def order_change_bursts_stream(spark: SparkSession, base: str, gap_ms: int | None = None,
+                               paths: StreamPaths | None = None, trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each order's line changes grouped into bursts, maintained as a stream.
+
+    Replays are removed first, then records fall into event-time session
+    windows per order. Session windows merge as records arrive in any order;
+    there is no watermark, so no record is dropped as late, and every
+    micro-batch rewrites the result table with the complete sessions. Spark's
+    session windows are half-open, so they span one millisecond more than the
+    gap: a gap of exactly ``gap_ms`` stays in the burst.
+    """
+    from feedwright.plans.versions import BURST_GAP_MS
+
+    gap = BURST_GAP_MS if gap_ms is None else gap_ms
+    paths = _paths(spark, paths, "order-change-bursts")
+    target = paths.table("order_change_bursts")
+    lines = dedupe_stream(Feeds(spark, base, stream=True,
+                                max_files_per_trigger=max_files_per_trigger).order_lines)
+    events = (lines.withColumn("_t", F.timestamp_millis(as_long("op_ts")))
+                   .filter(F.col("_t").isNotNull() & F.col("HEADER_ID").isNotNull()))
+    bursts = (events.groupBy("HEADER_ID", F.session_window("_t", f"{gap + 1} milliseconds"))
+                    .agg(F.min("_t").alias("session_start"), F.max("_t").alias("session_end"),
+                         F.count("*").alias("changes"),
+                         F.size(F.collect_set("LINE_ID")).cast("bigint").alias("lines")))
+    q = run_batches(bursts.select("HEADER_ID", "session_start", "session_end", "changes", "lines"),
+                    lambda b, _: write_table(b, target, "overwrite"),
+                    paths.checkpoint("bursts"), trigger, output_mode="complete")
+    finish(q)
+    return read_table(spark, target)

@@ -162,3 +162,12 @@ def test_overwrite_sales_sink_keeps_the_last_batch(spark, sf0001, staged, tmp_pa
     # The second micro-batch brings the lines of odd orders only.
     odd = sales.sales_lines(spark, sf0001).filter(F.pmod(F.col("HEADER_ID"), F.lit(2.0)) == 1)
     assert_same_bag(spark_to_pandas(got), spark_to_pandas(odd))
+
+
+def test_burst_stream_equals_batch(spark, sf001, staged, tmp_path):
+    from feedwright.plans import versions
+    write_parts(sf001, staged, "order_lines", modulo("current_ts", 3))
+    got = jobs.order_change_bursts_stream(spark, staged, max_files_per_trigger=1,
+                                          paths=jobs.StreamPaths(str(tmp_path / "run")))
+    want = versions.order_change_bursts(spark, sf001)
+    assert_same_bag(spark_to_pandas(got), spark_to_pandas(want))
