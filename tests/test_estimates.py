@@ -34,7 +34,7 @@ def test_changed_keys_within_five_percent(spark, sf001):
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-def test_heavy_hitters_contract(spark, sf001):
+def test_heavy_hitters_guarantee(spark, sf001):
     lines = Feeds(spark, sf001).order_lines
     n = lines.count()
     exact = {r.ORDERED_ITEM: r.c for r in lines.filter("ORDERED_ITEM IS NOT NULL")

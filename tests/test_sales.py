@@ -76,6 +76,7 @@ def test_current_sales_view_matches_brute_force(spark, sf001):
 
 
 def test_ids_match_by_exact_value(spark):
+    # Ids made up for the test: a long above 2**53, a noisy double, a null.
     big = 2**53
     left = spark.createDataFrame([(float(big), "a"), (10.4, "b"), (10.0, "c"), (None, "d")],
                                  "SOLD_TO_ORG_ID double, tag string")
