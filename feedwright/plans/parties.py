@@ -26,24 +26,33 @@ def normalise_name(names: pd.Series) -> pd.Series:
     return names.map(one)
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph of (node, token) edges.
 
     Each round, every token takes the least label of its nodes and every node
     the least label of its tokens; both steps are grouped minimums, combined
     inside each task before the shuffle, so a token shared by a third of all
-    nodes costs one row per task and no pairs of nodes are ever formed. The
-    lineage is cut with a checkpoint each round. Returns (node, group_id).
+    nodes costs one row per task and no pairs of nodes are ever formed.
+    Each node also takes the label of its label (pointer jumping), so long
+    chains need a logarithmic number of rounds. Labels only decrease, so the
+    rounds stop once no label changes; the lineage is cut with a checkpoint
+    each round. Returns (node, group_id).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.select("node", "token").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         token_min = (edges.join(labels, "node")
                           .groupBy("token").agg(F.min("label").alias("tlabel")))
-        new = (edges.join(token_min, "token")
-                    .groupBy("node").agg(F.min("tlabel").alias("label"))).checkpoint()
+        hop = (edges.join(token_min, "token")
+                    .groupBy("node").agg(F.min("tlabel").alias("label")))
+        # Pointer jumping: a node also takes its label's own label, so labels
+        # travel along long chains in a logarithmic number of rounds.
+        ahead = hop.select(F.col("node").alias("_via"), F.col("label").alias("_jump"))
+        new = (hop.join(ahead, hop["label"] == ahead["_via"], "left")
+                  .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"))
+                  .checkpoint())
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
                       .filter(F.col("label") < F.col("old")).limit(1).count())
         labels = new

@@ -151,3 +151,10 @@ def test_odd_topics_decode_like_python(spark):
     assert_same_bag(spark_to_pandas(topics.current_parties(spark, base)),
                     current_of(python_decode(base, PARTY_TOPIC), "PARTY_ID")
                     .reindex(columns=spark_to_pandas(topics.current_parties(spark, base)).columns))
+
+
+def test_connected_groups_follow_long_chains(spark):
+    # A made-up chain of 100 nodes linked pairwise through shared tokens.
+    rows = [(i, f"t{i}") for i in range(100)] + [(i + 1, f"t{i}") for i in range(99)]
+    groups = parties.connected_groups(spark.createDataFrame(rows, "node long, token string"))
+    assert {r.group_id for r in groups.collect()} == {0}
