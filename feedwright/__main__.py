@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from feedwright.plans import sales, topics
 from feedwright.session import build_session, new_run_dir
 from feedwright.sinks.tables import JdbcTable, ParquetTable, write_table
@@ -52,6 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--language", default="US")
     args = p.parse_args(argv)
 
+    joined = SparkSession.getActiveSession() is not None
     spark = build_session(f"feedwright-{args.job}")
     params = sales.SalesParams(args.status, args.since, args.business_group, args.item_org,
                                args.language)
@@ -75,7 +78,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.upsert_accounts_target(spark, args.feeds, paths=paths, trigger=trigger)
     elif args.job == "quarantine":
         run_quarantine(spark, args.feeds, _target(args))
-    spark.stop()
+    if not joined:
+        spark.stop()
 
 
 if __name__ == "__main__":
