@@ -27,7 +27,13 @@ DEFAULT_CONF = {
 
 def build_session(app_name: str = "feedwright", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Start (or join) a session with the job defaults plus ``conf``."""
+    """Start a session with the job defaults plus ``conf``.
+
+    An already active session is returned as it is: its owner configured it.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
