@@ -31,7 +31,7 @@ def _repeated_words(words: Words, size: int = 3) -> np.ndarray:
     same = np.zeros(len(order) + 1, bool)
     same[1:-1] = (h[1:] == h[:-1]) & (t[1:] == t[:-1])
     found = at[order[same[:-1] | same[1:]]]
-    covered = np.zeros(len(words.hashes), bool)
+    covered = np.zeros(len(words.begins), bool)
     for k in range(size):
         covered[found + k] = True
     return row_sums(covered, words.rows)

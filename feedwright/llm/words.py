@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,15 +68,19 @@ class Words:
     offsets: np.ndarray
     begins: np.ndarray
     ends: np.ndarray
-    hashes: np.ndarray
     rows: np.ndarray
+    rule: WordRule
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return _hashed(self.data, self.begins, self.ends, self.rule.code)
 
     def text(self, row: int) -> bytes:
         return self.data[self.offsets[row]:self.offsets[row + 1]].tobytes()
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the ``size`` words from each word on, and whether one text holds them all."""
-        n = max(0, len(self.hashes) - size + 1)
+        n = max(0, len(self.begins) - size + 1)
         h = self.hashes[:n].copy()
         for k in range(1, size):
             h *= _STEP
@@ -111,7 +115,7 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def words_of(texts: pa.Array, rule: WordRule) -> Words:
-    """Find and hash every word of the texts."""
+    """Find every word of the texts."""
     data, offsets = buffer_of(texts)
     word = np.zeros(len(data) + 2, bool)
     word[1:-1] = rule.is_word[data]
@@ -120,8 +124,7 @@ def words_of(texts: pa.Array, rule: WordRule) -> Words:
     first[edge] = word[1:-1][edge]
     last[edge - 1] = word[1:-1][edge - 1]
     begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(data, offsets, begins, ends, _hashed(data, begins, ends, rule.code),
-                 np.searchsorted(begins, offsets))
+    return Words(data, offsets, begins, ends, np.searchsorted(begins, offsets), rule)
 
 
 def row_sums(flags: np.ndarray, rows: np.ndarray) -> np.ndarray:
