@@ -191,8 +191,8 @@ def _groups_of(links: DataFrame) -> DataFrame:
 
 
 def _bits(band: int) -> int:
-    """Bits of the bitmaps in a band: twice the most shingles that a set of it can have."""
-    return max(64, 2 * 4 ** (band + 1))
+    """Bits of the bitmaps in a band: four times the most shingles that a set of it can have."""
+    return max(64, 4 ** (band + 2))
 
 
 @F.arrow_udf(T.BinaryType())
@@ -209,8 +209,8 @@ def _compared(percent: int):
     """Pairs of different groups in each block that bit counts don't rule out."""
 
     def compare(rows: list[tuple]) -> Iterator[tuple[bytes, bytes]]:
-        part, ids, group, n, maps = zip(*(r[4:] for r in rows))
-        part, n = np.array(part), np.array(n)
+        part, ids, group, n, shared, maps = zip(*(r[4:] for r in rows))
+        part, n, shared = np.array(part), np.array(n), np.array(shared)
         numbers: dict[bytes, int] = {}
         group = np.array([numbers.setdefault(g, len(numbers)) for g in group])
         maps = np.frombuffer(b"".join(maps), np.uint64).reshape(len(rows), -1)
@@ -220,7 +220,7 @@ def _compared(percent: int):
                                            & (100 * np.minimum(n[i + 1:], n[i]) >= percent * np.maximum(n[i + 1:], n[i])))
             # Each bit in which bitmaps differ stands for a shingle that only one of the sets has.
             apart = np.bitwise_count(maps[other] ^ maps[i]).sum(1, dtype=np.int64)
-            most = (n[other] + n[i] - apart) // 2
+            most = (shared[other] + shared[i] - apart) // 2
             for j in other[100 * most >= percent * (n[other] + n[i] - most)]:
                 yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
@@ -237,19 +237,37 @@ def _compared(percent: int):
     return run
 
 
+def _tiles_of(sets: DataFrame, percent: int) -> DataFrame:
+    """(``band``, ``anchor``, ``set_id``, ``n_shingles``, ``first``) of every tile of several sets.
+
+    Copies of a text share most anchors, which gives many tiles with the same
+    sets; one of these is kept. The first set is the one with the smallest part
+    of shingles that nobody else has: most likely the text the others stem from.
+    """
+    rows = (sets.select("set_id", "n_shingles", (F.lit(1) - F.octet_length("shingles") / 6 / F.col("n_shingles")).alias("own"),
+                        "anchors", F.explode(_bands(F.col("n_shingles"), percent)).alias("band"))
+                .select("set_id", "n_shingles", "own", "band", F.explode("anchors").alias("anchor")))
+    members = [F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"members{i}") for i in range(2)]
+    kept = (rows.groupBy("band", "anchor").agg(F.min(F.struct("own", "set_id")).alias("first"), F.count("*").alias("n"), *members)
+                .filter("n > 1").groupBy("band", "n", "first", "members0", "members1").agg(F.min("anchor").alias("anchor"))
+                .select("band", "anchor", "first.set_id").withColumnRenamed("set_id", "first"))
+    return rows.drop("own").join(kept, ["band", "anchor"])
+
+
 def _remaining_pairs(tiles: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a tile, are in different groups so far, and may be similar."""
     tiles = tiles.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = (tiles.groupBy("band", "anchor").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
                   .filter("low != high").select("band", "anchor", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")))
     maps = (sets.select("set_id", F.explode(_bands(F.col("n_shingles"), percent)).alias("band"), "shingles")
-                .select("set_id", "band", bitmap("shingles", "band").alias("bitmap")))
+                .select("set_id", "band", (F.octet_length("shingles") / 6).cast("bigint").alias("n_shared"),
+                        bitmap("shingles", "band").alias("bitmap")))
     part = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     blocks = (tiles.join(mixed, ["band", "anchor"]).withColumn("part", part)
                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                    .join(maps, ["set_id", "band"])
                    .select("band", "anchor", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                           "part", "set_id", "group", "n_shingles", "bitmap"))
+                           "part", "set_id", "group", "n_shingles", "n_shared", "bitmap"))
     keys = ["band", "anchor", "i", "j"]
     return blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compared(percent), "x binary, y binary").distinct()
 
@@ -288,10 +306,9 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     found.filter("shingles is not null").drop("doc_id").dropDuplicates(["set_id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    tiles = (sets.select("set_id", "n_shingles", "anchors", F.explode(_bands(F.col("n_shingles"), percent)).alias("band"))
-                 .select("set_id", "n_shingles", "band", F.explode("anchors").alias("anchor")))
-    first = tiles.groupBy("band", "anchor").agg(F.min("set_id").alias("y"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    with_first = tiles.join(first, ["band", "anchor"]).select(F.col("set_id").alias("x"), "y").filter("x != y").distinct()
+    _tiles_of(sets, percent).write.parquet(f"{folder}/tiles")
+    tiles = spark.read.parquet(f"{folder}/tiles")
+    with_first = tiles.select(F.col("set_id").alias("x"), F.col("first").alias("y")).filter("x != y").distinct()
     groups = _groups_of(_linked(with_first, sets, percent))
 
     more = _linked(_remaining_pairs(tiles, sets, groups, percent), sets, percent)
