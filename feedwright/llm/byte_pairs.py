@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,8 +30,10 @@ from feedwright.session import ship_package
 #: Splits a text into the pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and pieces that a worker remembers before it starts anew; they only save time.
-MAX_STATES = 60_000
-MAX_PIECES = 300_000
+MAX_STATES = 40_000
+MAX_PIECES = 250_000
+#: Most bytes of a short piece, and how many of its first bytes are read by states that are kept.
+SHORT, SHARED = 64, 4
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -49,61 +52,92 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token = {r: t for t, r in ranks.items()}
-        self.starts = {t[:n] for t in ranks for n in range(1, len(t))}
-        self.stable: dict[int, bool] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        #: Token, or -1, of everything that is a token or begins one; and whether it begins a longer one.
+        self.known = {t: (r, False) for t, r in ranks.items()}
+        for t in ranks:
+            for n in range(1, len(t)):
+                self.known[t[:n]] = (self.known.get(t[:n], (-1,))[0], True)
+        self.edges: dict[int, tuple[list, list] | None] = {}
+        self.pairs: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
         self.number = {(b"", ((0, -1, ()),)): 0}
         self.states = list(self.number)
         self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-
-    def merge(self, data: bytes) -> list[int]:
-        """Encode by merging; only for the few bytes of one or two tokens."""
-        parts = [data[i:i + 1] for i in range(len(data))]
+        self.openings: dict[bytes, tuple] = {}
+
+    def _edges_of(self, token: int) -> tuple[list, list] | None:
+        """What stands at a token's left and right edge while merging builds it.
+
+        Each entry is (bytes, rank that makes it, rank that merges it further).
+        None if merging the token's bytes doesn't give the token.
+        """
+        if token in self.edges:
+            return self.edges[token]
+        parts = [(bytes([b]), -1) for b in self.token[token]]
+        left, right = [], []
         while len(parts) > 1:
-            rank, i = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
+            rank, i = min((self.ranks.get(parts[i][0] + parts[i + 1][0], 1 << 60), i) for i in range(len(parts) - 1))
             if rank == 1 << 60:
                 break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
+            if i == 0:
+                left.append((*parts[0], rank))
+            if i == len(parts) - 2:
+                right.append((*parts[-1], rank))
+            parts[i:i + 2] = [(parts[i][0] + parts[i + 1][0], rank)]
+        whole = (*parts[0], 1 << 60)
+        self.edges[token] = ([*left, whole], [*right, whole]) if len(parts) == 1 else None
+        return self.edges[token]
 
     def _fits(self, last: int, token: int) -> bool:
-        """Whether the token can follow the last one; -1 stands for the start."""
-        if last < 0:
-            if token not in self.stable:
-                self.stable[token] = self.merge(self.token[token]) == [token]
-            return self.stable[token]
-        key = (last, token)
-        if key not in self.pairs:
-            if len(self.pairs) > 20 * MAX_STATES:
+        """Whether the token can follow the last one; -1 stands for the start.
+
+        It can't if, at some time, merging across their border comes first.
+        Of equal ranks the leftmost pair is merged first.
+        """
+        edges = self._edges_of(token)
+        if last < 0 or edges is None:
+            return edges is not None
+        key = last << 32 | token
+        fits = self.pairs.get(key)
+        if fits is None:
+            if len(self.pairs) > 10 * MAX_STATES:
                 self.pairs.clear()
-            self.pairs[key] = self.merge(self.token[last] + self.token[token]) == [last, token]
-        return self.pairs[key]
+            fits = True
+            for a, made_a, end_a in self.edges[last][1]:
+                for b, made_b, end_b in edges[0]:
+                    if made_a < end_b and made_b < end_a:
+                        rank = self.ranks.get(a + b)
+                        if rank is not None and rank < end_a and rank <= end_b:
+                            fits = False
+            self.pairs[key] = fits
+        return fits
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         tail, open_at = self.states[state]
-        tail += bytes([byte])
-        live, new = [], None
-        for length, last, waiting in open_at:
-            piece = tail[-length - 1:]
-            if new is None:
-                token = self.ranks.get(piece)
-                if token is not None and self._fits(last, token):
-                    new = (0, token, (*waiting, token))
-            if piece in self.starts:
-                live.append((length + 1, last, waiting))
+        tail += bytes((byte,))
+        live, new, size = [], None, len(tail) - 1
+        for length, last, waiting in open_at:  # the longest first
+            known = self.known.get(tail[size - length:])
+            if known:
+                if known[0] >= 0 and new is None and self._fits(last, known[0]):
+                    new = (0, known[0], (*waiting, known[0]))
+                if known[1]:
+                    live.append((length + 1, last, waiting))
         live.append(new)
-        ready = os.path.commonprefix([waiting for _, _, waiting in live])
-        live = tuple((length, last, waiting[len(ready):]) for length, last, waiting in live)
-        longest = max(length for length, _, _ in live)
-        following = (tail[-longest:] if longest else b"", live)
-        if following not in self.number:
-            self.number[following] = len(self.states)
+        n = 0
+        shared = live[0][2]
+        if all(waiting for _, _, waiting in live):
+            n = min(len(os.path.commonprefix([shared, waiting])) for _, _, waiting in live)
+            live = [(length, last, waiting[n:]) for length, last, waiting in live]
+        following = (tail[size + 1 - live[0][0]:], tuple(live))
+        number = self.number.get(following)
+        if number is None:
+            number = self.number[following] = len(self.states)
             self.states.append(following)
             self.steps.append({})
-        step = self.steps[state][byte] = (self.number[following], tuple(ready))
+        step = self.steps[state][byte] = (number, shared[:n])
         return step
 
     def encode(self, data: bytes) -> Iterator[int]:
@@ -122,7 +156,48 @@ class Transducer:
                 if state:
                     self.states.append(here)
                     self.steps.append({})
-        yield from next(waiting for length, _, waiting in self.states[state][1] if not length)
+        yield from self.states[state][1][-1][2]
+
+    def _opening(self, head: bytes) -> tuple[tuple[int, ...], dict, list]:
+        """Tokens emitted for the first bytes of a piece, and the state after them by position."""
+        if len(self.openings) > MAX_STATES or len(self.states) > MAX_STATES:
+            self._forget()
+        state, emitted = 0, ()
+        for byte in head:
+            state, more = self.steps[state].get(byte) or self._step(state, byte)
+            emitted += more
+        open_at = [(len(head) - length, last, waiting) for length, last, waiting in self.states[state][1]]
+        self.openings[head] = found = (emitted, {at: w for at, _, w in open_at}, [(at, last, None) for at, last, _ in open_at])
+        return found
+
+    def encode_short(self, data: bytes) -> list[int]:
+        """All tokens of a short piece.
+
+        The first bytes, which most pieces share with others, are read by kept
+        states. The rest follows the same rule, but adds no states, as hardly
+        any other piece would need them.
+        """
+        emitted, waiting, live = self.openings.get(data[:SHARED]) or self._opening(data[:SHARED])
+        known, pairs = self.known.get, self.pairs.get
+        for end in range(SHARED + 1, len(data) + 1):
+            going, new = [], None
+            for place in live:
+                found = known(data[place[0]:end])
+                if found:
+                    token, longer = found
+                    if new is None and token >= 0:
+                        fit = pairs(place[1] << 32 | token)
+                        if fit or fit is None and self._fits(place[1], token):
+                            new = (end, token, place)
+                    if longer:
+                        going.append(place)
+            going.append(new)
+            live = going
+        tokens, place = [], live[-1]
+        while place[2] is not None:
+            tokens.append(place[1])
+            place = place[2]
+        return [*emitted, *waiting[place[0]], *reversed(tokens)]
 
 
 class Encoder(dict):
@@ -135,8 +210,11 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.ranks.get(data)
-        tokens = [whole] if whole is not None else list(self.machine.encode(data))
-        packed = np.array(tokens, "<u4").tobytes()
+        if whole is not None:
+            tokens = [whole]
+        else:
+            tokens = self.machine.encode_short(data) if len(data) <= SHORT else list(self.machine.encode(data))
+        packed = struct.pack(f"<{len(tokens)}I", *tokens)
         if len(piece) <= 64:
             if len(self) >= MAX_PIECES:
                 self.clear()
