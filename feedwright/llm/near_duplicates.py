@@ -34,7 +34,7 @@ from feedwright.plans.parties import connected_groups
 from feedwright.session import new_run_dir, ship_package
 
 #: Text whose shingles one task looks through at a time, and sets that are compared in one block.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 12 << 20
 BLOCK_SETS = 2000
 
 _SPREAD = pa.schema([("range", pa.int32()), ("chunk", pa.int64()), ("rows", pa.binary()), ("shingles", pa.binary()),

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in groups of about this many bytes, which bounds memory.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 #: Bytes hashed with one running sum.
 _RUN = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
