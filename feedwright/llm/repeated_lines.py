@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-import string
-
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedwright.session import new_run_dir, ship_package
+
+SPACES = b" \t\n\x0b\x0c\r"
 
-from feedwright.session import new_run_dir
 
-SPACES = " \t\n\x0b\x0c\r"
+def line_keys(min_chars: int) -> Column:
+    """A column function: a 128-bit hash of each line's key, null for keys under ``min_chars``.
+
+    A key is the line without white space at its ends, with A-Z lower-cased. At
+    trillions of lines 64 bits would no longer tell all of them apart.
+    """
+    def one(text: str | None) -> list[bytes | None]:
+        keys = (line.strip(SPACES).lower() for line in (text or "").encode().split(b"\n"))
+        return [xxhash.xxh3_128_digest(k) if len(k) >= min_chars and (min_chars < 2 or len(k.decode()) >= min_chars)
+                else None for k in keys]
 
+    @F.arrow_udf(T.ArrayType(T.BinaryType()))
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array((one(t.as_py()) for t in texts), pa.list_(pa.binary()), size=len(texts))
 
-def line_key(line: Column) -> Column:
-    """The line without white space at its ends, with A-Z lower-cased."""
-    return F.translate(F.btrim(line, F.lit(SPACES)), string.ascii_uppercase, string.ascii_lowercase)
+    return hashed
 
 
 def _hash(value: Column) -> Column:
-    """128 bits: at trillions of lines 64 would no longer tell all of them apart."""
-    return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit("line"), value).alias("b"))
+    return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit("text"), value).alias("b"))
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", min_docs: int = 10, min_chars: int = 1) -> DataFrame:
@@ -36,16 +49,15 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", min_docs: int = 10,
     of its text; no document's lines are gathered.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     whole = F.coalesce(F.col(text), F.lit(""))
-    lines = docs.select(_hash(whole).alias("doc"), F.split(whole, "\n", -1).alias("lines"))
-    keyed = lines.select("doc", F.transform(
-        "lines", lambda x: F.when(F.char_length(line_key(x)) >= min_chars, _hash(line_key(x)))).alias("keys"))
+    keyed = docs.select(_hash(whole).alias("doc"), line_keys(min_chars)(F.col(text)).alias("keys"))
     frequent = f"{new_run_dir(spark, 'frequent-lines')}/hashes"
     (keyed.select(F.explode(F.array_distinct("keys")).alias("key")).filter("key is not null")
           .groupBy("key").agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") >= min_docs)
-          .select("key.a", "key.b").write.parquet(frequent))
-    found = (keyed.select("doc", F.posexplode("keys").alias("at", "key")).select("doc", "at", "key.a", "key.b")
-                  .join(spark.read.parquet(frequent), ["a", "b"], "left_semi")
+          .select("key").write.parquet(frequent))
+    found = (keyed.select("doc", F.posexplode("keys").alias("at", "key"))
+                  .join(spark.read.parquet(frequent), "key", "left_semi")
                   .groupBy("doc").agg(F.collect_set("at").alias("dropped"))
                   .select(F.struct(F.col("doc.a").alias("a"), F.col("doc.b").alias("b"), "dropped").alias("_found")))
     key = _hash(whole)
