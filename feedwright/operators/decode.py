@@ -8,6 +8,7 @@ Python stage (``mapInArrow``), which also works inside streaming queries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,10 +27,6 @@ BAD_PAYLOAD = "bad_payload"
 
 REJECT = "reject_reason"
 
-# Writer schemas are metadata that every decoding task needs; a subject with
-# more versions than this is refused rather than shipped to every task.
-MAX_SCHEMA_VERSIONS = 10_000
-
 
 def magic_byte(value: Column) -> Column:
     return F.when(F.length(value) >= 1,
@@ -78,8 +75,8 @@ def writer_schemas(registry: DataFrame, topics: str | tuple[str, ...] | None = N
 
     ``topics`` names one topic or several; ``None`` takes every topic, or the
     topics whose names start with ``prefix``. The registry is a small metadata
-    table; its rows are read on the driver, with a bound, because the decoder
-    needs them in every task.
+    table; the rows of the chosen topics are read on the driver, because the
+    decoder needs them in every task.
     """
     value_subjects = registry.filter(F.col("subject").endswith("-value"))
     topic_col = F.expr("substr(subject, 1, length(subject) - 6)")
@@ -90,25 +87,40 @@ def writer_schemas(registry: DataFrame, topics: str | tuple[str, ...] | None = N
         rows_df = rows_df.filter(F.col("topic").isin(list(topics)))
     if prefix is not None:
         rows_df = rows_df.filter(F.col("topic").startswith(prefix))
-    rows = rows_df.dropDuplicates(["topic", "schema_id", "version"]).limit(MAX_SCHEMA_VERSIONS + 1).collect()
-    if len(rows) > MAX_SCHEMA_VERSIONS:
-        raise ValueError(f"more than {MAX_SCHEMA_VERSIONS} registered schemas to decode with")
+    rows = rows_df.dropDuplicates(["topic", "schema_id", "version"]).collect()
     rows = sorted(rows, key=lambda r: (r["topic"], r["version"], r["schema_id"]))
     return [WriterSchema(r["topic"], int(r["schema_id"]), int(r["version"]),
                          avro.parse_record_schema(r["schema_json"])) for r in rows]
 
 
-def unified_fields(schemas: list[WriterSchema]) -> list[avro.FieldCodec]:
+#: Numbers that a later schema version may widen, from narrow to wide.
+_WIDENING = ["int", "long", "float", "double"]
+
+
+def _common(a: avro.FieldCodec, b: avro.FieldCodec) -> avro.FieldCodec:
+    """A field that holds the values of both: the wider number, else text."""
+    if a.logical is None and b.logical is None and {a.kind, b.kind} <= set(_WIDENING):
+        return max(a, b, key=lambda f: _WIDENING.index(f.kind))
+    return avro.FieldCodec(a.name, "string", None, a.null_branch)
+
+
+def unified_fields(schemas: list[WriterSchema], names: Sequence[str] | None = None) -> list[avro.FieldCodec]:
     """Fields of all versions matched by name: the newest version's order, then
-    fields that only older versions carry."""
+    fields that only older versions carry. ``names`` limits them to those needed.
+
+    A field whose type changed between versions takes the wider number type, or
+    becomes text if the types have nothing in common.
+    """
     seen: dict[str, avro.FieldCodec] = {}
     for ws in sorted(schemas, key=lambda s: -s.version):
         for f in ws.fields:
+            if names is not None and f.name not in names:
+                continue
             prior = seen.get(f.name)
             if prior is None:
                 seen[f.name] = f
             elif prior.spark_type != f.spark_type:
-                raise ValueError(f"field {f.name} changes type between schema versions")
+                seen[f.name] = _common(prior, f)
     return list(seen.values())
 
 
@@ -126,6 +138,8 @@ def _arrow_array(f: avro.FieldCodec, values: list) -> pa.Array:
                         pa.int64()).cast(pa.timestamp("us", tz="UTC"))
     if f.logical == "timestamp-micros":
         return pa.array(values, pa.int64()).cast(pa.timestamp("us", tz="UTC"))
+    if f.kind == "string":
+        values = [v if v is None or isinstance(v, str) else str(v) for v in values]
     return pa.array(values, _ARROW[f.kind])
 
 
@@ -205,7 +219,7 @@ def decode_topic(messages: DataFrame, registry: DataFrame,
         schemas = [s for s in schemas if s.version == version]
         if not schemas:
             raise ValueError(f"no registered version {version} for {topic}")
-    out_fields = unified_fields(schemas) if schemas else []
+    out_fields = unified_fields(schemas, fields) if schemas else []
     if fields is not None:
         # A requested field that no chosen schema carries comes out as a null string.
         by_name = {f.name: f for f in out_fields}

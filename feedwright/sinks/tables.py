@@ -46,7 +46,8 @@ def write_table(df: DataFrame, target: Target, mode: str = "append") -> None:
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     if isinstance(target, ParquetTable):
-        writer = df.write.mode(mode)
+        # Static, whatever the session's setting: an overwrite leaves no partition of the old content.
+        writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
         if target.partition_by:
             writer = writer.partitionBy(*target.partition_by)
         writer.parquet(target.path)

@@ -63,9 +63,20 @@ def read_topic(spark: SparkSession, source: KafkaSource | ArchiveSource, topic:
         df = df.filter(F.col("topic") == topic)
     elif pattern is not None:
         df = df.filter(F.col("topic").rlike(f"^(?:{pattern})$"))
-    if min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+    return in_tasks(df, min_partitions)
+
+
+def in_tasks(df: DataFrame, least: int | None) -> DataFrame:
+    """Read in at least ``least`` tasks, never in fewer than the source or the cluster allows.
+
+    A stream's number of files is known only when a batch starts, so it is
+    spread over the cluster's cores if these are more than ``least``.
+    """
+    if not least:
+        return df
+    if df.isStreaming:
+        return df.repartition(max(least, df.sparkSession.sparkContext.defaultParallelism))
+    return df if df.rdd.getNumPartitions() >= least else df.repartition(least)
 
 
 def read_tables(messages: DataFrame, registry: DataFrame, prefix: str,

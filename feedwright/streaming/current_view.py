@@ -14,8 +14,9 @@ micro-batch). Every micro-batch:
    replaces their rows in the view table, which is bucketed by LINE_ID so
    only the touched buckets are rewritten.
 
-Replaced and deleted rows are retracted, and replaying a micro-batch gives the
-same tables, so the view survives restarts on its checkpoint.
+Replaced and deleted rows are retracted. The keys that a micro-batch touches are
+written down before its merges, so running it again after a crash at any point
+gives the same tables, and the view survives restarts on its checkpoint.
 """
 
 from __future__ import annotations
@@ -127,8 +128,11 @@ class CurrentSalesView:
                 touched[name] = rows.select("SEGMENT1").unionByName(old).distinct()
             else:
                 touched[name] = rows.select(*spec.keys).distinct()
-            # Materialise before the merge replaces the state files it reads.
-            touched[name] = touched[name].checkpoint(eager=True)
+            # Written before the merge replaces the state they come from. After a crash the
+            # batch runs again, when old item codes are known only from the first attempt.
+            saved = f"{self.root}/touched/{batch_id}/{name}"
+            touched[name].write.mode("append").parquet(saved)
+            touched[name] = spark.read.parquet(saved).distinct()
             merge_batch(rows, self.state_path(name), spec.keys, spec.business, self.buckets)
         if touched:
             self._refresh(spark, touched)

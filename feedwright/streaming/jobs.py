@@ -25,6 +25,7 @@ from feedwright.sinks.tables import ParquetTable, Target, read_table, write_tabl
 from feedwright.sinks.topics import ArchivedTopic, read_archived_topic, write_topic_stream
 from feedwright.sources.catalog import ORG_UNIT_TOPIC, PARTY_TOPIC
 from feedwright.sources.feeds import Feeds
+from feedwright.sources.topics import in_tasks
 from feedwright.streaming.runner import finish, run_batches, write_stream
 
 
@@ -53,10 +54,7 @@ def _paths(spark: SparkSession, paths: StreamPaths | None, name: str) -> StreamP
 
 def read_topic_stream(feeds: Feeds, min_partitions: int | None = None) -> DataFrame:
     """Stream a topic archive from its earliest message, in at least ``min_partitions`` tasks."""
-    m = feeds.messages
-    if min_partitions:
-        m = m.repartition(min_partitions)
-    return m
+    return in_tasks(feeds.messages, min_partitions)
 
 
 def topic_stream_read(spark: SparkSession, base: str, min_partitions: int = 20,
@@ -261,8 +259,8 @@ def sales_lines_bounded_state(spark: SparkSession, base: str, delay: str = "3 da
              .select("LINE_ID", "HEADER_ID", "ORDERED_ITEM", "ORDERED_QUANTITY",
                      "UNIT_SELLING_PRICE", "FLOW_STATUS_CODE", "LAST_UPDATE_DATE", "l_time"))
     joined = lines.join(headers, F.expr(
-        f"HEADER_ID = h_id AND l_time >= h_time - INTERVAL {horizon} "
-        f"AND l_time <= h_time + INTERVAL {delay}"))
+        f"HEADER_ID = h_id AND l_time >= h_time - INTERVAL {delay} "
+        f"AND l_time <= h_time + INTERVAL {horizon}"))
     target = paths.table("sales_bounded")
     finish(write_stream(joined.drop("h_id"), target, paths.checkpoint("bounded"), "append", trigger))
     return read_table(spark, target)
