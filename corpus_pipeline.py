@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.byte_pairs import decode_texts, encode_texts, share_ranks
+from feedwright.llm.byte_pairs import encode_and_check, share_ranks
 from feedwright.llm.decontamination import find_contamination
 from feedwright.llm.near_duplicates import group_near_duplicates
 from feedwright.llm.quality_rules import judge_documents
@@ -45,9 +45,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) ->
 def encode_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Tokens of every document, and whether they decode to its text again."""
     ranks = share_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode_texts(encode_texts(docs, ranks), ranks).select(
+    return encode_and_check(docs, ranks).select(
         "doc_id", "lang", "source", "tokens", F.floor(F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
+        (F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("intact"))
 
 
 STAGES = [

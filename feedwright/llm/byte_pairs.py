@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import hashlib
 import os
 import struct
 from collections.abc import Iterable, Iterator
@@ -25,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedwright.llm.words import groups
 from feedwright.session import ship_package
 
 #: Splits a text into the pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and pieces that a worker remembers before it starts anew; they only save time.
-MAX_STATES = 40_000
-MAX_PIECES = 250_000
+MAX_STATES = 25_000
+MAX_PIECES = 200_000
 #: Most bytes of a short piece, and how many of its first bytes are read by states that are kept.
 SHORT, SHARED = 64, 4
 
@@ -54,9 +56,13 @@ class Transducer:
         self.token = {r: t for t, r in ranks.items()}
         #: Token, or -1, of everything that is a token or begins one; and whether it begins a longer one.
         self.known = {t: (r, False) for t, r in ranks.items()}
+        start = (-1, True)
         for t in ranks:
             for n in range(1, len(t)):
-                self.known[t[:n]] = (self.known.get(t[:n], (-1,))[0], True)
+                if t[:n] not in self.known:
+                    self.known[t[:n]] = start
+                elif not self.known[t[:n]][1]:
+                    self.known[t[:n]] = (self.known[t[:n]][0], True)
         self.edges: dict[int, tuple[list, list] | None] = {}
         self.pairs: dict[int, bool] = {}
         self._forget()
@@ -258,6 +264,21 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def _encoded(texts: pa.Array, ranks: Broadcast) -> pa.Array:
+    encoder = _encoder(ranks.value)
+    return pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
+
+
+def _decoded(packed: pa.Array, ranks: Broadcast, part: int) -> pa.Array:
+    known = _token_bytes(ranks.value)
+
+    def one(data: bytes | None) -> str:
+        ids = np.frombuffer(data or b"", "<u4")
+        return "".join(decode_stream((ids[i:i + part] for i in range(0, len(ids), part)), known))
+
+    return pa.array((one(p.as_py()) for p in packed), pa.string(), size=len(packed))
+
+
 def encode_texts(docs: DataFrame, ranks: Broadcast, text: str = "text") -> DataFrame:
     """Add ``tokens``: ids packed as little-endian unsigned 32-bit integers.
 
@@ -268,8 +289,7 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, text: str = "text") -> DataF
 
     @F.arrow_udf(T.BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks.value)
-        return pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
+        return _encoded(texts, ranks)
 
     return docs.withColumn("tokens", encode(F.col(text)))
 
@@ -280,15 +300,31 @@ def decode_texts(docs: DataFrame, ranks: Broadcast, tokens: str = "tokens", part
 
     @F.arrow_udf(T.StringType())
     def decode(packed: pa.Array) -> pa.Array:
-        known = _token_bytes(ranks.value)
+        return _decoded(packed, ranks, part)
 
-        def one(data: bytes | None) -> str:
-            ids = np.frombuffer(data or b"", "<u4")
-            return "".join(decode_stream((ids[i:i + part] for i in range(0, len(ids), part)), known))
+    return docs.withColumn("decoded", decode(F.col(tokens)))
 
-        return pa.array((one(p.as_py()) for p in packed), pa.string(), size=len(packed))
 
-    return docs.withColumn("decoded", decode(F.col(tokens)))
+def encode_and_check(docs: DataFrame, ranks: Broadcast, text: str = "text", part: int = 1 << 16) -> DataFrame:
+    """Add ``tokens`` and the SHA-256 ``decoded_sha256`` of the text that they decode to.
+
+    Both come from one function, so a task needs one Python worker, and decoded
+    texts never leave it. Columns of these names are replaced; all others stay.
+    """
+    ship_package(docs.sparkSession)
+    kind = T.StructType([T.StructField("tokens", T.BinaryType()), T.StructField("decoded", T.StringType())])
+
+    @F.arrow_udf(kind)
+    def both(texts: pa.Array) -> pa.Array:
+        tokens, digests = [], []
+        for g in groups(texts):
+            tokens.append(_encoded(g, ranks))
+            digests += [hashlib.sha256(t.as_py().encode()).hexdigest() for t in _decoded(tokens[-1], ranks, part)]
+        return pa.StructArray.from_arrays([pa.chunked_array(tokens, pa.binary()).combine_chunks(),
+                                           pa.array(digests, pa.string())], kind.names)
+
+    found = docs.withColumn("_both", both(F.col(text)))
+    return found.withColumns({"tokens": F.col("_both.tokens"), "decoded_sha256": F.col("_both.decoded")}).drop("_both")
 
 
 def document_tokens(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
@@ -299,6 +335,6 @@ def document_tokens(spark: SparkSession, base: str, vocabulary: str | None = Non
     """
     ranks = share_ranks(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    return decode_texts(encode_texts(docs, ranks), ranks).select(
+    return encode_and_check(docs, ranks).select(
         "doc_id", F.floor(F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2("tokens", 256).alias("ids_sha256"), "decoded_sha256")
