@@ -16,7 +16,6 @@ import hashlib
 import os
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -244,14 +243,7 @@ def decode_stream(tokens: Iterable[np.ndarray], token_bytes: list[bytes]) -> Ite
     yield decoder.decode(b"", True)
 
 
-@lru_cache(maxsize=2)
-def _encoder(data: bytes) -> Encoder:
-    return Encoder(read_ranks(data))
-
-
-@lru_cache(maxsize=2)
-def _token_bytes(data: bytes) -> list[bytes]:
-    ranks = read_ranks(data)
+def _token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
     out = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         out[rank] = token
@@ -264,14 +256,11 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def _encoded(texts: pa.Array, ranks: Broadcast) -> pa.Array:
-    encoder = _encoder(ranks.value)
+def _encoded(texts: pa.Array, encoder: Encoder) -> pa.Array:
     return pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
 
 
-def _decoded(packed: pa.Array, ranks: Broadcast, part: int) -> pa.Array:
-    known = _token_bytes(ranks.value)
-
+def _decoded(packed: pa.Array, known: list[bytes], part: int) -> pa.Array:
     def one(data: bytes | None) -> str:
         ids = np.frombuffer(data or b"", "<u4")
         return "".join(decode_stream((ids[i:i + part] for i in range(0, len(ids), part)), known))
@@ -288,8 +277,10 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, text: str = "text") -> DataF
     ship_package(docs.sparkSession)
 
     @F.arrow_udf(T.BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encoded(texts, ranks)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(read_ranks(ranks.value))  # goes with the task; workers live on for later stages
+        for texts in batches:
+            yield _encoded(texts, encoder)
 
     return docs.withColumn("tokens", encode(F.col(text)))
 
@@ -299,8 +290,10 @@ def decode_texts(docs: DataFrame, ranks: Broadcast, tokens: str = "tokens", part
     ship_package(docs.sparkSession)
 
     @F.arrow_udf(T.StringType())
-    def decode(packed: pa.Array) -> pa.Array:
-        return _decoded(packed, ranks, part)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _token_bytes(read_ranks(ranks.value))
+        for packed in batches:
+            yield _decoded(packed, known, part)
 
     return docs.withColumn("decoded", decode(F.col(tokens)))
 
@@ -315,13 +308,16 @@ def encode_and_check(docs: DataFrame, ranks: Broadcast, text: str = "text", part
     kind = T.StructType([T.StructField("tokens", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
     @F.arrow_udf(kind)
-    def both(texts: pa.Array) -> pa.Array:
-        tokens, digests = [], []
-        for g in groups(texts):
-            tokens.append(_encoded(g, ranks))
-            digests += [hashlib.sha256(t.as_py().encode()).hexdigest() for t in _decoded(tokens[-1], ranks, part)]
-        return pa.StructArray.from_arrays([pa.chunked_array(tokens, pa.binary()).combine_chunks(),
-                                           pa.array(digests, pa.string())], kind.names)
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(read_ranks(ranks.value))
+        known = _token_bytes(encoder.ranks)
+        for texts in batches:
+            tokens, digests = [], []
+            for g in groups(texts):
+                tokens.append(_encoded(g, encoder))
+                digests += [hashlib.sha256(t.as_py().encode()).hexdigest() for t in _decoded(tokens[-1], known, part)]
+            yield pa.StructArray.from_arrays([pa.chunked_array(tokens, pa.binary()).combine_chunks(),
+                                              pa.array(digests, pa.string())], kind.names)
 
     found = docs.withColumn("_both", both(F.col(text)))
     return found.withColumns({"tokens": F.col("_both.tokens"), "decoded_sha256": F.col("_both.decoded")}).drop("_both")
