@@ -43,16 +43,17 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", min_docs: int = 10,
     text is one empty line. Each row counts as a document, also where rows
     repeat. A document whose lines all go ends up empty.
 
-    Only hashes of lines are exchanged to count them. The hashes of frequent
-    lines are written out, so that Spark knows their size when it chooses how
-    to join them. Dropped positions then return to their document by the hash
+    Lines are hashed once and only their hashes are exchanged to count them. The
+    hashes of frequent lines are written out too, so that Spark knows their size
+    when it chooses how to join them. Dropped positions then return to their document by the hash
     of its text; no document's lines are gathered.
     """
     spark = docs.sparkSession
     ship_package(spark)
     whole = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(_hash(whole).alias("doc"), line_keys(min_chars)(F.col(text)).alias("keys"))
-    frequent = f"{new_run_dir(spark, 'frequent-lines')}/hashes"
+    folder = new_run_dir(spark, "repeated-lines")
+    docs.select(_hash(whole).alias("doc"), line_keys(min_chars)(F.col(text)).alias("keys")).write.parquet(f"{folder}/keys")
+    keyed, frequent = spark.read.parquet(f"{folder}/keys"), f"{folder}/frequent"
     (keyed.select(F.explode(F.array_distinct("keys")).alias("key")).filter("key is not null")
           .groupBy("key").agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") >= min_docs)
           .select("key").write.parquet(frequent))
