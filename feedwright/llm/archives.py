@@ -87,6 +87,10 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     URLs too; pages without an id come first and are never referred to unless
     no page with the payload has an id. ``page_id`` holds whole numbers. Other
     columns are ignored. Without pages there is a manifest but no file.
+
+    Payloads are exchanged once, to their shards. Which pages repeat others is
+    found from ids and digests alone, and travels to the shards as notes that
+    sort just before the pages they are about.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -98,8 +102,9 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                         F.coalesce(F.encode(F.col(payload), "UTF-8"), F.lit(b"")).alias("payload"))
     bounds = shard_bounds(rows, "id", "payload", shard_bytes)
     rows = rows.withColumn("sha1", F.unhex(F.sha1("payload")))
-    first = (rows.filter(F.octet_length("payload") >= min_bytes).groupBy("sha1")
-                 .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("sha1", "first"))
+    long = rows.filter(F.octet_length("payload") >= min_bytes).select("id", "sha1")
+    first = long.groupBy("sha1").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    notes = long.join(first, "sha1").filter(F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("id")))
 
     @F.arrow_udf(T.IntegerType())
     def shard(ids: pa.Array) -> pa.Array:
@@ -108,16 +113,19 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, _ = open_folder(folder)
-        out, files = None, []
+        out, files, note = None, [], {}
         for batch in batches:
             for r in batch.to_pylist():
+                if r["payload"] is None:
+                    note = r
+                    continue
                 if out is None:
                     name = f"pages-{r['shard']:06d}-{len(files):05d}.warc.gz"
                     files.append({"name": name, "written": f"{temporary}/{name}.{uuid.uuid4().hex}", "records": 0, "bytes": 0})
                     out = own.open_output_stream(files[-1]["written"])
-                again = r["first"] is not None and r["first"] != r["id"]
+                again = note and (note["id"], note["sha1"]) == (r["id"], r["sha1"])
                 text = lambda x: None if x is None else str(x)
-                data = _member(record_bytes(text(r["id"]), r["url"], r["payload"], text(r["first"]) if again else None, date))
+                data = _member(record_bytes(text(r["id"]), r["url"], r["payload"], text(note["first"]) if again else None, date))
                 out.write(data)
                 files[-1]["records"] += 1
                 files[-1]["bytes"] += len(data)
@@ -129,9 +137,9 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         yield pa.RecordBatch.from_pylist(files, pa.schema([
             ("name", pa.string()), ("written", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]))
 
-    ordered = (rows.join(first, "sha1", "left").withColumn("shard", shard("id"))
+    ordered = (rows.unionByName(notes, allowMissingColumns=True).withColumn("shard", shard("id"))
                    .repartitionById(len(bounds) + 1, F.col("shard"))
-                   .sortWithinPartitions("id", "sha1", "url").select("shard", "id", "url", "payload", "first"))
+                   .sortWithinPartitions("id", "sha1", F.col("payload").isNotNull(), "url"))
     files = sorted(ordered.mapInArrow(write, FILE).collect(), key=lambda f: f["name"])  # one row per file
     with ThreadPoolExecutor(16) as pool:
         list(pool.map(lambda f: system.move(f["written"], f"{path}/{f['name']}"), files))
