@@ -63,3 +63,14 @@ def test_fields_that_change_type_between_versions():
 def test_reading_never_gets_fewer_tasks(spark):
     assert in_tasks(spark.range(100, numPartitions=50), 20).rdd.getNumPartitions() == 50
     assert in_tasks(spark.range(100, numPartitions=2), 20).rdd.getNumPartitions() == 20
+
+
+def test_sequence_breaks(spark):
+    from feedwright.plans.versions import sequence_breaks
+    # Change records made up for the test; the replayed copy and the order of rows don't matter.
+    ops = {1: "IUD", 2: "UU", 3: "IIU", 4: "IDD", 5: "RUR", 6: "IDI", 7: "D"}
+    rows = [("T", k, str(9 + i), op, "5") for k, seq in ops.items() for i, op in enumerate(seq)]
+    df = spark.createDataFrame(rows[::-1] + rows[:3] + [("T", None, "1", "U", "5")],
+                               "table string, id long, scn string, op_type string, op_ts string")
+    assert sorted(map(tuple, sequence_breaks(df, ["id"]).collect()), key=str) == [
+        ("T", "2", "9", "U", None), ("T", "3", "10", "I", "I"), ("T", "4", "11", "D", "D"), ("T", "7", "9", "D", None)]
