@@ -6,6 +6,7 @@ import unicodedata
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from feedwright.functions import avro
 from feedwright.plans import orders, parties, sales, topics
@@ -121,15 +122,34 @@ def test_prefix_topics_and_schema_usage(spark, sf001):
     assert set(usage) == {(PARTY_TOPIC, 41), (PARTY_TOPIC, 57), (ORG_UNIT_TOPIC, 23)}
 
 
-def test_enriched_orders_and_channel_sales(spark, sf0001):
-    from test_sales import brute_force
-    view = brute_force(spark, sf0001, sales.NO_PREDICATES)
-    got = spark_to_pandas(sales.order_headers_enriched(spark, sf0001))
-    assert len(got) > 0
+def test_enriched_orders(spark, sf0001):
+    inputs = sales.sales_inputs(sales.Feeds(spark, sf0001))
+    # Every version of every input multiplies the rows, so a few orders are enough.
+    few = [r.HEADER_ID for r in inputs.headers.select("HEADER_ID").distinct().orderBy("HEADER_ID").limit(10).collect()]
+    inputs.headers = inputs.headers.filter(inputs.headers.HEADER_ID.isin(few))
+
+    def by(name, key):
+        found = {}
+        for r in getattr(inputs, name).collect():
+            if r[key] is not None:
+                found.setdefault(r[key], []).append(r)
+        return lambda value: found.get(value, [])
+    types, names = by("order_types", "TRANSACTION_TYPE_ID"), by("type_names", "TRANSACTION_TYPE_ID")
+    accounts, owners = by("accounts", "CUST_ACCOUNT_ID"), by("parties", "PARTY_ID")
+    orgs = by("org_units", "ORGANIZATION_ID")
+    want = [(p.PARTY_ID, t.TRANSACTION_TYPE_ID, h.HEADER_ID, h.ORDER_TYPE_ID, h.SHIP_FROM_ORG_ID, h.SOLD_TO_ORG_ID,
+             h.ORDERED_DATE, t.ATTRIBUTE4, t.ATTRIBUTE6, a.CUST_ACCOUNT_ID, o.ORGANIZATION_ID)
+            for h in inputs.headers.collect() for t in types(h.ORDER_TYPE_ID) for _ in names(t.TRANSACTION_TYPE_ID)
+            for a in accounts(h.SOLD_TO_ORG_ID) for p in owners(a.PARTY_ID) for o in orgs(h.SHIP_FROM_ORG_ID)]
+    assert_same_bag(spark_to_pandas(
+        sales.order_headers_enriched(spark, sf0001).filter(F.col("HEADER_ID").isin(few))),
+                    pd.DataFrame(want, columns=sales.ORDER_COLUMNS, dtype=object))
+
+
+def test_monthly_sales_by_channel(spark, sf0001):
     monthly = spark_to_pandas(orders.monthly_sales_by_channel(spark, sf0001))
     cur = spark_to_pandas(sales.current_sales_lines(spark, sf0001))
     assert monthly["lines"].sum() == len(cur)
-    del view
 
 
 def test_readback_preview_is_the_first_rows(spark, sf001):
