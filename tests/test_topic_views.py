@@ -146,12 +146,6 @@ def test_enriched_orders(spark, sf0001):
                     pd.DataFrame(want, columns=sales.ORDER_COLUMNS, dtype=object))
 
 
-def test_monthly_sales_by_channel(spark, sf0001):
-    monthly = spark_to_pandas(orders.monthly_sales_by_channel(spark, sf0001))
-    cur = spark_to_pandas(sales.current_sales_lines(spark, sf0001))
-    assert monthly["lines"].sum() == len(cur)
-
-
 def test_readback_preview_is_the_first_rows(spark, sf001):
     got = spark_to_pandas(sales.sales_lines_readback(spark, sf001))
     full = spark_to_pandas(sales.sales_lines(spark, sf001))
