@@ -1,17 +1,22 @@
 """Merge a change feed into a keyed target table, batch by batch.
 
-The target is a Parquet table hash-partitioned into buckets on the key. A
+The target is a folder of Parquet files in hash buckets of the key. A
 micro-batch is reduced to one winner per key, the buckets it touches are read,
-each key keeps its newest version (a stored row wins ties, so older or equal
-records change nothing), and only those buckets are rewritten through
-dynamic partition overwrite. Deletes stay as tombstones that remember their
-scn, so an older record arriving later cannot revive the key; readers skip
-them. Merging is idempotent: replaying a batch after a failure, even one
-that committed some buckets, gives the same table.
+and each key keeps its newest version (a stored row wins ties, so older or equal
+records change nothing). The new buckets go to a folder of their own. A log
+says which folder holds each bucket now, and one more file in it switches all
+buckets of the batch at once: readers see the table before or after a batch,
+never half of it, and a merge that fails leaves the table as it was.
+
+Deletes stay as tombstones that remember their scn, so an older record arriving
+later cannot revive the key; readers skip them. Replaying a batch gives the
+same table. One writer at a time may merge into a table. Replaced folders stay
+for readers that still use them; remove them when none does.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,27 +24,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.envelope import as_long, as_number
-from feedwright.session import ensure_checkpoint_dir
 
 BUCKET = "bucket"
 DELETED = "is_deleted"
+LOG = "version bigint, bucket int, part string, buckets int"
 
 
 def _bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_target(spark: SparkSession, path: str) -> DataFrame | None:
+def _log(spark: SparkSession, path: str) -> DataFrame:
+    """Which folder each version of the table put its buckets in; empty before the first."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(LOG).parquet(f"{path}/log")
     except AnalysisException:
+        return spark.createDataFrame([], LOG)
+
+
+def bucket_count(spark: SparkSession, path: str, new: int) -> int:
+    """Number of buckets that the table was made with; ``new`` if there is no table yet."""
+    return _log(spark, path).agg(F.max("buckets")).first()[0] or new
+
+
+def read_target(spark: SparkSession, path: str) -> DataFrame | None:
+    """All stored rows, tombstones included, as of the last complete merge."""
+    now = _log(spark, path).groupBy(BUCKET).agg(F.max_by("part", "version").alias("part")).collect()  # a row per bucket
+    if not now:
         return None
+    folders = [f"{path}/data/part={r['part']}/{BUCKET}={r[BUCKET]}" for r in now]
+    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("part")
+
+
+def replace_buckets(rows: DataFrame, path: str, buckets: int) -> None:
+    """Put ``rows`` in place of all stored rows of the buckets they are in, in one step."""
+    spark, part = rows.sparkSession, f"p{uuid.uuid4().hex}"
+    folder = f"{path}/data/part={part}"
+    rows.write.partitionBy(BUCKET).parquet(folder)
+    version = (_log(spark, path).agg(F.max("version")).first()[0] or 0) + 1
+    written = spark.read.schema(rows.schema).parquet(folder).select(BUCKET).distinct()
+    # A single file, so the switch is one rename.
+    (written.select(F.lit(version).cast("bigint").alias("version"), BUCKET, F.lit(part).alias("part"),
+                    F.lit(buckets).alias("buckets"))
+            .coalesce(1).write.mode("append").parquet(f"{path}/log"))
 
 
 def merge_batch(batch: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str],
                 buckets: int = 64) -> None:
-    """Merge one batch of change records into the bucketed target at ``path``."""
+    """Merge one batch of change records into the target at ``path``.
+
+    ``buckets`` counts for a new table; an existing one keeps its own number.
+    """
     spark = batch.sparkSession
+    buckets = bucket_count(spark, path, buckets)
     cols = list(columns) + ["scn", "op_ts"]
     incoming = (batch.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
                      .select(*cols, (F.col("op_type") == "D").alias(DELETED),
@@ -54,14 +91,9 @@ def merge_batch(batch: DataFrame, path: str, keys: Sequence[str], columns: Seque
                      F.col("_stored"), F.struct(*[F.col(c) for c in cols + [DELETED]]).alias("r"))
     merged = (rows.groupBy(*keys, BUCKET).agg(F.max(order).alias("_w"))
                   .select(*[F.col(f"_w.r.{c}").alias(c) for c in cols + [DELETED]], BUCKET))
-    ensure_checkpoint_dir(spark)
-    # Materialise before overwriting the buckets the merge has just read.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(path))
+    replace_buckets(merged, path, buckets)
 
 
 def read_merged(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The live rows of a merged target: tombstones skipped."""
-    return (spark.read.parquet(path).filter(~F.col(DELETED))
-                 .select(*columns, "scn", "op_ts"))
+    return read_target(spark, path).filter(~F.col(DELETED)).select(*columns, "scn", "op_ts")

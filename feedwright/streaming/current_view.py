@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.operators.decode import decode_topic
-from feedwright.operators.merge import BUCKET, DELETED, merge_batch, read_target
+from feedwright.operators.merge import BUCKET, DELETED, bucket_count, merge_batch, read_target, replace_buckets
 from feedwright.operators.relational import exact_key_match
 from feedwright.plans.sales import SALES_COLUMNS, SalesInputs, SalesParams, sales_view
 from feedwright.session import ensure_checkpoint_dir, new_run_dir
@@ -177,15 +177,14 @@ class CurrentSalesView:
             out = out.unionByName(h)
         return out.filter(F.col("LINE_ID").isNotNull()).distinct()
 
-    def _bucket(self, c: str = "LINE_ID"):
-        return F.pmod(F.xxhash64(F.col(c)), F.lit(self.buckets)).cast("int")
-
     def _refresh(self, spark: SparkSession, touched: dict[str, DataFrame]) -> None:
         inp = self.inputs(spark)
         affected = self._affected_lines(inp, touched).checkpoint(eager=True)
         inp.lines = inp.lines.join(affected, "LINE_ID", "left_semi")
-        fresh = sales_view(inp, self.params, with_line_id=True).withColumn(BUCKET, self._bucket())
-        buckets = affected.select(self._bucket().alias(BUCKET)).distinct()
+        count = bucket_count(spark, self.view_path, self.buckets)
+        bucket = F.pmod(F.xxhash64("LINE_ID"), F.lit(count)).cast("int")
+        fresh = sales_view(inp, self.params, with_line_id=True).withColumn(BUCKET, bucket)
+        buckets = affected.select(bucket.alias(BUCKET)).distinct()
         stored = read_target(spark, self.view_path)
         rows = fresh
         if stored is not None:
@@ -198,9 +197,7 @@ class CurrentSalesView:
         markers = (buckets.join(rows.select(BUCKET).distinct(), BUCKET, "left_anti")
                           .select(*[F.lit(None).cast(f.dataType).alias(f.name)
                                     for f in rows.schema.fields if f.name != BUCKET], BUCKET))
-        (rows.unionByName(markers).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-             .parquet(self.view_path))
+        replace_buckets(rows.unionByName(markers), self.view_path, count)
 
     def read(self, spark: SparkSession) -> DataFrame:
         df = read_target(spark, self.view_path)

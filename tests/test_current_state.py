@@ -81,6 +81,26 @@ def test_merge_equals_current_state_in_any_batching(spark, sf001, tmp_path, batc
     assert_same_bag(spark_to_pandas(got), spark_to_pandas(current.current_accounts(spark, sf001)))
 
 
+def test_failed_merge_leaves_the_table(spark, tmp_path, monkeypatch):
+    path, columns = str(tmp_path / "target"), ["K", "V"]
+    old = spark.createDataFrame([(i, "old", "t", "1", "I", "1") for i in range(50)], SCHEMA)
+    new = spark.createDataFrame([(i, "new", "t", "2", "U", "2") for i in range(50)], SCHEMA)
+    merge_batch(old, path, ["K"], columns, buckets=4)
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("lost between writing the buckets and switching to them")
+
+    with monkeypatch.context() as m:
+        m.setattr("pyspark.sql.DataFrame.coalesce", crash)
+        m.setattr("pyspark.sql.classic.dataframe.DataFrame.coalesce", crash)
+        with pytest.raises(RuntimeError):
+            merge_batch(new, path, ["K"], columns, buckets=4)
+    assert {r.V for r in read_merged(spark, path, columns).collect()} == {"old"}
+    merge_batch(new, path, ["K"], columns, buckets=7)  # an existing table keeps its four buckets
+    got = read_merged(spark, path, columns).collect()
+    assert len(got) == 50 and {r.V for r in got} == {"new"}
+
+
 def test_history_intervals_chain(spark, sf001):
     h = current.account_history_intervals(spark, sf001)
     assert h.filter(F.col("is_current") != F.col("valid_to").isNull()).count() == 0
