@@ -212,12 +212,13 @@ def dedupe_stream(df: DataFrame, event_time: str | None = None,
                   within: str | None = None) -> DataFrame:
     """Drop replayed copies from a stream.
 
-    Without ``within`` every distinct record is remembered, so copies days
-    apart are still removed. With an event-time column and a delay the state
+    Without ``within`` the SHA-256 of every distinct record is remembered, so
+    copies days apart are still removed. With an event-time column and a delay the state
     is bounded: copies are removed while they fall inside the watermark.
     """
     if within is None:
-        return df.dropDuplicates()
+        record = F.to_json(F.struct(*[F.col(c).cast("string") for c in df.columns]))
+        return df.withColumn("_record", F.unhex(F.sha2(record, 256))).dropDuplicates(["_record"]).drop("_record")
     return df.withWatermark(event_time, within).dropDuplicatesWithinWatermark()
 
 
