@@ -21,6 +21,10 @@ TITLES = {
 _TITLE = {g: rf"(?:{'|'.join(t)})\.? " for g, t in TITLES.items()}
 _NAME = r"\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+){0,2}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: What may stand between two digits of an international phone number: a separator, and brackets that open and close.
+_GAP = r"(?:(?<=\(\d{1,5})\))?[ \u00A0./-]?(?:\((?=\d{1,5}\)))?"
+#: Such numbers have 7 to 15 digits, 11 if they begin with 1. One written together ends before the next space.
+_PHONE = rf"\+(?:\((?=\d{{1,5}}\)))?(?:1(?:{_GAP}\d){{10}}|\d{{11,15}}|\d(?:{_GAP}\d){{6,14}})(?!\d)"
 _SECRET = r"(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?"
 _STARTS_WITH_TITLE = "|".join(f"{t}{_NAME}" for t in _TITLE.values())
 #: Entities begin where no letter or digit stands before them, and what may follow depends on the first character.
@@ -32,8 +36,8 @@ ENTITY = (
     r"|(?=[0-9]*[a-fA-F])[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])"
     r"|(?=[+(\d])(?:"
     rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
-    r"|\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}(?!\d)){2,4}"
-    r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+    rf"|{_PHONE}"
+    r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
     r"|\d{3}-\d{2}-\d{4}(?!\d)"
     r"|(?:\d{4}[ -]?){3}\d{4}(?!\d)|\d{4}[ -]?\d{6}[ -]?\d{5}(?!\d)))")
 
