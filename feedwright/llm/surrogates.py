@@ -8,6 +8,8 @@ work is done by Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ TITLES = {
     "": ["Dr", "Prof"],
 }
 _TITLE = {g: rf"(?:{'|'.join(t)})\.? " for g, t in TITLES.items()}
-_NAME = r"\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+){0,2}"
+#: A word of a name ends before a possessive 's, and is no title of the name that follows.
+_WORD = rf"(?!(?:{'|'.join(_TITLE.values())})\p{{Lu}})\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{L}})(?!s(?!\p{{L}})))++"
+_NAME = rf"{_WORD}(?: {_WORD}){{0,2}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What may stand between two digits of an international phone number: a separator, and brackets that open and close.
 _GAP = r"(?:(?<=\(\d{1,5})\))?[ \u00A0./-]?(?:\((?=\d{1,5}\)))?"
@@ -27,6 +31,10 @@ _GAP = r"(?:(?<=\(\d{1,5})\))?[ \u00A0./-]?(?:\((?=\d{1,5}\)))?"
 _PHONE = rf"\+(?:\((?=\d{{1,5}}\)))?(?:1(?:{_GAP}\d){{10}}|\d{{11,15}}|\d(?:{_GAP}\d){{6,14}})(?!\d)"
 _SECRET = r"(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?"
 _STARTS_WITH_TITLE = "|".join(f"{t}{_NAME}" for t in _TITLE.values())
+_TITLED = rf"(?<![\p{{L}}\p{{N}}])(?=[\p{{Lu}}гκ])(?:{_STARTS_WITH_TITLE})"
+#: Stands for the words of names that a document has after titles.
+_KNOWN = "<known>"
+_KNOWN_WORD = rf"(?=\p{{Lu}})(?iu:{_KNOWN})(?![\p{{L}}\p{{N}}])"
 #: Entities begin where no letter or digit stands before them, and what may follow depends on the first character.
 ENTITY = (
     r"(?<![\p{L}\p{N}])(?:"
@@ -39,7 +47,8 @@ ENTITY = (
     rf"|{_PHONE}"
     r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
     r"|\d{3}-\d{2}-\d{4}(?!\d)"
-    r"|(?:\d{4}[ -]?){3}\d{4}(?!\d)|\d{4}[ -]?\d{6}[ -]?\d{5}(?!\d)))")
+    r"|(?:\d{4}[ -]?){3}\d{4}(?!\d)|\d{4}[ -]?\d{6}[ -]?\d{5}(?!\d))"
+    rf"|{_KNOWN_WORD}(?: (?![\p{{L}}\p{{N}}._%+-]++@){_KNOWN_WORD}){{0,2}})")
 
 #: Consonants, vowels, and the endings of men's and women's names in each script.
 SCRIPTS = {
@@ -107,13 +116,36 @@ def _shape(text: Column) -> Column:
     return text
 
 
-def _parts(match: Column, key: str) -> Column:
+def _titled_words(match: Column) -> tuple[Column, Column, Callable[[Column, Column], Column]]:
+    """The title of a match, if any, the words after it, and what gives a word's kind from the word and its position."""
+    title = F.regexp_extract(match, f"^(?:{'|'.join(_TITLE.values())})", 0)
+    words = F.split(F.substr(match, F.length(title) + 1), " ")
+    gender = F.when(match.rlike(f"^{_TITLE['m']}"), " m").when(match.rlike(f"^{_TITLE['f']}"), " f").otherwise("")
+    return title, words, lambda w, i: F.when(i == F.size(words) - 1, "surname").otherwise(F.concat(F.lit("given"), gender))
+
+
+def _known_names(text: Column) -> Column:
+    """The words of all names that stand after a title in a text, with their kinds, long ones first."""
+    def named(match: Column) -> Column:
+        _, words, kind = _titled_words(match)
+        return F.transform(words, lambda w, i: F.struct((-F.length(w)).alias("order"), w.alias("word"), kind(w, i).alias("kind")))
+
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TITLED), F.lit(0)), named))))
+
+
+def _entities_with(known: Column) -> Column:
+    """The pattern of entities in a text with these known names."""
+    words = F.concat(F.array(F.lit("(?!)")), F.array_distinct(known["word"]))  # the first one matches nothing
+    return F.replace(F.lit(ENTITY), F.lit(_KNOWN), F.array_join(words, "|"))
+
+
+def _parts(match: Column, known: Column, key: str) -> Column:
     """What a match is made of: text to keep, then an entity with its kind, seed and shape.
 
     Only names have several parts, one for each word, so that a surname has one
     surrogate with and without the given name.
     """
-    title = F.regexp_extract(match, f"^(?:{'|'.join(_TITLE.values())})", 0)
+    title, words, kind_after_title = _titled_words(match)
     label = F.regexp_extract(match, f"^(?:{_SECRET}|AKIA)", 0)
 
     def part(before: Column, shown: Column, kind: Column, id: Column, shape: Column) -> Column:
@@ -132,13 +164,18 @@ def _parts(match: Column, key: str) -> Column:
     ).otherwise(part(F.lit(""), match, F.lit("number"), digits, F.concat(
         F.substr(digits, F.lit(1), F.lit(1)), F.repeat(F.lit("0"), F.length(digits) - 1))))
 
-    words = F.split(F.substr(match, F.length(title) + 1), " ")
-    gender = F.when(match.rlike(f"^{_TITLE['m']}"), " m").when(match.rlike(f"^{_TITLE['f']}"), " f").otherwise("")
     script = lambda w: F.when(w.rlike(r"\p{IsCyrillic}"), "cyrillic").when(w.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+    is_word = lambda w: lambda k: F.lower(k["word"]) == F.lower(w)
+
+    def known_kind(w: Column, i: Column) -> Column:
+        """The kind a word has after a title; of several, the one that fits its place."""
+        fits = lambda k: (k["kind"] == "surname") == (i == F.size(words) - 1)
+        return F.array_max(F.transform(F.filter(known, is_word(w)), lambda k: F.struct(fits(k).alias("fits"), k["kind"].alias("kind"))))["kind"]
+
     named = F.transform(words, lambda w, i: part(
         F.when(i == 0, title).otherwise(" "), w,
-        F.when(i == F.size(words) - 1, "surname").otherwise(F.concat(F.lit("given"), gender)), F.lower(w), script(w)))
-    return F.when(title != "", named).otherwise(F.array(plain))
+        F.when(title != "", kind_after_title(w, i)).otherwise(known_kind(w, i)), F.lower(w), script(w)))
+    return F.when((title != "") | F.exists(known, is_word(F.split_part(match, F.lit(" "), F.lit(1)))), named).otherwise(F.array(plain))
 
 
 def _shown_like(value: Column, original: Column, kind: Column) -> Column:
@@ -171,6 +208,8 @@ def _taken_steps(entities: DataFrame) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace every e-mail address, name after a title, secret, IP address, phone, card and identity number.
 
+    Words of a name that stands after a title are replaced wherever else the
+    same document has them with a capital, so it still speaks of one person.
     ``text`` changes only where such an entity stands; null stays null.
     ``n_entities`` is added, replacing a column of that name. The same ``key``
     gives the same surrogates in every run, but for the few entities whose
@@ -179,11 +218,11 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     id = F.struct(F.xxhash64(whole).alias("a"), F.xxhash64(F.lit("text"), whole).alias("b"))
-    matches = F.regexp_extract_all(F.col("text"), F.lit(ENTITY), F.lit(0))
+    matches = F.regexp_extract_all(F.col("text"), _entities_with(F.col("known")), F.lit(0))
     # The outer form keeps Spark from searching each text once more to see whether there is anything to explode.
-    found = (docs.select(id.alias("doc"), F.col(text).alias("text"))
-                 .select("doc", F.posexplode_outer(matches).alias("at", "match")).filter("match is not null")
-                 .select("doc", "at", F.posexplode(_parts(F.col("match"), key)).alias("nth", "part"))
+    found = (docs.select(id.alias("doc"), F.col(text).alias("text"), _known_names(F.col(text)).alias("known"))
+                 .select("doc", "known", F.posexplode_outer(matches).alias("at", "match")).filter("match is not null")
+                 .select("doc", "at", F.posexplode(_parts(F.col("match"), F.col("known"), key)).alias("nth", "part"))
                  .select("doc", "at", "nth", "part.*"))
     steps = _taken_steps(found.select("seed", "kind", "shape").distinct())
     value = surrogate(F.col("kind"), F.col("shape"), F.col("seed"), F.coalesce("step", F.lit(0)))
@@ -193,7 +232,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
                   .groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("at", F.array_join("parts.out", "").alias("out")))).alias("all"))
                   .select(F.struct("doc.a", "doc.b", F.col("all.out").alias("out")).alias("_new")))
     new = F.col("_new.out")
-    changed = F.array_join(F.zip_with(F.split(whole, ENTITY, -1), new, lambda t, n: F.concat(t, F.coalesce(n, F.lit("")))), "")
+    changed = F.array_join(F.zip_with(F.split(whole, _entities_with(_known_names(whole)), -1), new, lambda t, n: F.concat(t, F.coalesce(n, F.lit("")))), "")
     return (docs.join(ready, (id["a"] == F.col("_new.a")) & (id["b"] == F.col("_new.b")), "left")
                 .withColumns({"n_entities": F.coalesce(F.size(new), F.lit(0)).cast("bigint"),
                               text: F.when(new.isNull(), F.col(text)).otherwise(changed)}).drop("_new"))
