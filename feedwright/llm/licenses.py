@@ -1,8 +1,9 @@
 """License scans: which licenses a document names or quotes.
 
 Two kinds of evidence count. A phrase is a few words that stand one after the
-other. A template is a longer notice, and a line matches it when it holds most
-of the template's distinct words, so reworded or shortened notices are found.
+other. A template is a longer notice, and a passage of about its length matches it
+when it holds most of the template's distinct words, so reworded, shortened and
+wrapped notices are found.
 """
 
 from __future__ import annotations
@@ -72,49 +73,47 @@ def _look_up(hashes: np.ndarray, sorted_hashes: np.ndarray) -> tuple[np.ndarray,
 class TemplateIndex:
     """Templates as word lists from rare to frequent, found by their rarest words.
 
-    A line that holds ``need`` of a template's words holds one of its first
-    ``len - need + 1`` words, so only those are looked up. With the first match
-    at position p, at most ``len - p`` words can match.
+    A passage that holds ``need`` of a template's words holds one of its first
+    ``len - need + 1`` words, so only passages around those are looked at. They
+    are as long as the template with room for other words: at least ``share`` of
+    a passage can be the template's.
     """
 
     def __init__(self, templates: Mapping[str, str], vocabulary: np.ndarray, counts: np.ndarray, share: float):
         self.vocabulary = vocabulary
-        self.templates, self.starts = [], {}
+        self.templates = []
         for text, label in templates.items():
-            at, _ = _look_up(np.unique(_hashes(text)), vocabulary)
+            hashes = _hashes(text)
+            at, _ = _look_up(np.unique(hashes), vocabulary)
             order = sorted(at.tolist(), key=lambda w: (counts[w], w))
             need = max(1, ceil(share * len(order) - 1e-9))
-            for p, w in enumerate(order[:len(order) - need + 1]):
-                self.starts.setdefault(w, []).append((len(self.templates), p))
-            self.templates.append((set(order), need, label))
-        self.rare = np.isin(np.arange(len(vocabulary)), list(self.starts))
+            size = max(len(hashes), int(len(hashes) / share + 1e-9)) if share > 0 else len(hashes)
+            self.templates.append((order, need, size, label))
 
     def matches(self, words: Words) -> dict[int, dict[str, float]]:
-        """Per text that has any: label and share of the best matching line."""
+        """Per text that has any: label and share of the best matching passage."""
         at, known = _look_up(words.hashes, self.vocabulary)
         known = np.flatnonzero(known)
-        breaks = np.flatnonzero(words.data == 10)
-        row = words.row_of()[known]
-        line = np.searchsorted(breaks, words.begins[known]) + row  # unique, as texts also part lines
-        at = at[known]
-        edges = np.flatnonzero(np.diff(line, prepend=-1, append=-1))
+        by_word = np.argsort(at[known], kind="stable")
+        edges = np.searchsorted(at[known][by_word], np.arange(len(self.vocabulary) + 1))
+        places = [known[by_word[i:j]] for i, j in zip(edges[:-1], edges[1:])]  # of each word of the vocabulary
         found: dict[int, dict[str, float]] = {}
-        if not len(at):
-            return found
-        for i in np.flatnonzero(np.logical_or.reduceat(self.rare[at], edges[:-1])):
-            here = set(at[edges[i]:edges[i + 1]].tolist())
-            first: dict[int, int] = {}
-            for w in here & self.starts.keys():
-                for template, p in self.starts[w]:
-                    first[template] = min(p, first.get(template, p))
-            for template, p in first.items():
-                wanted, need, label = self.templates[template]
-                if len(here) < need or len(wanted) - p < need:
-                    continue
-                n = len(here & wanted)
-                if n >= need:
-                    best = found.setdefault(int(row[edges[i]]), {})
-                    best[label] = max(best.get(label, 0.0), n / len(wanted))
+        for order, need, size, label in self.templates:
+            rare = np.sort(np.concatenate([places[w] for w in order[:len(order) - need + 1]]))
+            if not len(rare):
+                continue
+            begins = np.sort(np.concatenate([places[w] for w in order]))
+            row = np.searchsorted(words.rows, begins, "right") - 1
+            ends = np.minimum(begins + size, words.rows[row + 1])
+            within = lambda p, b, e: np.searchsorted(p, e) - np.searchsorted(p, b)
+            near = (within(rare, begins, ends) > 0) & (within(begins, begins, ends) >= need)
+            begins, ends, row = begins[near], ends[near], row[near]
+            n = np.zeros(len(begins), np.int64)
+            for w in order if len(begins) else ():
+                n += within(places[w], begins, ends) > 0
+            for i in np.flatnonzero(n >= need).tolist():
+                best = found.setdefault(int(row[i]), {})
+                best[label] = max(best.get(label, 0.0), int(n[i]) / len(order))
         return found
 
 
@@ -136,9 +135,10 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str
     """Add ``license``: phrase places, labels and a score from 0 to 1.
 
     Words are runs of letters, digits and characters beyond ASCII, whatever
-    their case. Phrases may run over line ends; templates are matched with
-    single lines that hold at least ``share`` of their distinct words. The score
-    is 1 with a phrase, else the share of the best line, else 0. Null and empty
+    their case. Both kinds of evidence may run over line ends. A template is
+    matched by passages that hold at least ``share`` of its distinct words within
+    1 / ``share`` times its length. The score is 1 with a phrase, else the share
+    of the best passage, else 0. Null and empty
     texts have no words and no labels. A column named ``license`` is replaced;
     all others stay. Phrases and templates must have words.
 
@@ -154,9 +154,9 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str
         out = []
         for g in groups(texts):
             words = words_of(g, LETTERS)
-            places, lines = phrase_places(words, phrases), index.matches(words)
+            places, passages = phrase_places(words, phrases), index.matches(words)
             for i, n in enumerate(np.diff(words.rows).tolist()):
-                here, like = places.get(i, ()), lines.get(i, {})
+                here, like = places.get(i, ()), passages.get(i, {})
                 named = {label for _, label in here}
                 out.append((n, len(here), min(here)[0] if here else None, max(here)[0] if here else None,
                             sorted(named), sorted(named | like.keys()), 1.0 if here else max(like.values(), default=0.0)))

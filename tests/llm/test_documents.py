@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -158,12 +159,11 @@ def test_licenses(rows):
             places += at
             named |= {label} if at else set()
         like = set()
-        for line in (r[1] or "").split("\n"):
-            have = set(LETTERS.findall(lower(line)))
-            for text, label in TEMPLATES.items():
-                want = set(LETTERS.findall(lower(text)))
-                if len(want & have) >= 0.8 * len(want):
-                    like.add(label)
+        for text, label in TEMPLATES.items():
+            template = LETTERS.findall(lower(text))
+            want, size = set(template), int(len(template) / 0.8)
+            if want & set(w) and any(len(want & set(w[i:i + size])) >= 0.8 * len(want) for i in range(len(w))):
+                like.add(label)
         expected.append((r[0], len(w), len(places), min(places, default=None), max(places, default=None),
                          sorted(named), sorted(named | like)))
     got = find_licenses(docs).select("doc_id", "license.*").drop("score").collect()
@@ -171,6 +171,23 @@ def test_licenses(rows):
     assert {tuple(r[-1]) for r in expected} == {(), ("mit",), ("gpl",)}
 
 
+def test_license_notices_of_any_layout(spark):
+    cases, filler = [], " ".join(f"other{i}" for i in range(9))
+    for text, label in TEMPLATES.items():
+        for width in (30, 72):
+            cases.append(("intro\n\n" + "\n".join(f" * {x}" for x in textwrap.wrap(text, width)) + "\nend", label))
+        cases.append((f"{filler} {text} {filler}" * 3, label))
+        cases.append((f" {filler} ".join(text.split()), None))  # the words are there, but far apart
+    half = next(iter(TEMPLATES)).split()
+    cases += [(" ".join(half[:14]), None), (" ".join(half[14:]), None)]  # two documents do not make one notice
+    cases.append(('Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated '
+                  'documentation files (the "Software"), to deal\nin the Software without restriction, including', "mit"))
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id bigint, text string").coalesce(1)
+    got = {r["doc_id"]: r["license"] for r in find_licenses(docs, phrases={}).collect()}
+    for i, (text, label) in enumerate(cases):
+        assert got[i]["labels"] == ([label] if label else []), text
+
+
 def test_digest_of_kept_lines(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id bigint, text string")
     row = drop_repeated_lines(docs).selectExpr("n_lines", "sha2(cast(text as binary), 256) as d").first()
