@@ -31,9 +31,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of near-duplicates the document with the least id. Documents without an id all stay."""
-    others = group_near_duplicates(docs).filter("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicates the document with the least id; those without an id come last.
+
+    Rows are told apart by id and text, so another text with the same id stays.
+    Of rows that repeat both, one stays.
+    """
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    if not rows.groupBy("doc_id", "row_key").count().filter("count > 1").isEmpty():
+        path = f"{new_run_dir(spark, 'distinct-rows')}/documents"
+        rows.dropDuplicates(["doc_id", "row_key"]).write.parquet(path)
+        rows = spark.read.parquet(path)
+    groups = group_near_duplicates(rows, key="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = (rows.select("row_key", "doc_id").join(groups, "row_key")
+                .groupBy("component_id").agg(least.alias("least")).select("least.row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
