@@ -12,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +33,17 @@ from feedwright.session import new_run_dir, ship_package
 
 #: Files begin with this and the SHA-256 of the dictionary that their documents need.
 MAGIC = b"TOKENS1\n"
-#: Encoded pieces of text that a worker remembers before it starts anew; they only save time.
-MAX_PIECES = 500_000
+#: Encoded pieces of text that a worker remembers. The first ones it meets are mostly the frequent ones.
+MAX_PIECES = 400_000
+#: Marks that often follow a word. After a letter they are encoded apart from it.
+MARKS = ".,;:!?)\"*#$"
 
 
 class Encoder:
     """Encodes texts as little-endian 32-bit ids. Equal pieces between blanks are encoded once.
 
-    The vocabulary must drop white space, so that no token spans a blank.
+    The vocabulary must ignore case and drop white space, so that no token
+    spans a blank, and part letters from marks.
     """
 
     def __init__(self, vocabulary: str):
@@ -47,13 +52,26 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        split, known = [t.replace("\n", " ").split(" ") for t in texts], self.known
+        full, new = len(known) >= MAX_PIECES, self._encoded(set(chain.from_iterable(split)).difference(known))
+        known.update(new)
+        ids = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        for piece in new if full else ():
+            del known[piece]
+        return ids
+
+    def _encoded(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of pieces that aren't known yet, put together from those of the word and of the marks after it."""
+        parts = []
+        for piece in pieces:
+            word = piece.rstrip(MARKS)
+            if not word[-1:].isalpha():
+                word = piece
+            parts += word.lower() if word.isascii() else word, piece[len(word):]
+        new = list(set(parts).difference(self.known))
+        found = {p: array("I", e.ids).tobytes() for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        ids = [found[p] if p in found else self.known[p] for p in parts]
+        return dict(zip(pieces, map(add, ids[::2], ids[1::2])))
 
 
 @lru_cache(maxsize=1)
