@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from feedwright.llm.storage import open_folder
-from feedwright.llm.words import groups
+from feedwright.llm.words import GROUP_BYTES, groups
 from feedwright.session import new_run_dir, ship_package
 
 #: Files begin with this and the SHA-256 of the dictionary that their documents need.
@@ -148,6 +148,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Broadcast, end:
     kind = ready.schema["id"].dataType
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # all texts are encoded by now
         out, at, start, own = None, 0, 0, open_folder(folder)
         name = f"{uuid.uuid4().hex}.tokens"
         for batch in batches:
@@ -197,15 +198,19 @@ def read_token_files(spark: SparkSession, folder: str, ids: DataFrame | None = N
         own, name, file = open_folder(folder), None, None
         unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
-            tokens = []
-            for file_name, at, size in zip(*(batch[c].to_pylist() for c in ("file", "at", "size"))):
+            tokens, held, first = [], 0, 0
+            for i, (file_name, at, size) in enumerate(zip(*(batch[c].to_pylist() for c in ("file", "at", "size")))):
                 if file_name != name:
                     name, file = file_name, own[0].open_input_file(f"{own[1]}/files/{file_name}")
                     if file.read(len(MAGIC) + 32) != MAGIC + hashlib.sha256(dictionary).digest():
                         raise ValueError(f"{name} was written with another dictionary")
                 file.seek(at)
                 tokens.append(unpacker.decompress(file.read(size)))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["start"], pa.array(tokens, pa.binary())], ["id", "start", "tokens"])
+                held += len(tokens[-1])
+                if held >= GROUP_BYTES or i + 1 == len(batch):
+                    yield pa.RecordBatch.from_arrays([*(batch[c].slice(first, len(tokens)) for c in ("id", "start")),
+                                                      pa.array(tokens, pa.binary())], ["id", "start", "tokens"])
+                    tokens, held, first = [], 0, i + 1
 
     return places.mapInArrow(read, T.StructType([places.schema["id"], places.schema["start"], T.StructField("tokens", T.BinaryType())]))
 
