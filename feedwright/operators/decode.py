@@ -2,8 +2,9 @@
 
 A message value is framed as one zero magic byte, a 4-byte big-endian schema
 id and one Avro binary record written with that schema. The frame checks run
-as Spark expressions; only the record payload crosses into an Arrow-batched
-Python stage (``mapInArrow``), which also works inside streaming queries.
+as Spark expressions. Records are read by Spark's ``from_avro``, or where the
+spark-avro module is missing by an Arrow-batched Python function, to which only
+the payloads go. Both work inside streaming queries.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.avro.functions import from_avro, to_avro
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedwright.functions import avro
 from feedwright.session import ship_package
@@ -67,6 +71,12 @@ class WriterSchema:
     schema_id: int
     version: int
     fields: tuple[avro.FieldCodec, ...]
+    text: str = ""
+
+    @property
+    def frame(self) -> str:
+        """What tells its messages apart: topic and schema id."""
+        return f"{self.topic}\u0000{self.schema_id}"
 
 
 def writer_schemas(registry: DataFrame, topics: str | tuple[str, ...] | None = None,
@@ -76,7 +86,8 @@ def writer_schemas(registry: DataFrame, topics: str | tuple[str, ...] | None = N
     ``topics`` names one topic or several; ``None`` takes every topic, or the
     topics whose names start with ``prefix``. The registry is a small metadata
     table; the rows of the chosen topics are read on the driver, because the
-    decoder needs them in every task.
+    decoder needs them in every task. A text that is no usable schema is left
+    out, so it counts as not registered and only its own messages are refused.
     """
     value_subjects = registry.filter(F.col("subject").endswith("-value"))
     topic_col = F.expr("substr(subject, 1, length(subject) - 6)")
@@ -89,8 +100,14 @@ def writer_schemas(registry: DataFrame, topics: str | tuple[str, ...] | None = N
         rows_df = rows_df.filter(F.col("topic").startswith(prefix))
     rows = rows_df.dropDuplicates(["topic", "schema_id", "version"]).collect()
     rows = sorted(rows, key=lambda r: (r["topic"], r["version"], r["schema_id"]))
-    return [WriterSchema(r["topic"], int(r["schema_id"]), int(r["version"]),
-                         avro.parse_record_schema(r["schema_json"])) for r in rows]
+    out = []
+    for r in rows:
+        try:
+            fields = avro.parse_record_schema(r["schema_json"])
+        except avro.AvroError:
+            continue
+        out.append(WriterSchema(r["topic"], int(r["schema_id"]), int(r["version"]), fields, r["schema_json"]))
+    return out
 
 
 #: Numbers that a later schema version may widen, from narrow to wide.
@@ -124,71 +141,78 @@ def unified_fields(schemas: list[WriterSchema], names: Sequence[str] | None = No
     return list(seen.values())
 
 
-_ARROW = {
-    "boolean": pa.bool_(), "int": pa.int32(), "long": pa.int64(), "float": pa.float32(),
-    "double": pa.float64(), "bytes": pa.binary(), "string": pa.string(),
-}
+def has_avro_functions(spark: SparkSession) -> bool:
+    """Whether the session has Spark's own Avro functions, which the spark-avro module brings."""
+    try:
+        spark.range(0).select(from_avro(F.lit(b""), '"int"')).schema
+        return True
+    except PySparkException:
+        return False
+
+
+@dataclass(frozen=True)
+class Slot:
+    """A field name with one of the types that it has in the chosen schemas."""
 
+    name: str
+    spark_type: T.DataType
 
-def _arrow_array(f: avro.FieldCodec, values: list) -> pa.Array:
-    if f.logical == "date":
-        return pa.array(values, pa.int32()).cast(pa.date32())
-    if f.logical == "timestamp-millis":
-        return pa.array([None if v is None else v * 1000 for v in values],
-                        pa.int64()).cast(pa.timestamp("us", tz="UTC"))
-    if f.logical == "timestamp-micros":
-        return pa.array(values, pa.int64()).cast(pa.timestamp("us", tz="UTC"))
-    if f.kind == "string":
-        values = [v if v is None or isinstance(v, str) else str(v) for v in values]
-    return pa.array(values, _ARROW[f.kind])
+    def position(self, schema: WriterSchema) -> int | None:
+        return next((i for i, f in enumerate(schema.fields) if (f.name, f.spark_type) == (self.name, self.spark_type)), None)
 
 
-FIRST_FIELD = "_first_field"
+def _struct_of(slots: list[Slot]) -> T.StructType:
+    """``read`` is true for every complete record; ``s0``, ``s1``, ... are its slots."""
+    return T.StructType([T.StructField("read", T.BooleanType())] + [T.StructField(f"s{i}", s.spark_type) for i, s in enumerate(slots)])
 
 
-def _decoder(codecs: dict[tuple[str, int], tuple[avro.FieldCodec, ...]],
-             out_fields: list[avro.FieldCodec], passthrough: list[str], fail: bool):
-    """The per-batch function of the decoding stage.
+def read_by_spark(schemas: list[WriterSchema], slots: list[Slot], frame: Column, payload: Column) -> Column:
+    """The slots of each payload, read by ``from_avro`` with the schema of its frame.
 
-    Each message is decoded with the codec of its (topic, frame id); output
-    fields are picked by name, and ``_first_field`` takes the record's first
-    field whatever its name.
+    ``from_avro`` gives nulls for a broken record and overlooks bytes after a
+    complete one, so a record counts if it gives the same bytes again.
     """
-    positions = {}
-    for key, fields in codecs.items():
-        names = [f.name for f in fields]
-        positions[key] = [0 if o.name == FIRST_FIELD else
-                          (names.index(o.name) if o.name in names else None) for o in out_fields]
-
-    def run(batches):
-        for rb in batches:
-            topics = rb.column("topic").to_pylist()
-            ids = rb.column("_frame_id").to_pylist()
-            payloads = rb.column("_payload").to_pylist()
-            reasons = rb.column(REJECT).to_pylist()
-            cols: list[list] = [[] for _ in out_fields]
-            for i, (topic, sid, payload, reason) in enumerate(zip(topics, ids, payloads, reasons)):
-                values = None
-                if reason is None:
-                    key = (topic, sid)
-                    try:
-                        decoded = avro.decode_record(codecs[key], payload)
-                        values = [None if p is None else decoded[p] for p in positions[key]]
-                    except avro.AvroError as exc:
-                        if fail:
-                            raise ValueError(f"undecodable message in {topic}: {exc}") from exc
-                        reasons[i] = BAD_PAYLOAD
-                if values is None:
-                    for c in cols:
-                        c.append(None)
-                else:
-                    for c, v in zip(cols, values):
-                        c.append(v)
-            arrays = [rb.column(name) for name in passthrough]
-            arrays += [_arrow_array(f, c) for f, c in zip(out_fields, cols)]
-            arrays.append(pa.array(reasons, pa.string()))
-            yield pa.RecordBatch.from_arrays(arrays, passthrough + [f.name for f in out_fields] + [REJECT])
-    return run
+    out = F.lit(None).cast(_struct_of(slots))
+    for schema in schemas:
+        record = from_avro(payload, schema.text, {"mode": "PERMISSIVE"})
+        filled = F.lit(True)
+        for f in schema.fields:
+            if f.null_branch is None:
+                filled &= record[f.name].isNotNull()
+        at = [s.position(schema) for s in slots]
+        fields = [(F.lit(None) if i is None else record[schema.fields[i].name]).cast(s.spark_type) for s, i in zip(slots, at)]
+        value = F.struct(F.lit(True).alias("read"), *[c.alias(f"s{i}") for i, c in enumerate(fields)])
+        whole = F.when(filled, to_avro(record, schema.text) == payload)
+        out = F.when((frame == schema.frame) & whole, value).otherwise(out)
+    return out
+
+
+def read_by_python(schemas: list[WriterSchema], slots: list[Slot], frame: Column, payload: Column) -> Column:
+    """The same from an Arrow-batched Python function."""
+    codecs = {s.frame: (s.fields, [slot.position(s) for slot in slots]) for s in schemas}
+    types = [to_arrow_type(s.spark_type) for s in slots]
+
+    @F.arrow_udf(_struct_of(slots))
+    def read(frames: pa.Array, payloads: pa.Array) -> pa.Array:
+        columns, whole = [[] for _ in slots], []
+        for key, data in zip(frames.to_pylist(), payloads.to_pylist()):
+            values = None
+            if data is not None and key in codecs:
+                fields, positions = codecs[key]
+                try:
+                    record = avro.decode_record(fields, data)
+                    values = [None if i is None else record[i] if record[i] is None or fields[i].logical != "timestamp-millis"
+                              else record[i] * 1000 for i in positions]
+                except avro.AvroError:
+                    pass
+            whole.append(None if values is None else True)
+            for column, value in zip(columns, values or [None] * len(columns)):
+                column.append(value)
+        return pa.StructArray.from_arrays([pa.array(whole, pa.bool_())] + [pa.array(c, t) for c, t in zip(columns, types)],
+                                          ["read"] + [f"s{i}" for i in range(len(slots))])
+
+    # Not deterministic, so Spark doesn't read records once more for a filter.
+    return read.asNondeterministic()(frame, payload)
 
 
 def decode_topic(messages: DataFrame, registry: DataFrame,
@@ -204,7 +228,7 @@ def decode_topic(messages: DataFrame, registry: DataFrame,
     framed with any other id are then undecodable. Fields of several versions
     are matched by name, so a field missing from a record's own version is
     null; ``fields`` keeps only the named ones and ``first_field`` adds each
-    record's first field under that name.
+    record's first field under that name, as text if its type differs between topics.
 
     ``on_error``: ``"fail"`` raises on the first undecodable value;
     ``"drop"`` returns only decoded rows; ``"keep"`` returns every non-null
@@ -219,19 +243,16 @@ def decode_topic(messages: DataFrame, registry: DataFrame,
         schemas = [s for s in schemas if s.version == version]
         if not schemas:
             raise ValueError(f"no registered version {version} for {topic}")
-    out_fields = unified_fields(schemas, fields) if schemas else []
+    out_fields = unified_fields(schemas, fields)
     if fields is not None:
         # A requested field that no chosen schema carries comes out as a null string.
         by_name = {f.name: f for f in out_fields}
         out_fields = [by_name.get(n, avro.FieldCodec(n, "string", None, 0)) for n in fields]
-    if first_field is not None:
-        kinds = {s.fields[0].spark_type for s in schemas}
-        if len(kinds) > 1:
-            raise ValueError("first fields of the chosen schemas differ in type")
-        head = schemas[0].fields[0] if schemas else avro.FieldCodec(FIRST_FIELD, "long", None, None)
-        out_fields = [avro.FieldCodec(FIRST_FIELD, head.kind, head.logical, None)] + out_fields
-    codecs = {(s.topic, s.schema_id): s.fields for s in schemas}
-    known = [f"{t}\u0000{sid}" for t, sid in codecs]
+    firsts = [s.fields[0] for s in schemas if s.fields] if first_field is not None else []
+    names = {f.name for f in out_fields}
+    slots = list(dict.fromkeys([Slot(f.name, f.spark_type) for f in firsts]
+                               + [Slot(f.name, f.spark_type) for s in schemas for f in s.fields if f.name in names]))
+    known = list(dict.fromkeys(s.frame for s in schemas))
 
     v = F.col("value")
     sid = frame_schema_id(v)
@@ -251,21 +272,37 @@ def decode_topic(messages: DataFrame, registry: DataFrame,
     if prefix is not None:
         selected = selected.filter(F.col("topic").startswith(prefix))
     keep = list(dict.fromkeys(["topic", *passthrough]))
-    staged = selected.select(*[F.col(c) for c in keep], sid.alias("_frame_id"),
-                             frame_payload(v).alias("_payload"), reason.alias(REJECT))
-    in_schema = {f.name: f for f in staged.schema.fields}
-    out_names = keep + ["_frame_id"]
-    out_schema = T.StructType(
-        [in_schema[c] for c in out_names]
-        + [T.StructField(f.name, f.spark_type, True) for f in out_fields]
-        + [T.StructField(REJECT, T.StringType(), True)])
-    ship_package(messages.sparkSession)
-    decoded = (staged.mapInArrow(_decoder(codecs, out_fields, out_names, on_error == "fail"),
-                                 out_schema)
-                     .withColumn("_frame_id", F.col("_frame_id").cast("int"))
-                     .withColumnRenamed("_frame_id", "schema_id"))
+    spark = messages.sparkSession
+    if has_avro_functions(spark):
+        read = read_by_spark
+    else:
+        ship_package(spark)
+        read = read_by_python
+    record = read(schemas, slots, F.col("_frame"), F.when(F.col(REJECT).isNull(), F.col("_payload")))
+    staged = (selected.select(*keep, sid.cast("int").alias("schema_id"), frame_key.alias("_frame"),
+                              frame_payload(v).alias("_payload"), reason.alias(REJECT))
+                      .withColumn("_record", record))
+
+    def of(slot: Slot) -> Column:
+        return F.col(f"_record.s{slots.index(slot)}")
+
+    def merged(f: avro.FieldCodec) -> Column:
+        return F.coalesce(F.lit(None), *[of(s).cast(f.spark_type) for s in slots if s.name == f.name]).cast(f.spark_type)
+
+    columns = [merged(f).alias(f.name) for f in out_fields]
     if first_field is not None:
-        decoded = decoded.withColumnRenamed(FIRST_FIELD, first_field)
+        kinds = {f.spark_type for f in firsts}
+        kind = kinds.pop() if len(kinds) == 1 else T.StringType() if kinds else T.LongType()
+        first = F.lit(None).cast(kind)
+        for s in schemas:
+            if s.fields:
+                first = F.when(F.col("_frame") == s.frame, of(Slot(s.fields[0].name, s.fields[0].spark_type)).cast(kind)).otherwise(first)
+        columns.insert(0, first.alias(first_field))
+    bad = F.lit(BAD_PAYLOAD)
+    if on_error == "fail":
+        bad = F.raise_error(F.concat(F.lit("undecodable message in "), F.col("topic"))).cast("string")
+    decoded = staged.select(*keep, "schema_id", *columns,
+                            F.coalesce(REJECT, F.when(F.col("_record.read").isNull(), bad)).alias(REJECT))
     if on_error != "keep":
         decoded = decoded.filter(F.col(REJECT).isNull()).drop(REJECT)
     return decoded

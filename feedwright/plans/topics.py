@@ -67,7 +67,7 @@ def table_topics_by_prefix(spark: SparkSession, base: str, prefix: str = "OPSDB.
     d = decode_topic(feeds.messages, feeds.registry, None, prefix=prefix, on_error="drop",
                      fields=["op_type", "scn", "op_ts"], first_field="source_key",
                      passthrough=("topic", "partition", "offset"))
-    return d.select("topic", "partition", "offset", F.col("source_key").cast("bigint"),
+    return d.select("topic", "partition", "offset", F.col("source_key").try_cast("bigint"),
                     "op_type", "scn", as_long("op_ts").alias("op_ts"))
 
 

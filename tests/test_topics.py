@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.functions import avro
+from feedwright.operators import decode, encode
 from feedwright.operators.decode import decode_topic, rejected, unframe
 from feedwright.plans import roundtrip, topics
 from feedwright.plans.current import current_accounts
@@ -77,6 +78,69 @@ def test_strict_decoding_fails_the_job(made_up):
         decode_topic(msgs, reg, TOPIC, on_error="fail").collect()
 
 
+def test_any_registered_schema_decodes(spark, made_up):
+    """A version with an array field, a topic whose first field is text, and one that nobody can read."""
+    msgs, reg = made_up
+    tagged = avro.record_schema_json("r", [("ID", "long"), ("TAGS", {"type": "array", "items": "string"})])
+    other = avro.record_schema_json("o", [("CODE", "string"), ("op_ts", "string")])
+    more = [(None, framed(3, tagged, (8, ["x", "y"])), TOPIC, 0, 20, None, 0),
+            (None, framed(4, other, ("12", "5")), "TEST.O", 0, 0, None, 0),
+            (None, framed(5, other, ("12", "5")), "TEST.X", 0, 0, None, 0)]
+    msgs = msgs.unionByName(spark.createDataFrame(more, TOPIC_MESSAGES_SCHEMA))
+    reg = reg.unionByName(spark.createDataFrame(
+        [(f"{TOPIC}-value", 3, 3, tagged), ("TEST.O-value", 1, 4, other), ("TEST.X-value", 1, 5, "no schema")], SCHEMA_REGISTRY_SCHEMA))
+    out = decode_topic(msgs, reg, TOPIC, on_error="drop").orderBy("offset").collect()
+    assert [(r.ID, r.TAGS) for r in out] == [(1, None), (2, None), (7, None), (8, ["x", "y"])]
+    bad = rejected(decode_topic(msgs, reg, None, on_error="keep", fields=[]))
+    assert bad.filter("topic != 'TEST.T'").select("topic", "reject_reason").collect() == [("TEST.X", "unknown_schema")]
+    first = decode_topic(msgs, reg, None, prefix="TEST.", on_error="drop", fields=["op_ts"], first_field="id")
+    assert sorted((r.id, r.op_ts) for r in first.collect()) == [("1", "10"), ("12", "5"), ("2", "20"), ("7", "70"), ("8", None)]
+
+
+def test_spark_functions_are_used_where_present(spark, made_up, monkeypatch):
+    """Stand-ins for ``from_avro`` and ``to_avro``, made up for the test, as the module may be missing."""
+    def from_avro(payload, schema, options):
+        fields = avro.parse_record_schema(schema)
+        kind = avro.spark_schema(fields)
+
+        @F.udf(kind)
+        def read(data):
+            for end in range(len(data or b""), 0, -1):  # overlooks bytes that are left over
+                try:
+                    return tuple(avro.decode_record(fields, bytes(data[:end])))
+                except avro.AvroError:
+                    pass
+            return (None,) * len(fields)
+        return read(payload)
+
+    def to_avro(record, schema):
+        fields = avro.parse_record_schema(schema)
+        return F.udf(lambda r: None if r is None or r[0] is None else avro.encode_record(fields, tuple(r)), "binary")(record)
+
+    msgs, reg = made_up
+    expected = decode_topic(msgs, reg, TOPIC, on_error="keep").collect()
+    rows = spark.createDataFrame([(1, "a", None), (2, None, "9")], "ID bigint, n string, t string")
+    as_python = encode.encode_topic(rows, ["ID", "n", "t"], V1, 7, keep=["ID"]).collect()
+    monkeypatch.setattr(decode, "has_avro_functions", lambda spark: True)
+    monkeypatch.setattr(decode, "from_avro", from_avro)
+    monkeypatch.setattr(decode, "to_avro", to_avro)
+    assert sorted(decode_topic(msgs, reg, TOPIC, on_error="keep").collect()) == sorted(expected)
+    monkeypatch.setattr(encode, "to_avro", to_avro)
+    monkeypatch.setattr(encode, "has_avro_functions", lambda spark: True)
+    assert encode.encode_topic(rows, ["ID", "n", "t"], V1, 7, keep=["ID"]).collect() == as_python
+
+
+def test_nested_columns_survive_a_topic(spark):
+    rows = spark.sql("""SELECT 1L AS id, array('a', NULL) AS tags, map('k', DATE'2024-05-06') AS days,
+        named_struct('price', 1.25BD, 'at', TIMESTAMP'2024-05-06 07:08:09') AS inner UNION ALL SELECT 2L, NULL, NULL, NULL""")
+    schema = encode.record_schema(rows, rows.columns, ["id"])
+    out = encode.encode_topic(rows, rows.columns, schema, 7)
+    msgs = out.select(F.lit(None).cast("binary").alias("key"), "value", F.lit("T").alias("topic"), F.lit(0).alias("partition"),
+                      F.lit(0).cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    reg = encode.registry_rows(spark, [("T-value", 1, 7, schema)])
+    assert decode_topic(msgs, reg, "T", on_error="fail").select(*rows.columns).orderBy("id").collect() == rows.orderBy("id").collect()
+
+
 def test_unframe_law(made_up):
     msgs, _ = made_up
     for r in unframe(msgs).collect():
