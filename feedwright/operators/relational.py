@@ -51,18 +51,39 @@ def exact_key_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str) ->
     return lc == rc
 
 
-def join_using(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join on a same-named key; the key appears once, first."""
+SALT = "_salt"
+
+
+def _salted(left: DataFrame, right: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``left`` one of ``salts`` numbers by its content, and repeat ``right`` for each number."""
+    number = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(salts)).cast("int")
+    return left.withColumn(SALT, number), right.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
+def join_using(left: DataFrame, right: DataFrame, key: str, salts: int = 1) -> DataFrame:
+    """Inner join on a same-named key; the key appears once, first.
+
+    With ``salts`` the rows of one key are spread over as many tasks, and
+    ``right``, which should be the small side, is repeated for each. Streams
+    need this, as adaptive execution doesn't split their skewed partitions.
+    """
+    if salts > 1:
+        left, right = _salted(left, right, salts)
+        return left.join(right, on=[key, SALT], how="inner").drop(SALT)
     return left.join(right, on=[key], how="inner")
 
 
 def join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-            round_keys: bool = False) -> DataFrame:
+            round_keys: bool = False, salts: int = 1) -> DataFrame:
     """Inner join on differently named keys; both key columns are kept.
 
+    ``salts`` spreads the rows of one key as in ``join_using``.
+
     With ``round_keys`` both sides are rounded to whole numbers first (halves
     away from zero), so ids that picked up noise in conversion still match.
     """
+    if salts > 1:
+        left, right = _salted(left, right, salts)
     if round_keys:
         lc, rc = left[left_key], right[right_key]
         if _is_double(left, left_key) and _is_long(right, right_key):
@@ -73,6 +94,8 @@ def join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
             cond = F.round(lc, 0) == F.round(rc, 0)
     else:
         cond = exact_key_match(left, left_key, right, right_key)
+    if salts > 1:
+        return left.join(right, on=cond & (left[SALT] == right[SALT]), how="inner").drop(SALT)
     return left.join(right, on=cond, how="inner")
 
 

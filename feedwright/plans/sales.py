@@ -98,43 +98,56 @@ class SalesInputs:
         )
 
 
-def decoded_topic(feeds: Feeds, topic: str) -> DataFrame:
+#: Fields that the sales view needs from topic records: keys, a predicate's column and the order of versions.
+TOPIC_FIELDS = ["PARTY_ID", "ORGANIZATION_ID", "BUSINESS_GROUP_ID", "scn", "op_ts", "op_type"]
+
+
+def decoded_topic(feeds: Feeds, topic: str, fields: list[str] | None = None) -> DataFrame:
     """The validly decoded values of a topic; damaged values and tombstones skipped."""
-    return decode_topic(feeds.messages, feeds.registry, topic, on_error="drop")
+    return decode_topic(feeds.messages, feeds.registry, topic, on_error="drop", fields=fields)
+
+
+def decoded_sales_topics(feeds: Feeds) -> DataFrame:
+    """Every party and organisation message read once: its fields, or why it was refused and its ``value``."""
+    both = decode_topic(feeds.messages, feeds.registry, (PARTY_TOPIC, ORG_UNIT_TOPIC), on_error="keep",
+                        fields=TOPIC_FIELDS, passthrough=("topic", "partition", "offset", "value"))
+    return both.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
 
 
-def sales_inputs(feeds: Feeds) -> SalesInputs:
-    """The eight inputs of the sales view, read with their declared schemas."""
+def sales_inputs(feeds: Feeds, topics: DataFrame | None = None) -> SalesInputs:
+    """The eight inputs of the sales view, read with their declared schemas.
+
+    ``topics`` holds the result of ``decoded_sales_topics``, where that is written already.
+    """
+    def records(topic: str, fields: list[str]) -> DataFrame:
+        if topics is None:
+            return decoded_topic(feeds, topic, fields)
+        return topics.filter((F.col("topic") == topic) & F.col("reject_reason").isNull()).select(*fields)
+
     return SalesInputs(
         lines=feeds.order_lines, headers=feeds.order_headers,
         order_types=feeds.order_types, type_names=feeds.order_type_names,
         accounts=feeds.accounts,
-        parties=decoded_topic(feeds, PARTY_TOPIC),
-        org_units=decoded_topic(feeds, ORG_UNIT_TOPIC),
+        parties=records(PARTY_TOPIC, [c for c in TOPIC_FIELDS if c not in ("ORGANIZATION_ID", "BUSINESS_GROUP_ID")]),
+        org_units=records(ORG_UNIT_TOPIC, TOPIC_FIELDS[1:]),
         items=feeds.item_master)
 
 
-def topic_rejects(feeds: Feeds, topics: tuple[str, ...] = (PARTY_TOPIC, ORG_UNIT_TOPIC)) -> DataFrame:
-    """Damaged values of the given topics, with the reason each was refused."""
-    out = None
-    for topic in topics:
-        r = (rejected(decode_topic(feeds.messages, feeds.registry, topic, on_error="keep",
-                                   passthrough=("topic", "partition", "offset", "value")))
-             .select("topic", "partition", "offset", "reject_reason", "value"))
-        out = r if out is None else out.unionByName(r)
-    return out
+#: Columns of a quarantine table.
+REJECT_COLUMNS = ["topic", "partition", "offset", "reject_reason", "value"]
 
 
 def _date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def enriched_orders(inputs: SalesInputs, params: SalesParams = SalesParams()) -> DataFrame:
+def enriched_orders(inputs: SalesInputs, params: SalesParams = SalesParams(), salts: int = 1) -> DataFrame:
     """Headers joined with order type, type name, account, party and organisation.
 
     Small, fixed dimensions (types, names, organisations) come first so that
     their selective predicates shrink the order stream before the joins that
-    shuffle: accounts and parties.
+    shuffle: accounts and parties. The dimensions have few keys, over which
+    ``salts`` spreads the orders of a stream.
     """
     headers = shape(inputs.headers, _HEADER_COLS)
     types = shape(inputs.order_types, ["TRANSACTION_TYPE_ID", "ATTRIBUTE4", "ATTRIBUTE6"])
@@ -146,16 +159,16 @@ def enriched_orders(inputs: SalesInputs, params: SalesParams = SalesParams()) ->
     accounts = shape(inputs.accounts, ["CUST_ACCOUNT_ID", "PARTY_ID"])
     parties = shape(inputs.parties, ["PARTY_ID"])
 
-    df = join_on(headers, types, "ORDER_TYPE_ID", "TRANSACTION_TYPE_ID")
-    df = join_using(df, names, "TRANSACTION_TYPE_ID")
-    df = join_on(df, orgs, "SHIP_FROM_ORG_ID", "ORGANIZATION_ID")
+    df = join_on(headers, types, "ORDER_TYPE_ID", "TRANSACTION_TYPE_ID", salts=salts)
+    df = join_using(df, names, "TRANSACTION_TYPE_ID", salts)
+    df = join_on(df, orgs, "SHIP_FROM_ORG_ID", "ORGANIZATION_ID", salts=salts)
     df = join_on(df, accounts, "SOLD_TO_ORG_ID", "CUST_ACCOUNT_ID")
     df = join_using(df, parties, "PARTY_ID")
     return df
 
 
 def sales_view(inputs: SalesInputs, params: SalesParams = SalesParams(),
-               with_line_id: bool = False) -> DataFrame:
+               with_line_id: bool = False, salts: int = 1) -> DataFrame:
     """The 19-column sales view (plus ``LINE_ID`` first when asked)."""
     line_cols = (["LINE_ID"] if with_line_id else []) + _LINE_COLS
     where = []
@@ -167,9 +180,9 @@ def sales_view(inputs: SalesInputs, params: SalesParams = SalesParams(),
     items = shape(inputs.items, ["SEGMENT1", "DESCRIPTION"],
                   [F.col("ORGANIZATION_ID") == F.lit(params.item_org)]
                   if params.item_org is not None else [])
-    orders = enriched_orders(inputs, params)
+    orders = enriched_orders(inputs, params, salts)
     df = join_using(orders, lines, "HEADER_ID")
-    df = join_on(df, items, "ORDERED_ITEM", "SEGMENT1")
+    df = join_on(df, items, "ORDERED_ITEM", "SEGMENT1", salts=salts)
     return df.select(*((["LINE_ID"] if with_line_id else []) + SALES_COLUMNS))
 
 
@@ -198,12 +211,15 @@ def run_sales_lines(spark: SparkSession, base: str, target: Target,
                     params: SalesParams = SalesParams()) -> None:
     """Stand-alone job: replace the result table's content with the sales view.
 
-    Damaged topic messages go to ``quarantine`` (appended) instead of failing.
+    Damaged topic messages replace the content of ``quarantine`` instead of
+    failing the job. Each message is decoded once for both.
     """
-    feeds = Feeds(spark, base)
+    feeds, topics = Feeds(spark, base), f"{new_run_dir(spark, 'sales-topics')}/decoded"
+    decoded_sales_topics(feeds).write.parquet(topics)
+    decoded = spark.read.parquet(topics)
     if quarantine is not None:
-        write_table(topic_rejects(feeds), quarantine, "append")
-    write_table(sales_view(sales_inputs(feeds), params), target, "overwrite")
+        write_table(rejected(decoded).select(*REJECT_COLUMNS), quarantine, "overwrite")
+    write_table(sales_view(sales_inputs(feeds, decoded), params), target, "overwrite")
 
 
 def current_sales_lines(spark: SparkSession, base: str,

@@ -17,7 +17,7 @@ from feedwright.plans import sales
 from feedwright.plans.sales import (
     JSON_FIELDS, READBACK_ORDER, decoded_topic, to_json_messages, to_text_messages)
 from feedwright.session import new_run_dir
-from feedwright.sinks.tables import ParquetTable, read_table
+from feedwright.sinks.tables import ParquetTable, read_batches, read_table, write_batch
 from feedwright.sinks.topics import ArchivedTopic, read_archived_topic, write_topic
 from feedwright.sources.catalog import ORG_UNIT_TOPIC, PARTY_TOPIC
 from feedwright.sources.feeds import Feeds
@@ -154,23 +154,18 @@ def stream_stream_join(spark: SparkSession, base: str, folder: str | None = None
     folder = folder or new_run_dir(spark, "header-line-stream")
     feeds = Feeds(spark, base, stream=True)
     joined = join_using(shape(feeds.order_headers, HEADER_FIELDS[:5]),
-                        shape(feeds.order_lines, LINE_FIELDS), "HEADER_ID")
+                        shape(feeds.order_lines, LINE_FIELDS), "HEADER_ID")  # many keys, so no salt
     target = ParquetTable(f"{folder}/table")
     finish(write_stream(joined, target, f"{folder}/checkpoint"))
     return read_table(spark, target)
 
 
 def stream_foreach_batch(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """A batch action on every micro-batch: each batch of header fields appended to a table."""
+    """A batch action on every micro-batch: header fields written to a table, once even if a batch runs twice."""
     folder = folder or new_run_dir(spark, "foreach-batch")
-    target = ParquetTable(f"{folder}/table")
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(target.path)
-
     headers = shape(Feeds(spark, base, stream=True).order_headers, HEADER_FIELDS)
-    finish(run_batches(headers, append, f"{folder}/checkpoint"))
-    return read_table(spark, target).drop("batch_id")
+    finish(run_batches(headers, lambda batch, i: write_batch(batch, f"{folder}/table", i), f"{folder}/checkpoint"))
+    return read_batches(spark, f"{folder}/table", headers.schema)
 
 
 def stream_checkpoint_resume(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,21 @@ def write_table(df: DataFrame, target: Target, mode: str = "append") -> None:
        .options(**target.options).save())
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch into a folder of its own, so that running it again after a crash replaces its rows."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all micro-batches; none if there was no micro-batch yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_jdbc(spark: SparkSession, target: JdbcTable) -> DataFrame:
     """Scan a database table with the schema the database reports.
 

@@ -57,22 +57,25 @@ def read_topic(spark: SparkSession, source: KafkaSource | ArchiveSource, topic:
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
         df = reader.parquet(stream_glob(source.path))
+        planned = spark.read.schema(TOPIC_MESSAGES_SCHEMA).parquet(source.path).rdd.getNumPartitions() if min_partitions else 0
     else:
+        planned = 0
         df = spark.read.schema(TOPIC_MESSAGES_SCHEMA).parquet(source.path)
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
     elif pattern is not None:
         df = df.filter(F.col("topic").rlike(f"^(?:{pattern})$"))
-    return in_tasks(df, min_partitions)
+    return in_tasks(df, min_partitions, planned)
 
 
-def in_tasks(df: DataFrame, least: int | None) -> DataFrame:
+def in_tasks(df: DataFrame, least: int | None, planned: int = 0) -> DataFrame:
     """Read in at least ``least`` tasks, never in fewer than the source or the cluster allows.
 
-    A stream's number of files is known only when a batch starts, so it is
-    spread over the cluster's cores if these are more than ``least``.
+    Rows are exchanged only if the files give too few tasks. For a stream the
+    caller says how many are ``planned`` for the files that exist; fewer are
+    spread over the cluster's cores, if these are more than ``least``.
     """
-    if not least:
+    if not least or planned >= least:
         return df
     if df.isStreaming:
         return df.repartition(max(least, df.sparkSession.sparkContext.defaultParallelism))

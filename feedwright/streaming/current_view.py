@@ -1,220 +1,48 @@
-"""Keep the current-state sales view up to date as the feeds change.
+"""The current-state sales view over feeds that arrive as streams.
 
-One stream carries the change records of all eight feeds (each record as a
-JSON payload tagged with its feed, so feeds with different columns share one
-micro-batch). Every micro-batch:
-
-1. merges each feed's records into that feed's current-state table
-   (``operators.merge``: newest version per key wins, deletes remembered);
-2. finds the order lines whose view rows may have changed: lines changed
-   themselves, lines of changed orders, and lines reached through a changed
-   order type, type name, account, party, organisation or item (old and new
-   item codes both count);
-3. recomputes the view for just those lines from the current-state tables and
-   replaces their rows in the view table, which is bucketed by LINE_ID so
-   only the touched buckets are rewritten.
-
-Replaced and deleted rows are retracted. The keys that a micro-batch touches are
-written down before its merges, so running it again after a crash at any point
-gives the same tables, and the view survives restarts on its checkpoint.
+Each feed is appended to a table of its own by Spark's file sink, whose log adds
+a micro-batch completely and once. The newest version of every key over that
+table is the feed's current state, so replaced and deleted rows drop out of the
+view, whatever the order of arrival, and a restarted job goes on where it was.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedwright.operators.decode import decode_topic
-from feedwright.operators.merge import BUCKET, DELETED, bucket_count, merge_batch, read_target, replace_buckets
-from feedwright.operators.relational import exact_key_match
-from feedwright.plans.sales import SALES_COLUMNS, SalesInputs, SalesParams, sales_view
-from feedwright.session import ensure_checkpoint_dir, new_run_dir
-from feedwright.sources.catalog import ENVELOPE, FEEDS, ORG_UNIT_TOPIC, PARTY_TOPIC
+from feedwright.plans.sales import SALES_COLUMNS, SalesInputs, SalesParams, decoded_sales_topics, sales_inputs, sales_view
+from feedwright.session import new_run_dir
+from feedwright.sinks.tables import read_table
+from feedwright.sources.catalog import FEEDS
 from feedwright.sources.feeds import Feeds
-from feedwright.streaming.runner import finish, run_batches
-
-FEED = "feed"
-PAYLOAD = "payload"
-
-
-@dataclass(frozen=True)
-class StateFeed:
-    name: str
-    keys: tuple[str, ...]
-    schema: T.StructType
-
-    @property
-    def business(self) -> list[str]:
-        return [f.name for f in self.schema.fields if f.name not in ENVELOPE]
-
-
-def _topic_schema(decoded: DataFrame) -> T.StructType:
-    skip = {"topic", "partition", "offset", "timestamp", "schema_id"}
-    return T.StructType([f for f in decoded.schema.fields if f.name not in skip])
-
-
-def change_stream(feeds: Feeds) -> tuple[DataFrame, list[StateFeed]]:
-    """All eight feeds as one stream of (feed, JSON payload), and how to read each back."""
-    parts, specs = [], []
-    for name in ("order_lines", "order_headers", "order_types", "order_type_names", "accounts",
-                 "item_master"):
-        spec = FEEDS[name]
-        df = feeds.feed(name)
-        specs.append(StateFeed(name, spec.keys, spec.schema))
-        parts.append(df.select(F.lit(name).alias(FEED), F.to_json(F.struct(*df.columns)).alias(PAYLOAD)))
-    for name, topic, keys in (("parties", PARTY_TOPIC, ("PARTY_ID",)),
-                              ("org_units", ORG_UNIT_TOPIC, ("ORGANIZATION_ID",))):
-        decoded = decode_topic(feeds.messages, feeds.registry, topic, on_error="drop")
-        schema = _topic_schema(decoded)
-        specs.append(StateFeed(name, keys, schema))
-        parts.append(decoded.select(F.lit(name).alias(FEED),
-                                    F.to_json(F.struct(*schema.fieldNames())).alias(PAYLOAD)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, specs
-
-
-class CurrentSalesView:
-    """The current-state sales view and its feeds' state tables under one folder."""
-
-    def __init__(self, root: str, specs: list[StateFeed], params: SalesParams = SalesParams(),
-                 buckets: int = 16):
-        self.root = root
-        self.specs = {s.name: s for s in specs}
-        self.params = params
-        self.buckets = buckets
-
-    def state_path(self, name: str) -> str:
-        return f"{self.root}/state/{name}"
-
-    @property
-    def view_path(self) -> str:
-        return f"{self.root}/view"
-
-    def current(self, spark: SparkSession, name: str) -> DataFrame:
-        spec = self.specs[name]
-        df = read_target(spark, self.state_path(name))
-        if df is None:
-            return spark.createDataFrame([], spec.schema)
-        return df.filter(~F.col(DELETED)).select(*[c for c in spec.schema.fieldNames()
-                                                   if c in df.columns])
+from feedwright.streaming.jobs import StreamPaths
+from feedwright.streaming.runner import finish, write_stream
 
-    def inputs(self, spark: SparkSession) -> SalesInputs:
-        def c(name: str) -> DataFrame:
-            return self.current(spark, name)
-        return SalesInputs(lines=c("order_lines"), headers=c("order_headers"),
-                           order_types=c("order_types"), type_names=c("order_type_names"),
-                           accounts=c("accounts"), parties=c("parties"), org_units=c("org_units"),
-                           items=c("item_master"))
+#: Attributes of ``SalesInputs`` and the feeds that fill them.
+INPUTS = {"lines": "order_lines", "headers": "order_headers", "order_types": "order_types", "type_names": "order_type_names",
+          "accounts": "accounts", "items": "item_master"}
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        batch = batch.checkpoint(eager=True)
-        touched: dict[str, DataFrame] = {}
-        for name, spec in self.specs.items():
-            rows = (batch.filter(F.col(FEED) == name)
-                         .select(F.from_json(PAYLOAD, spec.schema).alias("r")).select("r.*"))
-            if rows.isEmpty():
-                continue
-            before = self.current(spark, name)
-            if name == "item_master":
-                keys = rows.select(*spec.keys).distinct()
-                old = before.join(keys, list(spec.keys), "left_semi").select("SEGMENT1")
-                touched[name] = rows.select("SEGMENT1").unionByName(old).distinct()
-            else:
-                touched[name] = rows.select(*spec.keys).distinct()
-            # Written before the merge replaces the state they come from. After a crash the
-            # batch runs again, when old item codes are known only from the first attempt.
-            saved = f"{self.root}/touched/{batch_id}/{name}"
-            touched[name].write.mode("append").parquet(saved)
-            touched[name] = spark.read.parquet(saved).distinct()
-            merge_batch(rows, self.state_path(name), spec.keys, spec.business, self.buckets)
-        if touched:
-            self._refresh(spark, touched)
 
-    def _affected_lines(self, inp: SalesInputs, touched: dict[str, DataFrame]) -> DataFrame:
-        lines = inp.lines.select("LINE_ID", "HEADER_ID", "ORDERED_ITEM")
-        headers = inp.headers.select("HEADER_ID", "ORDER_TYPE_ID", "SOLD_TO_ORG_ID", "SHIP_FROM_ORG_ID")
-        hits = []
-        if "order_lines" in touched:
-            hits.append(touched["order_lines"].select("LINE_ID"))
-        hit_headers = []
-        if "order_headers" in touched:
-            hit_headers.append(touched["order_headers"].select("HEADER_ID"))
-        types = [touched[n].select("TRANSACTION_TYPE_ID") for n in ("order_types", "order_type_names")
-                 if n in touched]
-        for t in types:
-            hit_headers.append(headers.join(t, headers["ORDER_TYPE_ID"] == t["TRANSACTION_TYPE_ID"],
-                                            "left_semi").select("HEADER_ID"))
-        accounts = []
-        if "accounts" in touched:
-            accounts.append(touched["accounts"].select("CUST_ACCOUNT_ID"))
-        if "parties" in touched:
-            accounts.append(inp.accounts.join(touched["parties"], "PARTY_ID", "left_semi")
-                            .select("CUST_ACCOUNT_ID"))
-        for a in accounts:
-            hit_headers.append(headers.join(a, exact_key_match(headers, "SOLD_TO_ORG_ID", a,
-                                                               "CUST_ACCOUNT_ID"), "left_semi")
-                               .select("HEADER_ID"))
-        if "org_units" in touched:
-            o = touched["org_units"]
-            hit_headers.append(headers.join(o, exact_key_match(headers, "SHIP_FROM_ORG_ID", o,
-                                                               "ORGANIZATION_ID"), "left_semi")
-                               .select("HEADER_ID"))
-        for h in hit_headers:
-            hits.append(lines.join(h, "HEADER_ID", "left_semi").select("LINE_ID"))
-        if "item_master" in touched:
-            codes = touched["item_master"]
-            hits.append(lines.join(codes, lines["ORDERED_ITEM"] == codes["SEGMENT1"], "left_semi")
-                        .select("LINE_ID"))
-        out = hits[0]
-        for h in hits[1:]:
-            out = out.unionByName(h)
-        return out.filter(F.col("LINE_ID").isNotNull()).distinct()
+def collect_changes(feeds: Feeds, paths: StreamPaths, trigger: dict | None = None) -> None:
+    """Append what is new in the eight feeds to their tables; all feeds are read at the same time."""
+    streams = {name: feeds.feed(name) for name in FEEDS} | {"topics": decoded_sales_topics(feeds)}
+    started = [write_stream(df, paths.table(name), paths.checkpoint(name), trigger=trigger) for name, df in streams.items()]
+    for query in started:
+        finish(query)
 
-    def _refresh(self, spark: SparkSession, touched: dict[str, DataFrame]) -> None:
-        inp = self.inputs(spark)
-        affected = self._affected_lines(inp, touched).checkpoint(eager=True)
-        inp.lines = inp.lines.join(affected, "LINE_ID", "left_semi")
-        count = bucket_count(spark, self.view_path, self.buckets)
-        bucket = F.pmod(F.xxhash64("LINE_ID"), F.lit(count)).cast("int")
-        fresh = sales_view(inp, self.params, with_line_id=True).withColumn(BUCKET, bucket)
-        buckets = affected.select(bucket.alias(BUCKET)).distinct()
-        stored = read_target(spark, self.view_path)
-        rows = fresh
-        if stored is not None:
-            kept = (stored.join(buckets, BUCKET, "left_semi")
-                          .join(affected, "LINE_ID", "left_anti"))
-            rows = rows.unionByName(kept.select(*rows.columns))
-        rows = rows.checkpoint(eager=True)
-        # Buckets that lose all their rows must still be replaced: add an empty
-        # marker row per touched bucket, dropped again by readers.
-        markers = (buckets.join(rows.select(BUCKET).distinct(), BUCKET, "left_anti")
-                          .select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                    for f in rows.schema.fields if f.name != BUCKET], BUCKET))
-        replace_buckets(rows.unionByName(markers), self.view_path, count)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        df = read_target(spark, self.view_path)
-        if df is None:
-            return spark.createDataFrame([], sales_view(self.inputs(spark), self.params,
-                                                        with_line_id=True).schema)
-        return df.filter(F.col("LINE_ID").isNotNull()).select("LINE_ID", *SALES_COLUMNS)
+def current_view(spark: SparkSession, base: str, paths: StreamPaths, params: SalesParams = SalesParams()) -> DataFrame:
+    """The view over all changes collected so far, with ``LINE_ID`` first."""
+    topics = sales_inputs(Feeds(spark, base), read_table(spark, paths.table("topics")))
+    tables = {attribute: read_table(spark, paths.table(name)) for attribute, name in INPUTS.items()}
+    inputs = SalesInputs(**tables, parties=topics.parties, org_units=topics.org_units)
+    return sales_view(inputs.current(), params, with_line_id=True).select("LINE_ID", *SALES_COLUMNS)
 
 
 def current_sales_lines_stream(spark: SparkSession, base: str, params: SalesParams = SalesParams(),
                                root: str | None = None, trigger: dict | None = None,
-                               max_files_per_trigger: int | None = None,
-                               buckets: int = 16) -> DataFrame:
-    """Maintain the current-state sales view from the eight feeds as a stream."""
-    root = root or new_run_dir(spark, "current-sales-view")
-    feeds = Feeds(spark, base, stream=True, max_files_per_trigger=max_files_per_trigger)
-    changes, specs = change_stream(feeds)
-    view = CurrentSalesView(root, specs, params, buckets)
-    finish(run_batches(changes, view.apply, f"{root}/checkpoint", trigger))
-    return view.read(spark)
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Collect the changes of the eight feeds as streams and return the current-state sales view."""
+    paths = StreamPaths(root or new_run_dir(spark, "current-sales-view"))
+    collect_changes(Feeds(spark, base, stream=True, max_files_per_trigger=max_files_per_trigger), paths, trigger)
+    return current_view(spark, base, paths, params)

@@ -13,17 +13,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.functions.envelope import as_long
-from feedwright.operators.decode import decode_topic, rejected
+from feedwright.operators.current_state import latest_versions
+from feedwright.plans.current import current_state
 from feedwright.plans.monitoring import all_feeds, hourly_volume
 from feedwright.plans.sales import (
-    JSON_FIELDS, NO_PREDICATES, SalesInputs, SalesParams, sales_view, to_json_messages,
-    to_text_messages)
+    JSON_FIELDS, NO_PREDICATES, SalesInputs, SalesParams, decoded_sales_topics, sales_inputs, sales_view,
+    to_json_messages, to_text_messages)
 from feedwright.session import new_run_dir
-from feedwright.sinks.tables import ParquetTable, Target, read_table, write_table
+from feedwright.sinks.tables import ParquetTable, Target, read_batches, read_table, write_batch, write_table
 from feedwright.sinks.topics import ArchivedTopic, read_archived_topic, write_topic_stream
-from feedwright.sources.catalog import ORG_UNIT_TOPIC, PARTY_TOPIC
+from feedwright.sources.catalog import ACCOUNTS, FeedSpec
 from feedwright.sources.feeds import Feeds
 from feedwright.sources.topics import in_tasks
 from feedwright.streaming.runner import finish, run_batches, write_stream
@@ -54,7 +56,8 @@ def _paths(spark: SparkSession, paths: StreamPaths | None, name: str) -> StreamP
 
 def read_topic_stream(feeds: Feeds, min_partitions: int | None = None) -> DataFrame:
     """Stream a topic archive from its earliest message, in at least ``min_partitions`` tasks."""
-    return in_tasks(feeds.messages, min_partitions)
+    planned = Feeds(feeds.spark, feeds.base).messages.rdd.getNumPartitions() if min_partitions else 0
+    return in_tasks(feeds.messages, min_partitions, planned)
 
 
 def topic_stream_read(spark: SparkSession, base: str, min_partitions: int = 20,
@@ -93,39 +96,44 @@ def order_headers_mirror(spark: SparkSession, base: str, mode: str = "append",
 # ---------------------------------------------------------------------------
 # Sales view as a stream
 
-def stream_inputs(feeds: Feeds) -> tuple[SalesInputs, DataFrame]:
-    """The eight streaming inputs, and a stream of the topic values that fail to decode."""
-    topics = decode_topic(feeds.messages, feeds.registry, (PARTY_TOPIC, ORG_UNIT_TOPIC),
-                          on_error="keep", passthrough=("topic", "partition", "offset", "value"))
-    good = topics.filter(F.col("reject_reason").isNull())
-    parties = good.filter(F.col("topic") == PARTY_TOPIC)
-    orgs = good.filter(F.col("topic") == ORG_UNIT_TOPIC)
-    inputs = SalesInputs(
-        lines=feeds.order_lines, headers=feeds.order_headers, order_types=feeds.order_types,
-        type_names=feeds.order_type_names, accounts=feeds.accounts,
-        parties=parties, org_units=orgs, items=feeds.item_master)
-    rejects = rejected(topics).select("topic", "partition", "offset", "reject_reason", "value")
-    return inputs, rejects
+#: Tasks over which the orders of one order type, organisation or item are spread in a stream's joins.
+SALTS = 16
+
+
+def start_topic_stream(feeds: Feeds, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Decode each party and organisation message once, into a table that other streams read.
+
+    Its refused rows, with their value and the reason, are the quarantine.
+    """
+    return write_stream(decoded_sales_topics(feeds), paths.table("topics"), paths.checkpoint("topics"), trigger=trigger)
+
+
+def stream_inputs(feeds: Feeds, paths: StreamPaths, trigger: dict | None = None) -> tuple[SalesInputs, StreamingQuery]:
+    """The eight streaming inputs, and the query that decodes the topics for two of them.
+
+    With a trigger that stops, messages are decoded before this returns.
+    """
+    decoding = start_topic_stream(feeds, paths, trigger)
+    if trigger is None or "processingTime" not in trigger:
+        finish(decoding)
+    topics = feeds.spark.readStream.schema(decoded_sales_topics(feeds).schema).parquet(paths.table("topics").path)
+    return sales_inputs(feeds, topics), decoding
 
 
 def start_sales_stream(spark: SparkSession, base: str, paths: StreamPaths,
                        params: SalesParams = SalesParams(), mode: str = "append",
                        target: Target | None = None, trigger: dict | None = None,
-                       max_files_per_trigger: int | None = None):
-    """Start the sales-view stream and its quarantine stream; return both queries.
+                       max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the sales-view stream and the stream that decodes topics for it; return both queries.
 
     All eight feeds are streams; the seven joins keep both sides in state
     with no watermark, so a pair is emitted when its later half arrives and
     nothing is ever dropped as late.
     """
     feeds = Feeds(spark, base, stream=True, max_files_per_trigger=max_files_per_trigger)
-    inputs, rejects = stream_inputs(feeds)
-    target = target or paths.table("sales_lines")
-    view = sales_view(inputs, params)
-    q1 = write_stream(view, target, paths.checkpoint("sales_lines"), mode, trigger)
-    q2 = write_stream(rejects, paths.table("quarantine"), paths.checkpoint("quarantine"),
-                      "append", trigger)
-    return q1, q2
+    inputs, decoding = stream_inputs(feeds, paths, trigger)
+    view = sales_view(inputs, params, salts=SALTS)
+    return write_stream(view, target or paths.table("sales_lines"), paths.checkpoint("sales_lines"), mode, trigger), decoding
 
 
 def sales_lines_stream(spark: SparkSession, base: str, params: SalesParams = SalesParams(),
@@ -156,9 +164,9 @@ def sales_lines_overwrite_per_batch(spark: SparkSession, base: str,
 def _publish(spark: SparkSession, base: str, paths: StreamPaths, messages_of,
              params: SalesParams, topic: str, trigger: dict | None) -> DataFrame:
     feeds = Feeds(spark, base, stream=True)
-    inputs, _ = stream_inputs(feeds)
+    inputs, _ = stream_inputs(feeds, paths, trigger)
     target = paths.topic(topic)
-    finish(write_topic_stream(messages_of(sales_view(inputs, params)), target,
+    finish(write_topic_stream(messages_of(sales_view(inputs, params, salts=SALTS)), target,
                               paths.checkpoint(topic), trigger))
     return read_archived_topic(spark, target).select("value").select(F.col("value").cast("string"))
 
@@ -270,25 +278,27 @@ def sales_lines_bounded_state(spark: SparkSession, base: str, delay: str = "3 da
 # ---------------------------------------------------------------------------
 # Keyed upsert
 
-def upsert_accounts_target(spark: SparkSession, base: str, buckets: int = 16,
-                           paths: StreamPaths | None = None, trigger: dict | None = None,
+def merge_feed(changes: DataFrame, spec: FeedSpec, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the newest version of each key that a micro-batch changes, deletes included, in a folder per micro-batch.
+
+    The newest version over all folders is the table's current state, whatever
+    the order of the batches, and a batch that runs again replaces its folder.
+    """
+    return run_batches(changes, lambda b, i: write_batch(latest_versions(b, spec.keys, keep_deletes=True), path, i), checkpoint, trigger)
+
+
+def upsert_accounts_target(spark: SparkSession, base: str, paths: StreamPaths | None = None, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the account feed, batch by batch, into a table keyed by CUST_ACCOUNT_ID.
 
     Inserts new keys, replaces rows with newer versions, removes keys on
     winning deletes; replays and reordering change nothing.
     """
-    from feedwright.operators.merge import merge_batch, read_merged
-    from feedwright.sources.catalog import ACCOUNTS
-
     paths = _paths(spark, paths, "upsert-accounts")
     target = paths.table("accounts").path
     accounts = Feeds(spark, base, stream=True, max_files_per_trigger=max_files_per_trigger).accounts
-    q = run_batches(accounts,
-                    lambda b, _: merge_batch(b, target, ACCOUNTS.keys, ACCOUNTS.business, buckets),
-                    paths.checkpoint("upsert"), trigger)
-    finish(q)
-    return read_merged(spark, target, ACCOUNTS.business)
+    finish(merge_feed(accounts, ACCOUNTS, target, paths.checkpoint("upsert"), trigger))
+    return current_state(read_batches(spark, target, ACCOUNTS.schema), ACCOUNTS)
 
 
 # ---------------------------------------------------------------------------

@@ -12,29 +12,6 @@ from feedwright.operators.decode import WriterSchema, unified_fields
 from feedwright.sinks.tables import ParquetTable, read_table, write_table
 from feedwright.sources.feeds import Feeds
 from feedwright.sources.topics import in_tasks
-from feedwright.streaming.current_view import CurrentSalesView, change_stream
-
-
-def test_view_survives_a_crash_between_merge_and_refresh(spark, sf0001, tmp_path, monkeypatch):
-    changes, specs = change_stream(Feeds(spark, sf0001))
-    view = CurrentSalesView(str(tmp_path), specs, buckets=2)
-    view.apply(changes, 0)
-    code = view.read(spark).groupBy("ORDERED_ITEM").count().orderBy(F.desc("count")).first()["ORDERED_ITEM"]
-    items = view.current(spark, "item_master").filter(F.col("SEGMENT1") == code)
-    payload = [json.loads(r[0]) | {"SEGMENT1": "RENAMED", "scn": "99999999999", "op_type": "U"}
-               for r in items.select(F.to_json(F.struct("*"))).collect()]
-    renamed = spark.createDataFrame([("item_master", json.dumps(p)) for p in payload], "feed string, payload string")
-
-    def crash(*_):
-        raise RuntimeError("crash")
-
-    with monkeypatch.context() as m:
-        m.setattr(view, "_refresh", crash)
-        with pytest.raises(RuntimeError):
-            view.apply(renamed, 1)
-    assert view.read(spark).filter(F.col("ORDERED_ITEM") == code).count() > 0
-    view.apply(renamed, 1)
-    assert view.read(spark).filter(F.col("ORDERED_ITEM") == code).count() == 0
 
 
 def test_overwrite_leaves_no_old_partition(spark, tmp_path):

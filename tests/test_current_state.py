@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.operators.current_state import latest_versions, state_as_of
-from feedwright.operators.merge import merge_batch, read_merged
 from feedwright.plans import current
+from feedwright.sinks.tables import read_batches, write_batch
 from feedwright.sources.catalog import ACCOUNTS
 
 from compare import assert_same_bag, spark_to_pandas
@@ -67,38 +67,35 @@ def test_applying_the_diff_gives_the_new_snapshot(spark, sf001):
     assert_same_bag(spark_to_pandas(applied), spark_to_pandas(new))
 
 
+def test_only_differing_buckets_are_compared(spark):
+    columns = ["k", "a", "b"]
+    old = spark.createDataFrame([(i, "x", None) for i in range(200)], "k int, a string, b string")
+    new = spark.createDataFrame([(i, None if i == 7 else "x", "x" if i == 7 else None) for i in range(1, 201)], "k int, a string, b string")
+    changed = current.changed_buckets(old, new, ["k"], columns, 500)
+    assert 1 <= changed.count() <= 3
+    assert current.changed_buckets(old, old.orderBy(F.desc("k")), ["k"], columns, 500).isEmpty()
+    rows = lambda buckets: sorted(current.diff_snapshots(old, new, ["k"], columns, buckets).collect())
+    assert rows(500) == rows(0) == [(0, "x", None, "D"), (7, None, "x", "U"), (200, "x", None, "I")]
+
+
 @pytest.mark.parametrize("batches", [1, 3])
-def test_merge_equals_current_state_in_any_batching(spark, sf001, tmp_path, batches):
+def test_batches_in_any_order_give_the_current_state(spark, sf001, tmp_path, batches):
     accounts = current.Feeds(spark, sf001).accounts
     rows = accounts.withColumn("_b", F.pmod(F.xxhash64(*accounts.columns), F.lit(batches)))
     path = str(tmp_path / "target")
-    for b in range(batches):
-        part = rows.filter(F.col("_b") == b).drop("_b")
-        merge_batch(part, path, ACCOUNTS.keys, ACCOUNTS.business, buckets=4)
-        if b == 0:
-            merge_batch(part, path, ACCOUNTS.keys, ACCOUNTS.business, buckets=4)  # a replay
-    got = read_merged(spark, path, ACCOUNTS.business)
-    assert_same_bag(spark_to_pandas(got), spark_to_pandas(current.current_accounts(spark, sf001)))
-
-
-def test_failed_merge_leaves_the_table(spark, tmp_path, monkeypatch):
-    path, columns = str(tmp_path / "target"), ["K", "V"]
-    old = spark.createDataFrame([(i, "old", "t", "1", "I", "1") for i in range(50)], SCHEMA)
-    new = spark.createDataFrame([(i, "new", "t", "2", "U", "2") for i in range(50)], SCHEMA)
-    merge_batch(old, path, ["K"], columns, buckets=4)
-
-    def crash(*args, **kwargs):
-        raise RuntimeError("lost between writing the buckets and switching to them")
-
-    with monkeypatch.context() as m:
-        m.setattr("pyspark.sql.DataFrame.coalesce", crash)
-        m.setattr("pyspark.sql.classic.dataframe.DataFrame.coalesce", crash)
-        with pytest.raises(RuntimeError):
-            merge_batch(new, path, ["K"], columns, buckets=4)
-    assert {r.V for r in read_merged(spark, path, columns).collect()} == {"old"}
-    merge_batch(new, path, ["K"], columns, buckets=7)  # an existing table keeps its four buckets
-    got = read_merged(spark, path, columns).collect()
-    assert len(got) == 50 and {r.V for r in got} == {"new"}
+    for b in [*reversed(range(batches)), 0]:  # the last one runs twice
+        write_batch(latest_versions(rows.filter(F.col("_b") == b).drop("_b"), ACCOUNTS.keys, keep_deletes=True), path, b)
+    stored = read_batches(spark, path, ACCOUNTS.schema)
+    assert stored.count() <= accounts.count()
+    assert_same_bag(spark_to_pandas(current.current_state(stored, ACCOUNTS)), spark_to_pandas(current.current_accounts(spark, sf001)))
+
+
+def test_a_batch_that_runs_twice_leaves_its_rows_once(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert read_batches(spark, path, spark.range(1).schema).count() == 0
+    for batch, rows in ((0, 3), (1, 4), (1, 4)):
+        write_batch(spark.range(rows), path, batch)
+    assert read_batches(spark, path, spark.range(1).schema).count() == 7
 
 
 def test_history_intervals_chain(spark, sf001):

@@ -95,11 +95,12 @@ def test_forecast_shape_and_backtest(spark, scale):
     base = f"{data_root()}/{scale}"
     fc = models.daily_order_forecast(spark, base).orderBy("day").collect()
     assert len(fc) == 28 and all(r.forecast >= 0 for r in fc)
-    assert str(fc[0].day) == "2024-12-04" and str(fc[-1].day) == "2024-12-31"
-    blocks = models.backtest(spark, base).collect()
-    assert len(blocks) == 4
-    forecast, actual = sum(r.forecast for r in blocks), sum(r.actual for r in blocks)
-    assert abs(forecast - actual) <= 0.25 * actual
+    assert str(fc[0].day) == "2024-12-02" and str(fc[-1].day) == "2024-12-29"
+    for start in (models.FORECAST_START, "2024-11-04"):
+        blocks = models.backtest(spark, base, start).collect()
+        assert len(blocks) == 4
+        for r in blocks:
+            assert r.actual < 50 or abs(r.forecast - r.actual) <= 0.25 * r.actual
 
 
 def test_segments_cover_accounts(spark, sf001):

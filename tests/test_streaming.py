@@ -11,8 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedwright.operators.current_state import distinct_records
+from feedwright.operators.relational import join_on, join_using
 from feedwright.plans import current, monitoring, sales
+from feedwright.sources.catalog import FEEDS
 from feedwright.sources.feeds import Feeds
+from feedwright.sources.topics import ArchiveSource, read_topic
 from feedwright.streaming import jobs
 
 from compare import assert_same_bag, spark_to_pandas
@@ -111,11 +114,46 @@ def test_hourly_volume_stream_equals_batch(spark, sf001, staged, tmp_path):
 
 def test_upsert_stream_equals_current_state(spark, sf001, staged, tmp_path):
     write_parts(sf001, staged, "accounts", modulo("current_ts", 3))
-    got = jobs.upsert_accounts_target(spark, staged, buckets=4, max_files_per_trigger=1,
+    got = jobs.upsert_accounts_target(spark, staged, max_files_per_trigger=1,
                                       paths=jobs.StreamPaths(str(tmp_path / "run")))
     assert_same_bag(spark_to_pandas(got), spark_to_pandas(current.current_accounts(spark, sf001)))
 
 
+def test_upsert_of_an_empty_feed(spark, sf001, staged, tmp_path):
+    write_parts(sf001, staged, "accounts", lambda t: [pa.array([False] * t.num_rows)])
+    assert jobs.upsert_accounts_target(spark, staged, paths=jobs.StreamPaths(str(tmp_path / "run"))).count() == 0
+
+
+def test_one_dominant_key_fills_several_state_partitions(spark, tmp_path):
+    """Orders made up for the test: nearly all are of one type."""
+    orders = [(i, 1.0 if i % 50 else 2.0) for i in range(400)] + [(0, 1.0)] * 2
+    spark.createDataFrame(orders, "id int, type double").write.parquet(f"{tmp_path}/orders")
+    types = [(1.0, "a"), (1.0, "b"), (2.0, "c"), (3.0, "d")]
+    spark.createDataFrame(types, "type double, name string").write.parquet(f"{tmp_path}/types")
+    read = lambda reader, name, schema: reader.schema(schema).parquet(f"{tmp_path}/{name}")
+    sides = lambda reader: (read(reader, "orders", "id int, type double"), read(reader, "types", "type double, name string"))
+    joined = join_using(*sides(spark.readStream), "type", salts=16).withColumn("task", F.spark_partition_id())
+    target = jobs.StreamPaths(str(tmp_path)).table("out")
+    jobs.finish(jobs.write_stream(joined, target, f"{tmp_path}/checkpoint"))
+    got = spark.read.parquet(target.path)
+    assert sorted(got.drop("task").collect()) == sorted(join_using(*sides(spark.read), "type").collect())
+    assert got.filter("type = 1").select("task").distinct().count() > 3
+    assert join_on(*sides(spark.read), "type", "type", salts=4).count() == got.count()
+
+
+def test_files_enough_need_no_exchange(spark, tmp_path):
+    archive = str(tmp_path / "topic")
+    messages = spark.range(90).selectExpr("cast(null as binary) key", "cast(null as binary) value", "'T' topic", "0 partition", "id offset",
+                                          "current_timestamp() timestamp", "0 timestampType")
+    messages.repartition(30).write.parquet(archive)
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))  # a task per file
+    try:
+        plan = lambda least: read_topic(spark, ArchiveSource(archive), "T", min_partitions=least)._jdf.queryExecution().analyzed().toString()
+        assert "Repartition" not in plan(20) and "Repartition" in plan(40)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_replay_removal_stream_equals_distinct(spark, sf001, staged, tmp_path):
     write_parts(sf001, staged, "order_lines", modulo("current_ts", 2))
     got = jobs.drop_replayed_changes_stream(spark, staged,
@@ -132,7 +170,7 @@ def test_current_view_stream_equals_batch_current_view(spark, sf0001, staged, tm
         else:
             write_parts(sf0001, staged, name, modulo("current_ts", 3))
     got = current_sales_lines_stream(spark, staged, root=str(tmp_path / "view"),
-                                     max_files_per_trigger=1, buckets=4,
+                                     max_files_per_trigger=1,
                                      params=sales.SalesParams(since="2021-01-01"))
     want = sales.sales_view(sales.sales_inputs(Feeds(spark, sf0001)).current(),
                             sales.SalesParams(since="2021-01-01"), with_line_id=True)
@@ -151,6 +189,22 @@ def test_bounded_state_join_only_drops_pairs(spark, sf001, tmp_path):
     assert got.select("LINE_ID", "HEADER_ID").exceptAll(exact).count() == 0
 
 
+def test_bounded_state_join_keeps_the_edges_of_its_time_range(spark, sf001, staged, tmp_path):
+    """A header captured at one time, and lines made up around both ends of the range."""
+    day, at = 86_400_000, 1_700_000_000_000
+    offsets = {1.0: -3 * day - 1, 2.0: -3 * day, 3.0: 0, 4.0: 30 * day, 5.0: 30 * day + 1}
+
+    def write(name, rows):
+        schema = FEEDS[name].schema
+        full = [tuple(r.get(c) for c in schema.fieldNames()) for r in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.parquet(f"{staged}/{name}.parquet")
+
+    write("order_headers", [{"HEADER_ID": 9.0, "current_ts": str(at)}])
+    write("order_lines", [{"LINE_ID": k, "HEADER_ID": 9.0, "current_ts": str(at + v)} for k, v in offsets.items()])
+    got = jobs.sales_lines_bounded_state(spark, staged, paths=jobs.StreamPaths(str(tmp_path / "run")))
+    assert sorted(r.LINE_ID for r in got.collect()) == [2.0, 3.0, 4.0]
+
+
 def test_overwrite_sales_sink_keeps_the_last_batch(spark, sf0001, staged, tmp_path):
     for name in TABLES:
         if name == "order_lines":
