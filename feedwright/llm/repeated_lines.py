@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedwright.llm.columns import unused_name
 from feedwright.session import new_run_dir, ship_package
 
 SPACES = b" \t\n\x0b\x0c\r"
@@ -35,6 +36,20 @@ def _hash(value: Column) -> Column:
     return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit("text"), value).alias("b"))
 
 
+@F.arrow_udf(T.StringType())
+def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    """Each text without the lines at these positions; null where no positions are given."""
+    def one(text: str, positions: list[int] | None) -> str | None:
+        if positions is None:
+            return None
+        lines = text.split("\n")
+        for i in positions:
+            lines[i] = None
+        return "\n".join(x for x in lines if x is not None)
+
+    return pa.array((one(t.as_py(), d.as_py()) for t, d in zip(texts, dropped)), pa.string(), size=len(texts))
+
+
 def drop_repeated_lines(docs: DataFrame, text: str = "text", min_docs: int = 10, min_chars: int = 1) -> DataFrame:
     """Remove every line whose key has ``min_chars`` or more and stands in ``min_docs`` or more documents.
 
@@ -51,7 +66,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", min_docs: int = 10,
     spark = docs.sparkSession
     ship_package(spark)
     whole = F.coalesce(F.col(text), F.lit(""))
-    folder = new_run_dir(spark, "repeated-lines")
+    folder, name = new_run_dir(spark, "repeated-lines"), unused_name(docs, "found")
     docs.select(_hash(whole).alias("doc"), line_keys(min_chars)(F.col(text)).alias("keys")).write.parquet(f"{folder}/keys")
     keyed, frequent = spark.read.parquet(f"{folder}/keys"), f"{folder}/frequent"
     (keyed.select(F.explode(F.array_distinct("keys")).alias("key")).filter("key is not null")
@@ -60,15 +75,13 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", min_docs: int = 10,
     found = (keyed.select("doc", F.posexplode("keys").alias("at", "key"))
                   .join(spark.read.parquet(frequent), "key", "left_semi")
                   .groupBy("doc").agg(F.collect_set("at").alias("dropped"))
-                  .select(F.struct(F.col("doc.a").alias("a"), F.col("doc.b").alias("b"), "dropped").alias("_found")))
-    key = _hash(whole)
-    joined = docs.join(found, (key["a"] == F.col("_found.a")) & (key["b"] == F.col("_found.b")), "left")
-    split, dropped = F.split(whole, "\n", -1), F.col("_found.dropped")
-    kept = F.when(dropped.isNull(), whole).otherwise(
-        F.array_join(F.filter(split, lambda x, i: ~F.array_contains(dropped, i)), "\n"))
-    return (joined.withColumns({"n_lines": F.size(split).cast("bigint"),
+                  .select(F.struct(F.col("doc.a").alias("a"), F.col("doc.b").alias("b"), "dropped").alias(name)))
+    key, dropped = _hash(whole), F.col(f"{name}.dropped")
+    joined = docs.join(found, (key["a"] == F.col(f"{name}.a")) & (key["b"] == F.col(f"{name}.b")), "left")
+    kept = F.coalesce(_without_lines(F.when(dropped.isNotNull(), whole), dropped), whole)
+    return (joined.withColumns({"n_lines": (F.length(whole) - F.length(F.replace(whole, F.lit("\n"))) + 1).cast("bigint"),
                                 "n_dropped": F.coalesce(F.size(dropped), F.lit(0)).cast("bigint"), text: kept})
-                  .drop("_found"))
+                  .drop(name))
 
 
 def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:

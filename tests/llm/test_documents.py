@@ -188,6 +188,21 @@ def test_license_notices_of_any_layout(spark):
         assert got[i]["labels"] == ([label] if label else []), text
 
 
+def test_many_shared_lines_in_one_document(spark):
+    lines = "\n".join(f"line {i}" for i in range(60_000))
+    docs = spark.createDataFrame([(i, f"{lines}\nown {i}") for i in range(10)], "doc_id bigint, text string")
+    assert sorted(map(tuple, drop_repeated_lines(docs).collect())) == [(i, f"own {i}", 60_001, 60_000) for i in range(10)]
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["found", "_found", "hits", "rejected", "both", "new"]
+    docs = spark.createDataFrame([(1, "some words", "a", *names)], ["doc_id", "text", "source", *names])
+    benchmark = spark.createDataFrame([("i", "some words")], "item_id string, text string")
+    for out in (drop_repeated_lines(docs), find_contamination(docs, benchmark), judge_documents(docs)):
+        assert [out.first()[n] for n in names] == names
+    assert judge_documents(docs.limit(0)).count() == 0
+
+
 def test_digest_of_kept_lines(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id bigint, text string")
     row = drop_repeated_lines(docs).selectExpr("n_lines", "sha2(cast(text as binary), 256) as d").first()
