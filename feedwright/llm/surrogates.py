@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.llm.columns import unused_name
 from feedwright.session import ensure_checkpoint_dir
 
 TITLES = {
@@ -20,7 +21,10 @@ TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "Госпожа", "κυρία", "Κυρία"],
     "": ["Dr", "Prof"],
 }
-_TITLE = {g: rf"(?:{'|'.join(t)})\.? " for g, t in TITLES.items()}
+#: In capitals these are rather words of a headline than titles.
+_NO_TITLES_IN_CAPITALS = {"M", "SIR", "MISS", "MADAM"}
+_TITLE = {g: rf"(?:{'|'.join(dict.fromkeys(t + [x.upper() for x in t if x.upper() not in _NO_TITLES_IN_CAPITALS]))})\.? "
+          for g, t in TITLES.items()}
 #: A word of a name ends before a possessive 's, and is no title of the name that follows.
 _WORD = rf"(?!(?:{'|'.join(_TITLE.values())})\p{{Lu}})\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{L}})(?!s(?!\p{{L}})))++"
 _NAME = rf"{_WORD}(?: {_WORD}){{0,2}}"
@@ -29,6 +33,12 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _GAP = r"(?:(?<=\(\d{1,5})\))?[ \u00A0./-]?(?:\((?=\d{1,5}\)))?"
 #: Such numbers have 7 to 15 digits, 11 if they begin with 1. One written together ends before the next space.
 _PHONE = rf"\+(?:\((?=\d{{1,5}}\)))?(?:1(?:{_GAP}\d){{10}}|\d{{11,15}}|\d(?:{_GAP}\d){{6,14}})(?!\d)"
+#: Eight groups, or fewer around two colons; the first one is long, so that names in program code don't match.
+_IPV6 = (r"(?=[0-9a-fA-F]{3,4}:[0-9a-fA-F:]*\d)(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
+         r"|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![\p{L}\p{N}:])")
+#: Country, check digits and 11 to 30 more characters, written together or in fours.
+_IBAN = (r"(?=[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30}(?![\p{L}\p{N}]))[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}"
+         r"(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])")
 _SECRET = r"(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?"
 _STARTS_WITH_TITLE = "|".join(f"{t}{_NAME}" for t in _TITLE.values())
 _TITLED = rf"(?<![\p{{L}}\p{{N}}])(?=[\p{{Lu}}гκ])(?:{_STARTS_WITH_TITLE})"
@@ -39,8 +49,9 @@ _KNOWN_WORD = rf"(?=\p{{Lu}})(?iu:{_KNOWN})(?![\p{{L}}\p{{N}}])"
 ENTITY = (
     r"(?<![\p{L}\p{N}])(?:"
     r"(?=[\p{L}\p{N}._%-])(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-    rf"|(?=[\p{{Lu}}гκ])(?:{_STARTS_WITH_TITLE}|AKIA[0-9A-Z]{{16}}(?![\p{{L}}\p{{N}}]))"
+    rf"|(?=[\p{{Lu}}гκ])(?:{_STARTS_WITH_TITLE}|AKIA[0-9A-Z]{{16}}(?![\p{{L}}\p{{N}}])|{_IBAN})"
     rf"|(?=[PpSsTtAa]){_SECRET}[^\s\"']{{6,}}"
+    rf"|{_IPV6}"
     r"|(?=[0-9]*[a-fA-F])[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])"
     r"|(?=[+(\d])(?:"
     rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
@@ -72,12 +83,20 @@ def _drawn(seed: Column, step: Column, i: Column, below: int) -> Column:
     return F.pmod(F.xxhash64(seed, step, i.cast("int")), F.lit(below))
 
 
-def _filled(shape: Column, seed: Column, step: Column, letters: int = 26) -> Column:
-    """Random digits for the digits of a shape and random letters for its letters."""
+#: Attempts at a surrogate of the original's length. If others have all of these, the supply is short and it grows.
+ATTEMPTS = 8
+#: Stands for any symbol in the shape of a secret, and what may take its place.
+_SYMBOL, _SYMBOLS = "#", "!#$%&*+-=?@^_~"
+
+
+def _filled(shape: Column, seed: Column, step: Column, letters: int = 26, symbols: bool = False) -> Column:
+    """Random digits for the digits of a shape, random letters for its letters and, if asked, symbols for its symbols."""
     def change(c: Column, i: Column) -> Column:
         letter = F.char((F.lit(97) + _drawn(seed, step, i, letters)).cast("int"))
         return (F.when(_between(c, "0", "9"), _drawn(seed, step, i, 10).cast("string"))
-                 .when(_between(c, "a", "z"), letter).when(_between(c, "A", "Z"), F.upper(letter)).otherwise(c))
+                 .when(_between(c, "a", "z"), letter).when(_between(c, "A", "Z"), F.upper(letter))
+                 .when(F.lit(symbols) & (c == _SYMBOL), F.substr(F.lit(_SYMBOLS), _drawn(seed, step, i, len(_SYMBOLS)).cast("int") + 1, F.lit(1)))
+                 .otherwise(c))
     return _characters(shape, change)
 
 
@@ -95,19 +114,24 @@ def _name(script: str, kind: Column, seed: Column, step: Column) -> Column:
 
 
 def surrogate(kind: Column, shape: Column, seed: Column, step: Column) -> Column:
-    """The surrogate for an entity's seed. ``step`` gives further ones, where earlier ones are taken."""
+    """The surrogate for an entity's seed. ``step`` gives further ones, where earlier ones are taken.
+
+    After some attempts numbers, secrets and addresses get longer with every
+    step, so there is one for everybody in the end.
+    """
     part = lambda n: F.split_part(shape, F.lit("@"), F.lit(n))
     octets = [(_drawn(seed, step, F.lit(i), 254) + 1).cast("string") for i in range(4)]
     more = _filled(F.repeat(F.lit("0"), step), F.concat(seed, F.lit("+")), step)
+    longer = _filled(F.repeat(F.lit("0"), F.greatest(step - ATTEMPTS, F.lit(0))), F.concat(seed, F.lit("+")), step)
     names = F.when(shape == "cyrillic", _name("cyrillic", kind, seed, step)).when(
         shape == "greek", _name("greek", kind, seed, step)).otherwise(_name("latin", kind, seed, step))
     return (F.when(kind == "email", F.concat(_filled(part(1), seed, step), more, F.lit("@"),
                                              _filled(part(2), F.concat(seed, F.lit("@")), step), F.lit(".example.com")))
-             .when(kind == "ip", F.concat_ws(".", *octets))
+             .when(kind == "ip", F.concat(F.concat_ws(".", *octets), F.when(longer == "", "").otherwise(F.concat(F.lit("."), longer))))
              .when(kind == "number", F.concat(F.substr(shape, F.lit(1), F.lit(1)),
-                                              _filled(F.substr(shape, F.lit(2)), seed, step)))
-             .when(kind == "hex", _filled(shape, seed, step, 6))
-             .when(kind == "secret", _filled(shape, seed, step)).otherwise(names))
+                                              _filled(F.substr(shape, F.lit(2)), seed, step), longer))
+             .when(kind == "hex", F.concat(_filled(shape, seed, step, 6), longer))
+             .when(kind == "secret", F.concat(_filled(shape, seed, step, symbols=True), longer)).otherwise(names))
 
 
 def _shape(text: Column) -> Column:
@@ -146,7 +170,7 @@ def _parts(match: Column, known: Column, key: str) -> Column:
     surrogate with and without the given name.
     """
     title, words, kind_after_title = _titled_words(match)
-    label = F.regexp_extract(match, f"^(?:{_SECRET}|AKIA)", 0)
+    label = F.regexp_extract(match, rf"^(?:{_SECRET}|AKIA|[A-Z]{{2}}(?=\d{{2}}[A-Z0-9 ]{{11,}}$))", 0)
 
     def part(before: Column, shown: Column, kind: Column, id: Column, shape: Column) -> Column:
         return F.struct(before.alias("before"), shown.alias("shown"), kind.alias("kind"), shape.alias("shape"),
@@ -158,8 +182,9 @@ def _parts(match: Column, known: Column, key: str) -> Column:
     plain = F.when((label == "") & match.contains("@"), part(F.lit(""), match, F.lit("email"), email, F.concat(
         _shape(F.split_part(email, F.lit("@"), F.lit(1))), F.lit("@"),
         _shape(F.split_part(F.split_part(email, F.lit("@"), F.lit(2)), F.lit("."), F.lit(1)))))
-    ).when((label != "") | match.rlike(r"^[0-9a-fA-F]{32,}$"), part(
-        label, rest, F.when(rest.rlike("^[0-9a-fA-F]+$"), "hex").otherwise("secret"), rest, _shape(rest))
+    ).when((label != "") | match.rlike(r"^[0-9a-fA-F]{32,}$|^[0-9a-fA-F]+:[0-9a-fA-F:]+$"), part(
+        label, rest, F.when(rest.rlike("^[0-9a-fA-F]+(?::[0-9a-fA-F:]+)?$"), "hex").otherwise("secret"), rest,
+        F.when(rest.rlike("^[0-9a-fA-F:]+$"), _shape(rest)).otherwise(F.regexp_replace(_shape(rest), "[^0Aa ]", _SYMBOL)))
     ).when(match.rlike(rf"^(?:{_OCTET}\.){{3}}{_OCTET}$"), part(F.lit(""), match, F.lit("ip"), match, F.lit(""))
     ).otherwise(part(F.lit(""), match, F.lit("number"), digits, F.concat(
         F.substr(digits, F.lit(1), F.lit(1)), F.repeat(F.lit("0"), F.length(digits) - 1))))
@@ -182,6 +207,7 @@ def _shown_like(value: Column, original: Column, kind: Column) -> Column:
     """Numbers take the original's grouping; e-mail addresses and names its capitals."""
     digit_at = lambda i: F.length(F.regexp_replace(F.substr(original, F.lit(1), i), r"\D", ""))
     grouped = _characters(original, lambda c, i: F.when(_between(c, "0", "9"), F.substr(value, digit_at(i), F.lit(1))).otherwise(c))
+    grouped = F.concat(grouped, F.substr(value, digit_at(F.length(original)) + 1))
     capitals = ~kind.isin("secret", "hex") & (F.upper(original) == original) & (F.lower(original) != original)
     return F.when(kind == "number", grouped).when(capitals, F.upper(value)).otherwise(value)
 
@@ -206,7 +232,7 @@ def _taken_steps(entities: DataFrame) -> DataFrame:
 
 
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Replace every e-mail address, name after a title, secret, IP address, phone, card and identity number.
+    """Replace every e-mail address, name after a title, secret, IP address, phone, card, account and identity number.
 
     Words of a name that stands after a title are replaced wherever else the
     same document has them with a capital, so it still speaks of one person.
@@ -216,7 +242,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     surrogate another one of the run has. What is written between steps holds
     keyed hashes and surrogates, never an entity.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
+    whole, name = F.coalesce(F.col(text), F.lit("")), unused_name(docs, "new")
     id = F.struct(F.xxhash64(whole).alias("a"), F.xxhash64(F.lit("text"), whole).alias("b"))
     matches = F.regexp_extract_all(F.col("text"), _entities_with(F.col("known")), F.lit(0))
     # The outer form keeps Spark from searching each text once more to see whether there is anything to explode.
@@ -230,12 +256,12 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
                   .withColumn("out", F.concat("before", _shown_like(value, F.col("shown"), F.col("kind"))))
                   .groupBy("doc", "at").agg(F.array_sort(F.collect_set(F.struct("nth", "out"))).alias("parts"))
                   .groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("at", F.array_join("parts.out", "").alias("out")))).alias("all"))
-                  .select(F.struct("doc.a", "doc.b", F.col("all.out").alias("out")).alias("_new")))
-    new = F.col("_new.out")
+                  .select(F.struct("doc.a", "doc.b", F.col("all.out").alias("out")).alias(name)))
+    new = F.col(f"{name}.out")
     changed = F.array_join(F.zip_with(F.split(whole, _entities_with(_known_names(whole)), -1), new, lambda t, n: F.concat(t, F.coalesce(n, F.lit("")))), "")
-    return (docs.join(ready, (id["a"] == F.col("_new.a")) & (id["b"] == F.col("_new.b")), "left")
+    return (docs.join(ready, (id["a"] == F.col(f"{name}.a")) & (id["b"] == F.col(f"{name}.b")), "left")
                 .withColumns({"n_entities": F.coalesce(F.size(new), F.lit(0)).cast("bigint"),
-                              text: F.when(new.isNull(), F.col(text)).otherwise(changed)}).drop("_new"))
+                              text: F.when(new.isNull(), F.col(text)).otherwise(changed)}).drop(name))
 
 
 def documents_with_surrogates(spark: SparkSession, base: str, key: str = "change me") -> DataFrame:
