@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedwright.llm.columns import unused_name
 from feedwright.llm.words import groups
 from feedwright.session import ship_package
 
@@ -319,8 +320,9 @@ def encode_and_check(docs: DataFrame, ranks: Broadcast, text: str = "text", part
             yield pa.StructArray.from_arrays([pa.chunked_array(tokens, pa.binary()).combine_chunks(),
                                               pa.array(digests, pa.string())], kind.names)
 
-    found = docs.withColumn("_both", both(F.col(text)))
-    return found.withColumns({"tokens": F.col("_both.tokens"), "decoded_sha256": F.col("_both.decoded")}).drop("_both")
+    name = unused_name(docs, "both")
+    found = docs.withColumn(name, both(F.col(text)))
+    return found.withColumns({"tokens": F.col(f"{name}.tokens"), "decoded_sha256": F.col(f"{name}.decoded")}).drop(name)
 
 
 def document_tokens(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:

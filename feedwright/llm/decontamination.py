@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedwright.llm.columns import unused_name
 from feedwright.llm.words import LETTERS, Words, groups, mix, words_of
 from feedwright.session import ship_package
 
@@ -128,13 +129,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     sought = by_size[0]
     for more in by_size[1:]:
         sought = sought.unionByName(more)
+    name = unused_name(docs, "hits")
     hits = (docs.select(key.alias("doc"), F.col(text).alias("text"))
                 .select("doc", F.explode(fingerprints(sizes)("text")).alias("h"))
                 .join(sought.select("h", F.struct("item_id", "text").alias("item")).distinct(), "h")
                 .groupBy("doc").agg(F.collect_set("item").alias("items"))
-                .select(F.struct("doc.a", "doc.b", "items").alias("_hits")))
-    joined = docs.join(hits, (key["a"] == F.col("_hits.a")) & (key["b"] == F.col("_hits.b")), "left")
-    return joined.withColumn("overlap", overlap(window)(F.col(text), F.col("_hits.items"))).drop("_hits")
+                .select(F.struct("doc.a", "doc.b", "items").alias(name)))
+    joined = docs.join(hits, (key["a"] == F.col(f"{name}.a")) & (key["b"] == F.col(f"{name}.b")), "left")
+    return joined.withColumn("overlap", overlap(window)(F.col(text), F.col(f"{name}.items"))).drop(name)
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:

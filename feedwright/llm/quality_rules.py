@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedwright.llm.columns import unused_name
 from feedwright.llm.words import SPACED, Words, groups, row_sums, words_of
 from feedwright.session import ship_package
 
@@ -98,12 +99,13 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", m
     """
     ship_package(docs.sparkSession)
     measured = docs.withColumn("measures", measure(F.col(text)))
+    name = unused_name(measured, "rejected")
     rejected = host_rates(measured, host).filter(F.col("rate") > max_rate).select(
-        F.struct("host").alias("_rejected"))
-    judged = measured.join(rejected, F.col(host).eqNullSafe(F.col("_rejected.host")), "left")
+        F.struct("host").alias(name))
+    judged = measured.join(rejected, F.col(host).eqNullSafe(F.col(f"{name}.host")), "left")
     failed = fails_base(F.col("measures"))
     return (judged.withColumn("base_failed", failed)
-                  .withColumn("kept", ~failed & F.col("_rejected").isNull()).drop("_rejected"))
+                  .withColumn("kept", ~failed & F.col(name).isNull()).drop(name))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
