@@ -5,14 +5,15 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedwright.functions.envelope import as_long
 from feedwright.operators.current_state import latest_versions
 from feedwright.plans.sales import decoded_topic
-from feedwright.session import ensure_checkpoint_dir, ship_package
-from feedwright.sources.catalog import PARTY_TOPIC
+from feedwright.session import ensure_checkpoint_dir, new_run_dir, ship_package
+from feedwright.sources.catalog import ACCOUNTS, PARTY_TOPIC
 from feedwright.sources.feeds import Feeds
 
 
@@ -61,18 +62,54 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("label", "group_id")
 
 
-def party_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
-    """Current parties linked by equal normalised names or e-mail addresses, transitively."""
-    ship_package(spark)
-    parties = latest_versions(decoded_topic(Feeds(spark, base), PARTY_TOPIC), ("PARTY_ID",),
-                              columns=["PARTY_NAME", "EMAIL_ADDRESS"])
+def group_parties(parties: DataFrame) -> DataFrame:
+    """``node`` (PARTY_ID) and ``group_id`` (the least of its group) of parties that have a name or an address."""
+    ship_package(parties.sparkSession)
     names = (parties.select(F.col("PARTY_ID").alias("node"),
                             F.concat(F.lit("n:"), normalise_name("PARTY_NAME")).alias("token"))
                     .filter(F.col("token").isNotNull() & (F.col("token") != "n:")))
     mails = (parties.select(F.col("PARTY_ID").alias("node"),
                             F.concat(F.lit("e:"), F.lower(F.trim("EMAIL_ADDRESS"))).alias("token"))
                     .filter(F.col("token").isNotNull()))
-    groups = connected_groups(names.unionByName(mails))
+    return connected_groups(names.unionByName(mails))
+
+
+def party_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Current parties linked by equal normalised names or e-mail addresses, transitively."""
+    groups = group_parties(latest_versions(decoded_topic(Feeds(spark, base), PARTY_TOPIC), ("PARTY_ID",),
+                                           columns=["PARTY_NAME", "EMAIL_ADDRESS"]))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (groups.join(sizes, "group_id").filter(F.col("group_size") >= 2)
                   .select(F.col("node").alias("PARTY_ID"), "group_id", "group_size"))
+
+
+MASTER_FIELDS = ["PARTY_NAME", "PARTY_TYPE", "COUNTRY", "CITY", "EMAIL_ADDRESS"]
+
+
+def merged_customer_master(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """One row per customer: duplicate parties merged, with the accounts of all of them.
+
+    Each field takes the newest value that isn't blank. ``folder`` receives the
+    tables ``party_master`` (PARTY_ID and its master_id) and ``accounts`` (the
+    current accounts with their party replaced by the master).
+    """
+    folder, feeds = folder or new_run_dir(spark, "customer-master"), Feeds(spark, base)
+    latest_versions(decoded_topic(feeds, PARTY_TOPIC), ("PARTY_ID",), columns=MASTER_FIELDS).write.parquet(f"{folder}/parties")
+    parties = spark.read.parquet(f"{folder}/parties")
+    groups = group_parties(parties).withColumnRenamed("node", "PARTY_ID")
+    (parties.select("PARTY_ID").join(groups, "PARTY_ID", "left")
+            .select("PARTY_ID", F.coalesce("group_id", "PARTY_ID").alias("master_id")).write.parquet(f"{folder}/party_master"))
+    masters = spark.read.parquet(f"{folder}/party_master")
+    (latest_versions(feeds.accounts, ACCOUNTS.keys, columns=ACCOUNTS.business).join(masters, "PARTY_ID")
+        .withColumn("PARTY_ID", F.col("master_id")).select(*ACCOUNTS.business).write.parquet(f"{folder}/accounts"))
+
+    def newest(field: str) -> Column:
+        value = F.struct(as_long("op_ts").alias("at"), (-F.col("PARTY_ID")).alias("least"), F.col(field).alias("value"))
+        return F.max(F.when(F.col(field).rlike(r"(?U)\S"), value))["value"].alias(field)
+
+    customers = parties.join(masters, "PARTY_ID").groupBy("master_id").agg(
+        F.count("*").alias("parties"), *[newest(c) for c in MASTER_FIELDS])
+    accounts = (spark.read.parquet(f"{folder}/accounts").groupBy(F.col("PARTY_ID").alias("master_id"))
+                     .agg(F.array_sort(F.collect_list("CUST_ACCOUNT_ID")).alias("accounts")))
+    return (customers.join(accounts, "master_id", "left")
+                     .withColumn("accounts", F.coalesce("accounts", F.array().cast("array<bigint>"))))

@@ -10,6 +10,7 @@ from feedwright.functions.envelope import as_long
 from feedwright.operators.current_state import latest_versions
 from feedwright.operators.decode import (
     REJECT, decode_topic, frame_schema_id, magic_byte, rejected, unframe)
+from feedwright.session import new_run_dir
 from feedwright.sources.catalog import ENVELOPE, ORG_UNIT_TOPIC, PARTY_TOPIC
 from feedwright.sources.feeds import Feeds
 
@@ -61,6 +62,27 @@ def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     return rejected(d).select("topic", "partition", "offset", F.col(REJECT).alias("reason"), "value")
 
 
+def resync_damaged_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Message keys of all topics whose newest state arrived damaged, so that their rows can be captured again.
+
+    A later valid value or tombstone heals a key. Copies of an earlier value of
+    the key count for nothing.
+    """
+    feeds, path = Feeds(spark, base), f"{new_run_dir(spark, 'message-states')}/states"
+    place = F.struct("partition", "offset", "timestamp")
+    values = decode_topic(feeds.messages.filter("key IS NOT NULL"), feeds.registry, None, on_error="keep", fields=[],
+                          passthrough=("topic", "partition", "offset", "timestamp", "key", "value"))
+    first = values.groupBy("topic", "key", F.sha2("value", 256).alias("digest")).agg(
+        F.min(place).alias("at"), F.max(F.col(REJECT).isNotNull()).alias("damaged"))
+    gone = feeds.messages.filter("key IS NOT NULL AND value IS NULL").select("topic", "key", place.alias("at"), F.lit(False).alias("damaged"))
+    first.drop("digest").unionByName(gone).write.parquet(path)
+    states = spark.read.parquet(path)
+    healed = states.filter("NOT damaged").groupBy("topic", "key").agg(F.max("at").alias("healed"))
+    return (states.filter("damaged").join(healed, ["topic", "key"], "left").filter("healed IS NULL OR at > healed")
+                  .groupBy("topic", "key").agg(F.count("*").alias("damaged"), F.min("at").alias("at"))
+                  .select("topic", "key", "damaged", "at.partition", "at.offset", "at.timestamp"))
+
+
 def table_topics_by_prefix(spark: SparkSession, base: str, prefix: str = "OPSDB.") -> DataFrame:
     """All table topics under a database prefix, each decoded with its own schemas."""
     feeds = Feeds(spark, base)

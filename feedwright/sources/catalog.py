@@ -107,6 +107,12 @@ ORDER_TYPE_NAMES = FeedSpec(
     "DESCRIPTION STRING, CREATION_DATE DATE, LAST_UPDATE_DATE DATE",
     "OPSDB.ONT.OE_TRANSACTION_TYPES_TL")
 
+# Which sale a return line sends back. Kept apart from the feeds of the sales view.
+RETURN_REFERENCES = FeedSpec(
+    "return_references", ("RETURN_LINE_ID",),
+    "RETURN_LINE_ID BIGINT, REFERENCE_LINE_ID BIGINT, RETURN_REASON_CODE STRING, CREATION_DATE DATE, LAST_UPDATE_DATE DATE",
+    "OPSDB.ONT.RETURN_REFERENCES")
+
 FEEDS: dict[str, FeedSpec] = {
     spec.name: spec
     for spec in (ORDER_LINES, ORDER_HEADERS, ACCOUNTS, ITEM_MASTER, ORDER_TYPES,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from feedwright.sources.catalog import (
-    FEEDS, SCHEMA_REGISTRY, SCHEMA_REGISTRY_SCHEMA, TOPIC_MESSAGES, TOPIC_MESSAGES_SCHEMA)
+    FEEDS, RETURN_REFERENCES, SCHEMA_REGISTRY, SCHEMA_REGISTRY_SCHEMA, TOPIC_MESSAGES, TOPIC_MESSAGES_SCHEMA)
 
 
 def table_path(base: str, name: str) -> str:
@@ -100,6 +100,11 @@ class Feeds:
     def order_type_names(self) -> DataFrame:
         return self.feed("order_type_names")
 
+    @property
+    def return_references(self) -> DataFrame:
+        return read_table(self.spark, self.base, RETURN_REFERENCES.name, RETURN_REFERENCES.schema, self.stream,
+                          self.max_files_per_trigger)
+
     @property
     def messages(self) -> DataFrame:
         return read_messages(self.spark, self.base, self.stream, self.max_files_per_trigger)

@@ -14,9 +14,9 @@ from compare import assert_same_bag, spark_to_pandas
 PACKAGE = Path(__file__).resolve().parent.parent / "feedwright"
 MODULES = ["feedwright.plans.current", "feedwright.plans.versions", "feedwright.plans.orders",
            "feedwright.plans.monitoring", "feedwright.plans.topics", "feedwright.plans.sales",
-           "feedwright.plans.roundtrip", "feedwright.plans.steps", "feedwright.streaming.jobs"]
+           "feedwright.plans.roundtrip", "feedwright.plans.fulfilment", "feedwright.plans.steps", "feedwright.streaming.jobs"]
 TABLES = ["order_lines", "order_headers", "accounts", "item_master", "order_types",
-          "order_type_names", "topic_messages", "schema_registry"]
+          "order_type_names", "topic_messages", "schema_registry", "return_references"]
 SQL_FILES = sorted(PACKAGE.rglob("*.sql"))
 
 
