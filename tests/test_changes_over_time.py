@@ -1,16 +1,14 @@
-"""Crashes, replaced tables, changed schemas and time ranges, on rows made up for the tests."""
+"""Replaced tables, changed schemas and time ranges, on rows made up for the tests."""
 
 from __future__ import annotations
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from feedwright.functions import avro
 from feedwright.operators.decode import WriterSchema, unified_fields
 from feedwright.sinks.tables import ParquetTable, read_table, write_table
-from feedwright.sources.feeds import Feeds
 from feedwright.sources.topics import in_tasks
 
 

@@ -7,6 +7,7 @@ import hashlib
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedwright.functions import avro
 from feedwright.operators import decode, encode
@@ -101,7 +102,7 @@ def test_spark_functions_are_used_where_present(spark, made_up, monkeypatch):
     """Stand-ins for ``from_avro`` and ``to_avro``, made up for the test, as the module may be missing."""
     def from_avro(payload, schema, options):
         fields = avro.parse_record_schema(schema)
-        kind = avro.spark_schema(fields)
+        kind = T.StructType([T.StructField(f.name, f.spark_type) for f in fields])
 
         @F.udf(kind)
         def read(data):
