@@ -95,7 +95,8 @@ def test_a_batch_that_runs_twice_leaves_its_rows_once(spark, tmp_path):
     assert read_batches(spark, path, spark.range(1).schema).count() == 0
     for batch, rows in ((0, 3), (1, 4), (1, 4)):
         write_batch(spark.range(rows), path, batch)
-    assert read_batches(spark, path, spark.range(1).schema).count() == 7
+    got = read_batches(spark, path, spark.range(1).schema)
+    assert got.columns == ["id"] and got.count() == 7
 
 
 def test_history_intervals_chain(spark, sf001):
