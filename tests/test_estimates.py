@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from feedwright.functions.envelope import as_long, utc_date
+from feedwright.operators.current_state import latest_versions
 from feedwright.plans import models, monitoring, orders
 from feedwright.sources.feeds import Feeds
 
@@ -89,6 +90,38 @@ def test_return_model_ranks_returns_above_chance(spark, sf001):
         assert auc >= 0.60
 
 
+def test_sale_return_risk_ranks_later_returns(spark):
+    from conftest import data_root
+    base = f"{data_root()}/sf0.1"
+    scores = models.sale_return_risk(spark, base).persist()
+    sales = orders.current_lines(Feeds(spark, base)).filter(
+        "LINE_CATEGORY_CODE = 'ORDER' AND FLOW_STATUS_CODE IS DISTINCT FROM 'CANCELLED' AND CREATION_DATE >= '2024-01-01'")
+    references = latest_versions(Feeds(spark, base).return_references, ["RETURN_LINE_ID"])
+    back = references.select(F.col("REFERENCE_LINE_ID").cast("double").alias("LINE_ID"), F.lit(1.0).alias("y")).distinct()
+    j = scores.join(sales.select("LINE_ID"), "LINE_ID").join(back, "LINE_ID", "left").fillna(0.0, ["y"])
+    assert j.count() == scores.count() == sales.count() == scores.select("LINE_ID").distinct().count()
+    assert j.filter("return_probability BETWEEN 0 AND 1").count() == j.count()
+    assert j.agg(F.sum("y")).first()[0] >= 100
+    assert BinaryClassificationEvaluator(rawPredictionCol="return_probability", labelCol="y").evaluate(j) >= 0.65
+
+
+def test_sale_return_risk_ignores_later_returns(spark, sf001, tmp_path):
+    split_ms = 1_704_067_200_000
+    references = spark.read.parquet(f"{sf001}/return_references.parquet")
+    kept = {"before": references.filter(as_long("op_ts") < split_ms), "none": references.limit(0)}
+    scores = {"all": models.sale_return_risk(spark, sf001)}
+    for name, rows in kept.items():
+        base = tmp_path / name
+        base.mkdir()
+        for table in ("order_lines", "order_headers"):
+            (base / f"{table}.parquet").symlink_to(f"{sf001}/{table}.parquet")
+        rows.write.parquet(f"{base}/return_references.parquet")
+        scores[name] = models.sale_return_risk(spark, str(base))
+    scores = {name: {r.LINE_ID: r.return_probability for r in df.collect()} for name, df in scores.items()}
+    assert scores["before"] == pytest.approx(scores["all"], abs=2e-6) and len(scores["all"]) > 0
+    assert scores["none"] == dict.fromkeys(scores["all"], 0.0)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_shape_and_backtest(spark, scale):
     from conftest import data_root
