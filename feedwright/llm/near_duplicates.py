@@ -4,17 +4,18 @@ Two documents are linked when the Jaccard similarity of their sets of word
 shingles reaches a threshold. The join finds every link between different
 texts, or an equivalent path of links:
 
-1. Every shingle's hash is sent once to the task of its hash range, which finds
-   the shingles that several documents hold. A document of which too few are
-   shared has no links and is done.
+1. The shingles of some thousand documents at a time are counted, and each is
+   sent once with its count to the task of its hash range, which adds the counts
+   up. A document of which too few shingles are shared has no links and is done.
 2. The others take their rarest shingles as anchors, so many that linked sets
    have one in common. Sets of similar size with a common anchor form a tile.
 3. Each set of a tile is compared with the tile's first set. This already joins
    most copies of a text, at a cost that grows with their number only.
 4. Sets of a tile that are still in different groups are compared with one
-   another. Bitmaps of their shingles bound the overlap from above; only pairs
-   that pass have their sorted shingles intersected. Large tiles are cut into
-   blocks that are compared in different tasks.
+   another. Large tiles are cut into blocks that are compared in different tasks.
+
+In both steps bitmaps of the sets' shingles bound the overlap from above; only
+pairs that pass have their sorted shingles intersected.
 """
 
 from __future__ import annotations
@@ -75,6 +76,11 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return r[new], h[new]
 
 
+def _named(h: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+    """The 48 bits that stand for a shingle: 40 of its hash, and its range's number."""
+    return h & np.uint64((1 << 40) - 1) | np.asarray(number, np.uint64) % np.uint64(256) << np.uint64(40)
+
+
 def _spread(ranges: int, size: int):
     """Deal the shingles of the documents out to hash ranges, many documents to a row."""
 
@@ -94,14 +100,22 @@ def _spread(ranges: int, size: int):
                     starts = (np.cumsum(n) - n)[edge]
                     own[edge, 0] = np.add.reduceat(mix(h.copy()), starts)
                     own[edge, 1] = np.add.reduceat(mix(h ^ np.uint64(0x5851F42D4C957F2D)), starts)
-                to = ((h >> np.uint64(40)) % np.uint64(ranges)).astype(np.uint16 if ranges < 1 << 16 else np.int64)
+                order = np.argsort(h)
+                row, h = row[order].astype("<u2"), h[order]
+                new = np.r_[True, h[1:] != h[:-1]][:len(h)]
+                times = np.diff(np.r_[np.flatnonzero(new), len(h)]).astype("<u2")
+                to = (h >> np.uint64(40)) % np.uint64(ranges)
+                # Only the first document with a shingle asks for its count; the others wait here with its name.
+                waiting = {"rows": row[~new].tobytes(), "shingles": pack(_named(h[~new], to[~new]), 6)}
+                row, h, to = row[new], h[new], to[new].astype(np.uint16 if ranges < 1 << 16 else np.int64)
                 order = np.argsort(to, kind="stable")
                 edges = np.searchsorted(to[order], np.arange(ranges + 1))
-                row, h = row[order].astype("<u2"), h[order]
-                rows = [{"range": b, "chunk": chunk, "rows": row[i:j].tobytes(), "shingles": pack(h[i:j], 5)}
+                row, h, times = row[order], h[order], times[order]
+                rows = [{"range": b, "chunk": chunk, "rows": row[i:j].tobytes(), "shingles": pack(h[i:j], 5),
+                         "counts": times[i:j].tobytes()}
                         for b, (i, j) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())) if j > i]
                 rows.append({"range": chunk % ranges, "chunk": chunk, "ids": ids.to_pylist(), "sizes": n.tolist(),
-                             "sets": [own[i].tobytes() if n[i] else None for i in range(len(g))]})
+                             "sets": [own[i].tobytes() if n[i] else None for i in range(len(g))], **waiting})
                 chunk += 1
                 yield pa.RecordBatch.from_pylist(rows, _SPREAD)
 
@@ -110,15 +124,16 @@ def _spread(ranges: int, size: int):
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of one hash range, the shingles that several documents hold, with a measure of how many do."""
-    chunks, rows, hashes, number = [], [], [], 0
+    chunks, rows, hashes, counts, number = [], [], [], [], 0
     for batch in batches:
         about = batch.filter(pa.compute.is_valid(batch["ids"]))
         if len(about):
             yield about
-        for r in batch.filter(pa.compute.is_valid(batch["shingles"])).select(["range", "chunk", "rows", "shingles"]).to_pylist():
+        for r in batch.filter(pa.compute.is_null(batch["ids"])).select(["range", "chunk", "rows", "shingles", "counts"]).to_pylist():
             number = r["range"]
             rows.append(np.frombuffer(r["rows"], "<u2"))
             hashes.append(unpack(r["shingles"], 5))
+            counts.append(np.frombuffer(r["counts"], "<u2"))
             chunks.append((r["chunk"], len(rows[-1])))
     if not chunks:
         return
@@ -126,10 +141,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes.clear()
     order = np.argsort(h)
     first = np.flatnonzero(np.r_[True, np.diff(h[order]) != 0])
-    times = np.diff(np.r_[first, len(h)])
+    times = np.add.reduceat(np.concatenate(counts)[order], first, dtype=np.int64)
     n = np.empty(len(h), np.uint8)
-    n[order] = np.repeat(np.minimum(8 * np.log2(times), 255).astype(np.uint8), times)
-    h |= np.uint64(number % 256) << np.uint64(40)
+    n[order] = np.repeat(np.minimum(8 * np.log2(times), 255).astype(np.uint8), np.diff(np.r_[first, len(h)]))
+    h = _named(h, number)
     at = 0
     for (chunk, size), row in zip(chunks, rows):
         keep = np.flatnonzero(n[at:at + size])
@@ -150,6 +165,11 @@ def _gathered(percent: int):
         row = np.concatenate([np.empty(0, "<u2"), *(np.frombuffer(p["rows"], "<u2") for p in parts)])
         h = np.concatenate([np.empty(0, np.uint64), *(unpack(p["shingles"], 6) for p in parts)])
         n = np.concatenate([np.empty(0, np.uint8), *(np.frombuffer(p["counts"], np.uint8) for p in parts)])
+        more = unpack(about["shingles"], 6)
+        if len(more):
+            order = np.argsort(h)
+            n = np.concatenate([n, n[order[np.searchsorted(h, more, sorter=order)]]])
+            row, h = np.concatenate([row, np.frombuffer(about["rows"], "<u2")]), np.concatenate([h, more])
         order = np.lexsort((h, n, row))  # rare ones first
         row, h = row[order], h[order]
         edges = np.searchsorted(row, np.arange(len(about["ids"]) + 1))
@@ -205,6 +225,32 @@ def bitmap(shingles: pa.Array, band: pa.Array) -> pa.Array:
     return pa.array([one(s.as_py(), b.as_py()) for s, b in zip(shingles, band)], pa.binary())
 
 
+def _bitmaps_of(sets: DataFrame, percent: int) -> DataFrame:
+    """(``set_id``, ``band``, ``n_shared``, ``bitmap``) of every set in each of its bands."""
+    return (sets.select("set_id", F.explode(_bands(F.col("n_shingles"), percent)).alias("band"), "n_shingles", "shingles")
+                .select("set_id", "band", "n_shingles", (F.octet_length("shingles") / 6).cast("bigint").alias("n_shared"),
+                        bitmap("shingles", "band").alias("bitmap")))
+
+
+@F.arrow_udf(T.LongType())
+def bits_apart(left: pa.Array, right: pa.Array) -> pa.Array:
+    """In how many bits two bitmaps of equal length differ."""
+    def one(a: bytes, b: bytes) -> int:
+        return int(np.bitwise_count(np.frombuffer(a, np.uint64) ^ np.frombuffer(b, np.uint64)).sum(dtype=np.int64))
+    return pa.array([one(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.int64())
+
+
+def _maybe_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (x, y, band) of sets that neither sizes nor bit counts rule out."""
+    side = lambda c: _bitmaps_of(sets, percent).select(
+        F.col("set_id").alias(c), "band", F.col("n_shingles").alias(f"n{c}"), F.col("n_shared").alias(f"s{c}"),
+        F.col("bitmap").alias(f"b{c}"))
+    return (pairs.join(side("x"), ["x", "band"]).join(side("y"), ["y", "band"])
+                 .filter(100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny"))
+                 .withColumn("most", F.floor((F.col("sx") + F.col("sy") - bits_apart("bx", "by")) / 2))
+                 .filter(100 * F.col("most") >= percent * (F.col("nx") + F.col("ny") - F.col("most"))).select("x", "y"))
+
+
 def _compared(percent: int):
     """Pairs of different groups in each block that bit counts don't rule out."""
 
@@ -259,13 +305,10 @@ def _remaining_pairs(tiles: DataFrame, sets: DataFrame, joined: DataFrame, perce
     tiles = tiles.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = (tiles.groupBy("band", "anchor").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
                   .filter("low != high").select("band", "anchor", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")))
-    maps = (sets.select("set_id", F.explode(_bands(F.col("n_shingles"), percent)).alias("band"), "shingles")
-                .select("set_id", "band", (F.octet_length("shingles") / 6).cast("bigint").alias("n_shared"),
-                        bitmap("shingles", "band").alias("bitmap")))
     part = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     blocks = (tiles.join(mixed, ["band", "anchor"]).withColumn("part", part)
                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                   .join(maps, ["set_id", "band"])
+                   .join(_bitmaps_of(sets, percent).drop("n_shingles"), ["set_id", "band"])
                    .select("band", "anchor", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
                            "part", "set_id", "group", "n_shingles", "n_shared", "bitmap"))
     keys = ["band", "anchor", "i", "j"]
@@ -308,8 +351,9 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     sets = spark.read.parquet(f"{folder}/sets")
     _tiles_of(sets, percent).write.parquet(f"{folder}/tiles")
     tiles = spark.read.parquet(f"{folder}/tiles")
-    with_first = tiles.select(F.col("set_id").alias("x"), F.col("first").alias("y")).filter("x != y").distinct()
-    groups = _groups_of(_linked(with_first, sets, percent))
+    with_first = (tiles.filter("set_id != first").groupBy(F.col("set_id").alias("x"), F.col("first").alias("y"))
+                       .agg(F.min("band").alias("band")))
+    groups = _groups_of(_linked(_maybe_similar(with_first, sets, percent), sets, percent))
 
     more = _linked(_remaining_pairs(tiles, sets, groups, percent), sets, percent)
     to = lambda c: groups.select(F.col("node").alias(c), F.col("group").alias(f"g{c}"))
