@@ -100,14 +100,16 @@ def _spread(ranges: int, size: int):
                     starts = (np.cumsum(n) - n)[edge]
                     own[edge, 0] = np.add.reduceat(mix(h.copy()), starts)
                     own[edge, 1] = np.add.reduceat(mix(h ^ np.uint64(0x5851F42D4C957F2D)), starts)
+                row, to = row.astype("<u2"), (h >> np.uint64(40)) % np.uint64(ranges)
                 order = np.argsort(h)
-                row, h = row[order].astype("<u2"), h[order]
-                new = np.r_[True, h[1:] != h[:-1]][:len(h)]
+                new = np.r_[True, np.diff(h[order]) != 0][:len(h)]
                 times = np.diff(np.r_[np.flatnonzero(new), len(h)]).astype("<u2")
-                to = (h >> np.uint64(40)) % np.uint64(ranges)
-                # Only the first document with a shingle asks for its count; the others wait here with its name.
-                waiting = {"rows": row[~new].tobytes(), "shingles": pack(_named(h[~new], to[~new]), 6)}
-                row, h, to = row[new], h[new], to[new].astype(np.uint16 if ranges < 1 << 16 else np.int64)
+                # Only one document with a shingle asks for its count; the others wait here with its name.
+                rest, asking = np.sort(order[~new]), order[new]
+                waiting = {"rows": row[rest].tobytes(), "shingles": pack(_named(h[rest], to[rest]), 6)}
+                order = np.argsort(asking)  # rows in order compress well
+                asking, times = asking[order], times[order]
+                row, h, to = row[asking], h[asking], to[asking].astype(np.uint16 if ranges < 1 << 16 else np.int64)
                 order = np.argsort(to, kind="stable")
                 edges = np.searchsorted(to[order], np.arange(ranges + 1))
                 row, h, times = row[order], h[order], times[order]
