@@ -102,6 +102,21 @@ def test_sales_stream_with_staggered_arrival_equals_batch(spark, sf0001, staged,
     assert_same_bag(spark_to_pandas(got), spark_to_pandas(want))
 
 
+def test_sales_stream_joins_late_parts_of_every_feed_in_batches(spark, sf0001, staged, tmp_path):
+    splits = {"order_lines": "LINE_ID", "order_headers": "HEADER_ID", "topic_messages": "offset"}
+    for name in TABLES:
+        write_parts(sf0001, staged, name, whole if name == "schema_registry" else modulo(splits.get(name, "current_ts"), 3))
+    paths = jobs.StreamPaths(str(tmp_path / "run"))
+    view, decoding = jobs.start_sales_stream(spark, staged, paths, max_files_per_trigger=1)
+    jobs.finish(decoding)
+    jobs.finish(view)
+    assert len(view.recentProgress) > 2
+    assert not any(p["stateOperators"] for p in view.recentProgress)  # no row is looked up by itself in a state store
+    again = jobs.sales_lines_stream(spark, staged, paths=paths)  # nothing is new, so nothing is added
+    assert_same_bag(spark_to_pandas(again), spark_to_pandas(sales.sales_lines(spark, sf0001)))
+    assert again.columns == sales.SALES_COLUMNS
+
+
 def test_hourly_volume_stream_equals_batch(spark, sf001, staged, tmp_path):
     for name in TABLES:
         write_parts(sf001, staged, name, modulo("scn", 2) if name not in
