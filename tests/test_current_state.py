@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from feedwright.operators.current_state import latest_versions, state_as_of
+from feedwright.operators.current_state import distinct_records, latest_versions, state_as_of
 from feedwright.plans import current
 from feedwright.sinks.tables import read_batches, write_batch
 from feedwright.sources.catalog import ACCOUNTS
@@ -111,3 +111,10 @@ def test_snapshot_row_ids_identify_keys(spark, sf001):
     s = current.snapshot_change_records(spark, sf001)
     assert s.select("row_id").distinct().count() == s.count()
     assert s.filter(F.col("op_type") != "R").count() == 0
+
+
+def test_replays_are_compared_in_more_tasks_as_the_input_grows(spark):
+    feed = lambda splits: spark.range(0, 600, 1, splits).selectExpr("cast(id % 200 as double) k", "nullif(id % 2, 1) v")
+    small, large = (distinct_records(feed(n)) for n in (2, 6))
+    assert large.rdd.getNumPartitions() == 3 * small.rdd.getNumPartitions()
+    assert small.count() == large.count() == 200
