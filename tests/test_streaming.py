@@ -233,6 +233,15 @@ def test_overwrite_sales_sink_keeps_the_last_batch(spark, sf0001, staged, tmp_pa
     assert_same_bag(spark_to_pandas(got), spark_to_pandas(odd))
 
 
+@pytest.mark.parametrize("job", [
+    "sales_lines_json_feed",
+])
+def test_sales_jobs_join_without_a_state_store(spark, sf0001, tmp_path, job):
+    getattr(jobs, job)(spark, sf0001, paths=jobs.StreamPaths(str(tmp_path / "run")))
+    kept = [os.path.join(at, d) for at, folders, _ in os.walk(tmp_path / "run" / "checkpoints") for d in folders]
+    assert any(d.endswith("/rows") for d in kept) and not any(d.endswith("/state/0") for d in kept)
+
+
 def test_burst_stream_equals_batch(spark, sf001, staged, tmp_path):
     from feedwright.plans import versions
     write_parts(sf001, staged, "order_lines", modulo("current_ts", 3))
