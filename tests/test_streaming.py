@@ -237,6 +237,7 @@ def test_overwrite_sales_sink_keeps_the_last_batch(spark, sf0001, staged, tmp_pa
     "sales_lines_json_feed",
     "sales_lines_overwrite_per_batch",
     "sales_lines_json_fields",
+    "sales_lines_text_feed",
 ])
 def test_sales_jobs_join_without_a_state_store(spark, sf0001, tmp_path, job):
     getattr(jobs, job)(spark, sf0001, paths=jobs.StreamPaths(str(tmp_path / "run")))
