@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,22 +183,19 @@ def join_orders(needed: SalesInputs) -> DataFrame:
 def join_sales(needed: SalesInputs, columns: list[str | Column] = SALES_COLUMNS, tasks: int | None = None) -> DataFrame:
     """``columns`` of all eight inputs joined.
 
-    Names, organisations and parties add nothing but their key, so their
-    versions only repeat rows. They are counted before the joins, and the rows
-    are repeated at the end, when ``columns`` are computed. With ``tasks`` the
-    orders and their lines are spread over as many, however few files they are
-    in: a small input can make very many rows.
+    Versions that differ only in columns the view leaves out, and replays, only
+    repeat rows. So equal records of every input but the lines are counted
+    before the joins, and the rows are repeated at the end, when ``columns`` are
+    computed. With ``tasks`` that end is spread evenly over as many, whatever
+    keys the rows were joined on: few joined rows can make very many.
     """
-    def counted(df: DataFrame, copies: str) -> DataFrame:
-        return df.groupBy(*df.columns).agg(F.count("*").alias(copies))
-
-    orders = join_orders(replace(needed, type_names=counted(needed.type_names, "_names"),
-                                 org_units=counted(needed.org_units, "_orgs"), parties=counted(needed.parties, "_parties")))
-    lines = needed.lines
+    copies = {name: f"_{name}" for name in vars(needed) if name != "lines"}
+    counted = replace(needed, **{name: df.groupBy(*df.columns).agg(F.count("*").alias(copies[name]))
+                                 for name, df in vars(needed).items() if name in copies})
+    df = join_on(join_using(join_orders(counted), needed.lines, "HEADER_ID"), counted.items, "ORDERED_ITEM", "SEGMENT1")
     if tasks:
-        orders, lines = orders.repartition(tasks, "HEADER_ID"), lines.repartition(tasks, "HEADER_ID")
-    df = join_on(join_using(orders, lines, "HEADER_ID"), needed.items, "ORDERED_ITEM", "SEGMENT1")
-    df = df.select(*columns, (F.col("_names") * F.col("_orgs") * F.col("_parties")).alias("_copies"))
+        df = df.repartition(tasks, "HEADER_ID", "ORDERED_ITEM")
+    df = df.select(*columns, reduce(mul, map(F.col, copies.values())).alias("_copies"))
     return df.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
 
 

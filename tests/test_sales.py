@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright.operators.relational import join_on
 from feedwright.plans import sales
@@ -156,3 +158,30 @@ def test_sales_view_on_odd_tables(spark, current_state):
     params = sales.SalesParams(since="2021-01-01")
     got = spark_to_pandas(sales.sales_view(inputs, params, with_line_id=current_state))
     assert_same_bag(got, brute_force(spark, base, params, current=current_state))
+
+
+def test_rows_of_one_item_are_spread_and_repeated_for_equal_records(spark):
+    """Orders made up for the test: all are for one item, and every record but the lines is there twice."""
+    def twice(rows, schema):
+        return spark.createDataFrame(rows * 2, schema)
+
+    lines = spark.createDataFrame([(float(i), None, None, "ORDER", 1.0, float(i), "A-1") for i in range(60)],
+                                  "HEADER_ID double, CREATION_DATE date, LAST_UPDATE_DATE date, LINE_CATEGORY_CODE string, "
+                                  "UNIT_LIST_PRICE double, ORDERED_QUANTITY double, ORDERED_ITEM string")
+    needed = sales.SalesInputs(
+        lines=lines,
+        headers=twice([(float(i), 1.0, 2.0, 3.0, None) for i in range(60)],
+                      "HEADER_ID double, ORDER_TYPE_ID double, SHIP_FROM_ORG_ID double, SOLD_TO_ORG_ID double, ORDERED_DATE date"),
+        order_types=twice([(1.0, "x", None)], "TRANSACTION_TYPE_ID double, ATTRIBUTE4 string, ATTRIBUTE6 string"),
+        type_names=twice([(1.0,)], "TRANSACTION_TYPE_ID double"),
+        accounts=twice([(3, 4)], "CUST_ACCOUNT_ID bigint, PARTY_ID bigint"),
+        parties=twice([(4,)], "PARTY_ID bigint"),
+        org_units=twice([(2,)], "ORGANIZATION_ID bigint"),
+        items=twice([("A-1", "Made up")], "SEGMENT1 string, DESCRIPTION string"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with an item master too large to broadcast
+    try:
+        rows = sales.join_sales(needed, ["HEADER_ID"], tasks=8).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert Counter(r.HEADER_ID for r in rows) == {float(i): 2 ** 7 for i in range(60)}
+    assert len({r.task for r in rows}) > 5
