@@ -14,6 +14,7 @@ from feedwright.operators import decode, encode
 from feedwright.operators.decode import decode_topic, rejected, unframe
 from feedwright.plans import roundtrip, topics
 from feedwright.plans.current import current_accounts
+from feedwright.sinks.topics import ArchivedTopic, read_archived_topic, write_topic
 from feedwright.sources.catalog import SCHEMA_REGISTRY_SCHEMA, TOPIC_MESSAGES_SCHEMA
 
 from compare import assert_same_bag, spark_to_pandas
@@ -253,3 +254,13 @@ def test_convert_timestamps(spark):
     assert out.b == 1609459200
     bad = spark.createDataFrame([("12x",)], "a string")
     assert convert_timestamps(bad, {"a": "timestamp"}).first().a is None
+
+
+def test_archive_stores_equal_messages_once_per_file(spark, tmp_path):
+    """Messages of 1 KB made up for the test, each published 100 times in a row."""
+    value = F.concat(*[F.sha2(F.concat_ws("-", F.floor(F.col("id") / 100), F.lit(i)), 256) for i in range(16)])
+    target = ArchivedTopic("T", str(tmp_path / "topic"))
+    write_topic(spark.range(0, 300_000, 1, 1).select(value.alias("value")), target)
+    assert sum(f.stat().st_size for f in (tmp_path / "topic").rglob("*.parquet")) < 7_000_000
+    got = read_archived_topic(spark, target)
+    assert got.groupBy("value").count().filter("count = 100").count() == 3000
