@@ -220,6 +220,34 @@ def test_bounded_state_join_keeps_the_edges_of_its_time_range(spark, sf001, stag
     assert sorted(r.LINE_ID for r in got.collect()) == [2.0, 3.0, 4.0]
 
 
+def test_bounded_state_join_over_several_batches(spark, staged, tmp_path):
+    """Made-up captures: a replay, a row behind the watermark, and what is still kept after it moved."""
+    day, start = 86_400_000, 1_700_000_000_000
+
+    def write(name, rows):
+        schema = FEEDS[name].schema
+        full = [tuple(({k: float(v) for k, v in r.items()} | {"current_ts": str(start + r["day"] * day)}).get(c)
+                      for c in schema.fieldNames()) for r in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(f"{staged}/{name}.parquet")
+
+    def run():
+        got = jobs.sales_lines_bounded_state(spark, staged, paths=jobs.StreamPaths(str(tmp_path / "run")))
+        return sorted((r.LINE_ID, r.HEADER_ID) for r in got.collect())
+
+    write("order_headers", [{"HEADER_ID": 1, "day": 0}, {"HEADER_ID": 2, "day": 60}])
+    write("order_lines", [{"LINE_ID": 10, "HEADER_ID": 1, "day": 1}, {"LINE_ID": 20, "HEADER_ID": 2, "day": 60}])
+    assert run() == [(10, 1), (20, 2)]
+    # The watermark is at day 57: the first line is late, the second a replay, the third meets a kept header.
+    write("order_lines", [{"LINE_ID": 11, "HEADER_ID": 1, "day": 2}, {"LINE_ID": 20, "HEADER_ID": 2, "day": 60},
+                          {"LINE_ID": 21, "HEADER_ID": 2, "day": 61}])
+    assert run() == [(10, 1), (20, 2), (21, 2)]
+    write("order_headers", [{"HEADER_ID": 2, "day": 62}])
+    assert run() == [(10, 1), (20, 2), (20, 2), (21, 2), (21, 2)]
+    kept = spark.read.parquet(str(tmp_path / "run" / "checkpoints" / "bounded" / "recent" / "0"))
+    assert kept.filter("input = 'headers'").count() == 2 and kept.filter("input = 'lines'").count() == 2
+    assert not (tmp_path / "run" / "checkpoints" / "bounded" / "state").exists()
+
+
 def test_overwrite_sales_sink_keeps_the_last_batch(spark, sf0001, staged, tmp_path):
     for name in TABLES:
         if name == "order_lines":
