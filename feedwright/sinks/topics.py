@@ -31,10 +31,10 @@ class ArchivedTopic:
 
 TopicTarget = KafkaTopic | ArchivedTopic
 
-#: Parquet settings of an archive. Repeated messages are stored once as long as they fit the dictionary. Offsets never
-#: repeat, and nobody looks messages up by the smallest and largest one.
-ARCHIVE_OPTIONS = {"parquet.dictionary.page.size": 64 << 20, "parquet.enable.dictionary#offset": False,
-                   "parquet.column.statistics.enabled#value": False}
+#: Parquet settings of an archive. Of each message and offset only the difference from the one before is stored, which takes
+#: less time than to look up every message in a dictionary. Nobody looks messages up by the smallest and largest one.
+ARCHIVE_OPTIONS = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary#value": False,
+                   "parquet.enable.dictionary#offset": False, "parquet.column.statistics.enabled#value": False}
 
 
 def as_topic_rows(df: DataFrame, topic: str, batch_id: int = 0) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -264,3 +265,12 @@ def test_archive_stores_equal_messages_once_per_file(spark, tmp_path):
     assert sum(f.stat().st_size for f in (tmp_path / "topic").rglob("*.parquet")) < 7_000_000
     got = read_archived_topic(spark, target)
     assert got.groupBy("value").count().filter("count = 100").count() == 3000
+
+
+def test_archived_messages_are_stored_as_differences(spark, tmp_path):
+    topic = ArchivedTopic("MADE.UP", str(tmp_path / "topic"))
+    messages = spark.range(0, 1000, 1, 1).select(F.concat(F.lit("a made-up message "), F.floor(F.col("id") / 3)).alias("value"))
+    write_topic(messages, topic)
+    assert sorted(bytes(r.value).decode() for r in read_archived_topic(spark, topic).collect()) == sorted(r.value for r in messages.collect())
+    file, = (tmp_path / "topic" / "batch=0").glob("*.parquet")
+    assert "DELTA_BYTE_ARRAY" in pq.ParquetFile(file).metadata.row_group(0).column(1).encodings
