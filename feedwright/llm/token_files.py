@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -36,42 +35,48 @@ MAGIC = b"TOKENS1\n"
 #: Encoded pieces of text that a worker remembers. The first ones it meets are mostly the frequent ones.
 MAX_PIECES = 400_000
 #: Marks that often follow a word. After a letter they are encoded apart from it.
-MARKS = ".,;:!?)\"*#$"
+MARKS = ".,;:!?)\"*#$%&"
+#: Letters that no normal form changes while only such letters stand beside them.
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+_only_letters = re.compile(f"[{LETTERS}]+").fullmatch
 
 
-class Encoder:
-    """Encodes texts as little-endian 32-bit ids. Equal pieces between blanks are encoded once.
+class Encoder(dict):
+    """Encodes texts as little-endian 32-bit ids. Holds the ids of the pieces between blanks that it met first.
 
     The vocabulary must ignore case and drop white space, so that no token
-    spans a blank, and part letters from marks.
+    spans a blank, keep letters together, and part them from marks.
     """
 
     def __init__(self, vocabulary: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.symbols = {ord(c): parts.pre_tokenize_str(normal.normalize_str(c))[0][0] for c in LETTERS}
+        self.recent: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split, known = [t.replace("\n", " ").split(" ") for t in texts], self.known
-        full, new = len(known) >= MAX_PIECES, self._encoded(set(chain.from_iterable(split)).difference(known))
-        known.update(new)
-        ids = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-        for piece in new if full else ():
-            del known[piece]
-        return ids
+        self.recent.clear()
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
-    def _encoded(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of pieces that aren't known yet, put together from those of the word and of the marks after it."""
-        parts = []
-        for piece in pieces:
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.recent.get(piece)
+        if ids is None:
             word = piece.rstrip(MARKS)
-            if not word[-1:].isalpha():
-                word = piece
-            parts += word.lower() if word.isascii() else word, piece[len(word):]
-        new = list(set(parts).difference(self.known))
-        found = {p: array("I", e.ids).tobytes() for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        ids = [found[p] if p in found else self.known[p] for p in parts]
-        return dict(zip(pieces, map(add, ids[::2], ids[1::2])))
+            if word != piece and word[-1:].isalpha():
+                ids = (self.get(word) or self._encoded(word)) + self[piece[len(word):]]
+            else:
+                ids = self._encoded(piece)
+            (self if len(self) < MAX_PIECES else self.recent)[piece] = ids
+        return ids
+
+    def _encoded(self, piece: str) -> bytes:
+        """Ids of a piece. Plain words go straight to the model, as looking for parts in them takes longer than encoding them."""
+        if _only_letters(piece):
+            return array("I", [t.id for t in self.model.tokenize(piece.translate(self.symbols))]).tobytes()
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 
 from feedwright.llm.dataset_manifest import BLOCK, check_documents, write_manifest
 from feedwright.llm.spelling_variants import LETTERS, group_spellings
-from feedwright.llm.token_files import read_token_files, share_vocabulary, write_token_files
+from feedwright.llm import token_files
+from feedwright.llm.token_files import Encoder, read_token_files, share_vocabulary, write_token_files
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -161,6 +162,20 @@ def test_token_files(spark, tmp_path, vocabulary):
         read_token_files(spark, folder).agg(F.count("tokens")).collect()
 
 
+def test_plain_words_need_the_model_only(vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files, "MAX_PIECES", 50)
+    draw, known = random.Random(11), Tokenizer.from_file(vocabulary)
+    letters = [c for c in map(chr, range(256)) if c.isalpha()]
+    texts = [" ".join("".join(draw.choices(letters, k=draw.randint(1, 30))) for _ in range(20)) for _ in range(200)] + letters
+    with open(vocabulary, encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    encoder[""] = b""
+    encoder.tokenizer = None
+    expected = [np.array(known.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == expected == encoder.encode(texts)
+    assert len(encoder) == 50
+
+
 def test_no_token_files(spark, tmp_path, vocabulary):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     folder = write_token_files(docs, f"{tmp_path}/tokens", share_vocabulary(spark, vocabulary))
